@@ -509,3 +509,29 @@ k AS (SELECT *, lower(regexp_replace(regexp_replace(
 SELECT cleaned, name, source, count(*) OVER (PARTITION BY cleaned)::BIGINT AS n_variants FROM k
 QUALIFY n_variants >= 2
 """
+
+# -- streaming jobs (their final results) ---------------------------------------------
+
+STREAM_INGEST_CALLS_SQL = REPLAY_INGEST_CALLS_SQL
+STREAM_INGEST_TEXT_VERSIONS_SQL = INGEST_TEXT_VERSIONS_SQL
+STREAM_LOOKUP_ANSWERS_SQL = RUN_REQUESTS_SQL
+
+HOURLY_REQUEST_VOLUME_SQL = (
+    "WITH " + _valid_requests_cte()
+    + """
+SELECT to_timestamp(floor(epoch(asked_at) / 3600) * 3600) AS hour_start, count(*)::BIGINT AS n_requests,
+  count(*) FILTER (WHERE NOT valid)::BIGINT AS n_invalid,
+  count(*) FILTER (WHERE valid AND kind = 'point')::BIGINT AS n_point,
+  count(*) FILTER (WHERE valid AND kind = 'range')::BIGINT AS n_range,
+  count(*) FILTER (WHERE valid AND kind = 'file')::BIGINT AS n_file
+FROM requests GROUP BY 1
+"""
+)
+
+HOURLY_INGEST_VOLUME_SQL = f"""
+WITH {CALL_SENTENCES_CTE}
+SELECT to_timestamp(floor(epoch(c.called_at) / 3600) * 3600) AS hour_start, count(*)::BIGINT AS n_calls,
+  sum(n.n_sentences)::BIGINT AS n_sentences,
+  count(*) FILTER (WHERE c.landed_at > c.called_at + INTERVAL 1 HOUR)::BIGINT AS n_late
+FROM calls c JOIN call_counts n USING (call_id) GROUP BY 1
+"""
