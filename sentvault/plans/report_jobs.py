@@ -69,13 +69,22 @@ def out_of_order_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.overtaken_calls(tables.ingest_calls(spark, tables_dir))
 
 
-def approx_distinct_sentences(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per stored document: estimated distinct non-null sentence texts (HyperLogLog++)."""
+def approx_distinct_sentences(spark: SparkSession, tables_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Per stored document: estimated distinct non-null sentence texts.
+
+    A DataSketches HLL sketch per document is built map-side and merged, so
+    only sketches cross the shuffle.  Small documents stay in the sketch's
+    exact list mode; large ones have a relative standard error of about
+    1.04 / sqrt(2 ** lg_config_k), 0.4% at the default.  The sketch skips
+    empty strings, so every text is prefixed with one fixed character, which
+    keeps distinct texts distinct and counts the empty sentence too.
+    """
+    tagged = F.concat(F.lit("s"), F.col("line"))
     return (
         _stored(spark, tables_dir)
         .where(F.col("line").isNotNull())
         .groupBy("filename")
-        .agg(F.approx_count_distinct("line", rsd).cast("bigint").alias("n_distinct"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_config_k)).cast("bigint").alias("n_distinct"))
     )
 
 
