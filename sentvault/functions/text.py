@@ -24,11 +24,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One final line break, anchored at the absolute end of the text (``\z``, not
-# ``$``, which in Java regexes also matches before a final U+2028).
-_FINAL_BREAK = "(\r\n|\r|\n)\\z"
-# Any line break: CR LF first so that it counts once.
-_LINE_BREAK = "\r\n|\r|\n"
+# A CR LF pair or a lone CR, both rewritten to LF before cutting at LF.
+_CR_BREAK = "\r\n?"
 
 
 def _col(c) -> Column:
@@ -38,9 +35,10 @@ def _col(c) -> Column:
 def split_lines(text) -> Column:
     """Array of the physical lines of ``text``; empty array for null or ''."""
     t = _col(text)
-    return F.when(t.isNull() | (t == ""), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(t, _FINAL_BREAK, ""), _LINE_BREAK, -1)
-    )
+    # Only texts holding a CR pay for a regex; the rest are cut by a plain LF split.
+    lf = F.when(t.contains("\r"), F.regexp_replace(t, _CR_BREAK, "\n")).otherwise(t)
+    body = F.when(lf.endswith("\n"), F.substr(lf, F.lit(1), F.length(lf) - 1)).otherwise(lf)
+    return F.when(t.isNull() | (t == ""), F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
 
 
 def split_sentences(line) -> Column:
@@ -50,7 +48,7 @@ def split_sentences(line) -> Column:
     return (
         F.when(s == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, "[.]", -1))
+        .otherwise(F.split(stripped, "\\.", -1))
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sentvault.functions.text import split_sentences, text_sentences
 from sentvault.operators.numbering import explode_sentences, number_lines
+from sentvault.session import spread
 
 LINE_KEY = ["call_id", "file_path", "line_start"]
 
@@ -72,8 +73,10 @@ def text_rows(df: DataFrame, text_col: str, *keep: str) -> DataFrame:
     Lines are cut first, then sentences, and numbers run across lines without
     restarting.  A null, empty or only-period text gives no rows.
     """
-    return df.select(*keep, F.posexplode(text_sentences(F.col(text_col))).alias("linenum", "line")).withColumn(
-        "linenum", F.col("linenum").cast("bigint")
+    return (
+        spread(df.select(*keep, text_col))
+        .select(*keep, F.posexplode(text_sentences(F.col(text_col))).alias("linenum", "line"))
+        .withColumn("linenum", F.col("linenum").cast("bigint"))
     )
 
 

@@ -27,6 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentvault.session import cut_lineage
+
 BLOCK_BITS = 16
 
 
@@ -84,8 +86,9 @@ def number_lines(
         .withColumn("_one", F.lit(1).cast("bigint"))
     )
 
-    # Level 2: blocks of 2**16 positions, ordered within blocks of 2**32.
-    blocks = (
+    # Level 2: blocks of 2**16 positions, ordered within blocks of 2**32.  The
+    # block table is small and feeds three levels, so it is materialised once.
+    blocks = cut_lineage(
         d.groupBy(*fk, b1)
         .agg(F.sum("n_sentences").alias("_ts"), F.count(F.lit(1)).alias("_tl"))
         .withColumn(b2, F.shiftright(b1, BLOCK_BITS))

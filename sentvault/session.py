@@ -54,6 +54,19 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/sentvault/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df):
+    """Spread ``df`` over all cores when its scan yields fewer partitions than cores.
+
+    A large input already arrives in many partitions and is left alone; a
+    small file read as one split would otherwise leave CPU-heavy per-row work
+    (cutting text) to a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def cut_lineage(df):
     """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
 

@@ -155,12 +155,16 @@ class SentenceStore:
 
     def _write_generation(self, rows: DataFrame, gen: int) -> list[int]:
         out = f"{self.root}/data/gen={gen}"
-        laid_out = (
-            rows.withColumn("bucket", bucket_of(F.col("filename"), self.buckets))
-            .repartitionByRange("bucket", "filename", "linenum")
-            .sortWithinPartitions("bucket", "filename", "linenum")
-        )
-        laid_out.write.mode("errorifexists").partitionBy("bucket").parquet(out)
+        # Range partitioning samples its input before the write reads it, so
+        # the rows are cached for the two passes instead of computed twice.
+        keyed = rows.withColumn("bucket", bucket_of(F.col("filename"), self.buckets)).persist()
+        try:
+            laid_out = keyed.repartitionByRange("bucket", "filename", "linenum").sortWithinPartitions(
+                "bucket", "filename", "linenum"
+            )
+            laid_out.write.mode("errorifexists").partitionBy("bucket").parquet(out)
+        finally:
+            keyed.unpersist()
         return [
             int(n.split("=", 1)[1]) for n in self._fs.list_names(out) if n.startswith("bucket=")
         ]
@@ -187,7 +191,14 @@ class SentenceStore:
         shorter re-ingest leaves an older tail in place.
         """
         base = self._latest_manifest()
-        new = self._with_versions(rows)
+        # The new rows feed two passes (touched buckets, then the merge).
+        new = self._with_versions(rows).persist()
+        try:
+            return self._merge(base, new, versioned)
+        finally:
+            new.unpersist()
+
+    def _merge(self, base: dict | None, new: DataFrame, versioned: bool) -> "SentenceStore":
         touched = sorted(
             r["b"] for r in new.select(bucket_of(F.col("filename"), self.buckets).alias("b")).distinct().collect()
         )
