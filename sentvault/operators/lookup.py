@@ -9,8 +9,9 @@ Range and whole-file requests are range joins: each request is clipped to its
 document's stored number range, cut into linenum buckets of ``RANGE_BUCKET``
 numbers, and equi-joined to the rows on (filename, bucket), with the exact
 bounds applied after the join.  A request therefore meets only the rows of
-the buckets it covers, never every row of its document, and many requests
-for one large document spread over as many tasks as it has buckets.
+the buckets it covers, never every row of its document.  Buckets asked for
+by many requests are salted, so many requests for one large document spread
+over its buckets times their salts instead of a handful of tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from sentvault.functions.text import parse_long, render
 
 RANGE_BUCKET_BITS = 10
+REQUESTS_PER_SALT = 32
 LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 
@@ -147,9 +149,24 @@ def _interval_answers(valid: DataFrame, rows: DataFrame, extents: DataFrame) ->
         "hi",
         F.explode(F.sequence(F.shiftright("lo", bits), F.shiftright("hi", bits))).alias("_bk"),
     )
-    keyed = rows.select("filename", "linenum", "line", F.shiftright("linenum", bits).alias("_bk"))
+    # A bucket asked for by many requests is split into salts of at most
+    # REQUESTS_PER_SALT requests each, and its rows are copied once per salt,
+    # so one task never produces more than that many requests' answers for
+    # one bucket.  The copies total (answer rows / REQUESTS_PER_SALT).
+    salts = spread.groupBy("filename", "_bk").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(REQUESTS_PER_SALT)).cast("int").alias("_ns")
+    )
+    salted = spread.join(salts, ["filename", "_bk"]).withColumn(
+        "_salt", F.pmod(F.xxhash64("request_id"), F.col("_ns")).cast("int")
+    )
+    keyed = (
+        rows.select("filename", "linenum", "line", F.shiftright("linenum", bits).alias("_bk"))
+        .join(salts, ["filename", "_bk"])
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ns") - 1)))
+        .drop("_ns")
+    )
     return (
-        spread.join(keyed, ["filename", "_bk"])
+        salted.join(keyed, ["filename", "_bk", "_salt"])
         .where(F.col("linenum").between(F.col("lo"), F.col("hi")))
         .select("request_id", "filename", "linenum", "line")
     )

@@ -33,7 +33,7 @@ def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stored rows, bound to (filename string, linenum bigint, line string)."""
-    return _stored(spark, tables_dir).select("filename", "linenum", "line")
+    return tables.conform(_stored(spark, tables_dir))
 
 
 def store_write(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

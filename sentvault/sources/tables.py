@@ -79,6 +79,24 @@ SCHEMAS = {
 }
 
 
+def conform(df: DataFrame, filename: str = "filename", linenum: str = "linenum", line: str = "line") -> DataFrame:
+    """Bind any table holding sentences to the three typed store columns.
+
+    Columns are picked by name and cast (``filename`` and ``line`` to string,
+    ``linenum`` to a 64-bit integer), in that order, so rows from another
+    writer or connector can be scanned, looked up and upserted like the
+    store's own.  A value that does not fit fails the cast instead of
+    turning silently into a different number.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(
+        F.col(filename).cast("string").alias("filename"),
+        F.col(linenum).cast("bigint").alias("linenum"),
+        F.col(line).cast("string").alias("line"),
+    )
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
