@@ -192,7 +192,7 @@ def _hour(ts: str) -> F.Column:
 
 
 def _dominated_cell_counts(c: DataFrame) -> DataFrame:
-    """Per (called hour ch, landed hour lh) present in ``c``: calls with called hour > ch and landed hour < lh.
+    """Per (called hour ch, landed hour lh): calls with called hour > ch and landed hour < lh.
 
     Built as a two-dimensional running sum over the dense hour grid between
     the first and last hour seen: the grid is generated (no join), summed with
@@ -214,45 +214,98 @@ def _dominated_cell_counts(c: DataFrame) -> DataFrame:
     return dense.select("ch", "lh", "n_bulk")
 
 
+def count_later_and_earlier(x, y):
+    """For each i, how many j have x[j] > x[i] and y[j] < y[i] (both strict).
+
+    Sorts by x descending and sweeps with a Fenwick tree over the ranks of y:
+    O(n log n), no pairs are formed.  Used inside one group of a grouped
+    map, on numpy arrays.
+    """
+    import numpy as np
+
+    n = len(x)
+    out = np.zeros(n, dtype=np.int64)
+    if n == 0:
+        return out
+    ys = np.unique(y)
+    rank = np.searchsorted(ys, y) + 1
+    tree = np.zeros(len(ys) + 1, dtype=np.int64)
+    order = np.lexsort((y, -x))
+    xs = x[order]
+    i = 0
+    while i < n:
+        j = i
+        while j < n and xs[j] == xs[i]:
+            j += 1
+        for k in order[i:j]:
+            r, total = rank[k] - 1, 0
+            while r > 0:
+                total += tree[r]
+                r -= r & -r
+            out[k] = total
+        for k in order[i:j]:
+            r = rank[k]
+            while r < len(tree):
+                tree[r] += 1
+                r += r & -r
+        i = j
+    return out
+
+
+_BOUNDARY_SCHEMA = "call_id bigint, n bigint"
+
+
+def _same_called_hour(pdf):
+    import pandas as pd
+
+    n = count_later_and_earlier(pdf["called"].to_numpy(), pdf["landed"].to_numpy())
+    return pd.DataFrame({"call_id": pdf["call_id"].to_numpy(), "n": n})
+
+
+def _same_landed_hour(pdf):
+    import pandas as pd
+
+    # later called hour implies later call time; only landing time is compared exactly
+    n = count_later_and_earlier(pdf["ch"].to_numpy(), pdf["landed"].to_numpy())
+    return pd.DataFrame({"call_id": pdf["call_id"].to_numpy(), "n": n})
+
+
 def overtaken_calls(calls: DataFrame) -> DataFrame:
     """Calls C overtaken by some D: D.called_at > C.called_at and D.landed_at < C.landed_at.
 
-    Counting all such D exactly without comparing all pairs: time is cut into
-    hour cells (called hour i, landed hour j).  A D whose called hour is after
-    C's and whose landed hour is before C's overtakes C for sure, and those
-    are counted from running sums over the hour grid, which grows with the
-    time span, not with the number of calls.  Only D sharing C's called hour, or landing
-    in C's landed hour, are compared row by row, through equi-joins on the
-    hour.  ``same_name`` compares calls of the same name only.
+    Counted exactly without forming pairs.  Time is cut into hour cells
+    (called hour, landed hour):
+
+    * D with a later called hour and an earlier landed hour than C overtake C
+      for sure; they are counted from two-dimensional running sums over the
+      hour grid, which grows with the time span, not with the calls;
+    * D in C's own called hour, and D with a later called hour landing in
+      C's landed hour, are counted inside those hour groups by a sort and a
+      Fenwick-tree sweep (O(m log m) per group of m calls).
+
+    ``same_name`` asks whether the earliest landing among the name's calls
+    issued after C is before C's landing: a running minimum per name.
     """
     c = distinct_calls(calls).select(
         "call_id", "name_arg", "called_at", "landed_at", _hour("called_at").alias("ch"), _hour("landed_at").alias("lh")
     )
     bulk = _dominated_cell_counts(c)
-    d = c.select(
-        F.col("call_id").alias("d_id"),
-        F.col("called_at").alias("d_called"),
-        F.col("landed_at").alias("d_landed"),
-        F.col("ch").alias("d_ch"),
-        F.col("lh").alias("d_lh"),
+    micros = c.select(
+        "call_id", "ch", "lh", F.unix_micros("called_at").alias("called"), F.unix_micros("landed_at").alias("landed")
     )
-    overtakes = (F.col("d_called") > F.col("called_at")) & (F.col("d_landed") < F.col("landed_at"))
     same_called_hour = (
-        c.join(d, F.col("d_ch") == F.col("ch")).where(overtakes).groupBy("call_id").agg(F.count(F.lit(1)).alias("n_a"))
+        micros.groupBy("ch").applyInPandas(_same_called_hour, _BOUNDARY_SCHEMA).withColumnRenamed("n", "n_a")
     )
     same_landed_hour = (
-        c.join(d, F.col("d_lh") == F.col("lh"))
-        .where(overtakes & (F.col("d_ch") > F.col("ch")))
-        .groupBy("call_id")
-        .agg(F.count(F.lit(1)).alias("n_b"))
+        micros.groupBy("lh").applyInPandas(_same_landed_hour, _BOUNDARY_SCHEMA).withColumnRenamed("n", "n_b")
     )
-    by_name = (
-        c.alias("a")
-        .join(c.alias("b"), F.col("a.name_arg") == F.col("b.name_arg"))
-        .where((F.col("b.called_at") > F.col("a.called_at")) & (F.col("b.landed_at") < F.col("a.landed_at")))
-        .select(F.col("a.call_id").alias("call_id"))
-        .distinct()
-        .withColumn("same_name", F.lit(True))
+    issued_after = (
+        Window.partitionBy("name_arg")
+        .orderBy(F.unix_micros("called_at"))
+        .rangeBetween(1, Window.unboundedFollowing)
+    )
+    named = c.withColumn("_first_landing_after", F.min("landed_at").over(issued_after)).select(
+        "call_id", F.coalesce(F.col("_first_landing_after") < F.col("landed_at"), F.lit(False)).alias("same_name")
     )
     total = (
         F.coalesce("n_bulk", F.lit(0)) + F.coalesce("n_a", F.lit(0)) + F.coalesce("n_b", F.lit(0))
@@ -261,14 +314,7 @@ def overtaken_calls(calls: DataFrame) -> DataFrame:
         c.join(bulk, ["ch", "lh"], "left")
         .join(same_called_hour, "call_id", "left")
         .join(same_landed_hour, "call_id", "left")
-        .join(by_name, "call_id", "left")
-        .select(
-            "call_id",
-            "name_arg",
-            "called_at",
-            "landed_at",
-            total.alias("n_overtaking"),
-            F.coalesce("same_name", F.lit(False)).alias("same_name"),
-        )
+        .join(named, "call_id", "left")
+        .select("call_id", "name_arg", "called_at", "landed_at", total.alias("n_overtaking"), "same_name")
         .where(F.col("n_overtaking") > 0)
     )
