@@ -1,19 +1,8 @@
-import datetime
-import decimal
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["documents", "file_lines", "ingest_calls", "lookup_requests", "stored_sentences", "text_versions"]
-
-
-def data_dir(name: str) -> str:
-    """A folder of input tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,34 +25,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (float, decimal.Decimal)):
-        return round(float(v), 6)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def rows_of(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
-
-
-def sql_rows(con, sql):
-    rel = con.sql(sql)
-    return rel.columns, sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=_key)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sentvault.plans import report_jobs
 
-from conftest import data_dir
+from tablecheck import data_dir
 
 FOLDERS = [data_dir("sf0.01"), data_dir("odd")]
 

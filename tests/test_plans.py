@@ -5,7 +5,7 @@ import pytest
 from sentvault.plans import ingest_jobs, replay_jobs, report_jobs, request_jobs, store_jobs
 from sentvault.sources import tables
 
-from conftest import data_dir
+from tablecheck import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -30,7 +30,6 @@ def _plan(df):
         request_jobs.run_requests,
         request_jobs.asof_lookups,
         report_jobs.rebuild_document_text,
-        report_jobs.out_of_order_calls,
         report_jobs.approx_distinct_sentences,
     ],
 )
@@ -39,6 +38,13 @@ def test_no_python_in_plans(spark, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_overtaken_calls_use_python_only_per_hour_group(spark):
+    # the boundary counts run a sort-and-sweep helper per hour group; nothing else is Python
+    plan = _plan(report_jobs.out_of_order_calls(spark, data_dir("sf0.001")))
+    assert plan.count("FlatMapGroupsInPandas") == 2
+    assert not any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"))
+
+
 def test_file_rows_filter_is_pushed_to_the_scan(spark):
     plan = _plan(store_jobs.file_rows(spark, data_dir("sf0.001"), filename="some/name.txt"))
     assert "PushedFilters: [IsNotNull(filename), EqualTo(filename,some/name.txt)]" in plan

@@ -10,7 +10,7 @@ from sentvault.sources.store import SentenceStore
 from sentvault.streaming.ingest import StreamingCallIngest, StreamingHourlyIngest, StreamingVersionIngest
 from sentvault.streaming.requests import StreamingHourlyRequests, StreamingLookupAnswers
 
-from conftest import data_dir, duck, rows_of, sql_rows
+from tablecheck import data_dir, duck, rows_of, sql_rows
 
 ODD = data_dir("odd")
 
