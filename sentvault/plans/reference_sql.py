@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what each job returns.
 
 Each constant is a complete query over the input tables registered as views
-under their own names (``documents``, ``file_lines``, ``ingest_calls``,
+under their own names; timestamps come out as UTC wall-clock values without a
+zone, as Spark returns them in a UTC session (``documents``, ``file_lines``, ``ingest_calls``,
 ``lookup_requests``, ``stored_sentences``, ``text_versions``).  They are
 written for clarity, not speed: whole-document windows and plain joins that
 a single machine runs fine on test-sized tables.  Tests compare every job
@@ -253,7 +254,7 @@ WITH {REPLAY_CTE},
 ordered AS (
   SELECT *, lag(line) OVER k AS prev_line, lag(1) OVER k IS NOT NULL AS existed FROM all_rows
   WINDOW k AS (PARTITION BY filename, linenum ORDER BY w, v_at, v_id))
-SELECT filename, linenum, v_id AS call_id, v_at AS called_at, line,
+SELECT filename, linenum, v_id AS call_id, timezone('UTC', v_at) AS called_at, line,
        (NOT existed OR prev_line IS DISTINCT FROM line) AS changed
 FROM ordered WHERE w = 1
 """
@@ -299,7 +300,8 @@ DOCUMENT_VERSIONS_SQL = f"""
 WITH {CALL_SENTENCES_CTE},
 per_call AS (SELECT c.*, n.n_sentences FROM calls c JOIN call_counts n USING (call_id)),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY name_arg ORDER BY called_at DESC, call_id DESC) AS rn FROM per_call)
-SELECT name_arg, count(*)::BIGINT AS n_calls, min(called_at) AS first_called_at, max(called_at) AS last_called_at,
+SELECT name_arg, count(*)::BIGINT AS n_calls, timezone('UTC', min(called_at)) AS first_called_at,
+       timezone('UTC', max(called_at)) AS last_called_at,
        max(call_id) FILTER (WHERE rn = 1) AS last_call_id, max(n_sentences) FILTER (WHERE rn = 1) AS last_count,
        max(n_sentences) AS max_count
 FROM ranked GROUP BY name_arg
@@ -490,7 +492,8 @@ SELECT * FROM j WHERE orphan OR extra_call_rows > 0 OR extra_line_rows > 0
 
 OUT_OF_ORDER_CALLS_SQL = """
 WITH c AS (SELECT DISTINCT call_id, name_arg, called_at, landed_at FROM ingest_calls)
-SELECT a.call_id, a.name_arg, a.called_at, a.landed_at, count(*)::BIGINT AS n_overtaking,
+SELECT a.call_id, a.name_arg, timezone('UTC', a.called_at) AS called_at, timezone('UTC', a.landed_at) AS landed_at,
+       count(*)::BIGINT AS n_overtaking,
        bool_or(b.name_arg = a.name_arg) AS same_name
 FROM c a JOIN c b ON b.called_at > a.called_at AND b.landed_at < a.landed_at
 GROUP BY a.call_id, a.name_arg, a.called_at, a.landed_at
@@ -519,7 +522,7 @@ STREAM_LOOKUP_ANSWERS_SQL = RUN_REQUESTS_SQL
 HOURLY_REQUEST_VOLUME_SQL = (
     "WITH " + _valid_requests_cte()
     + """
-SELECT to_timestamp(floor(epoch(asked_at) / 3600) * 3600) AS hour_start, count(*)::BIGINT AS n_requests,
+SELECT timezone('UTC', to_timestamp(floor(epoch(asked_at) / 3600) * 3600)) AS hour_start, count(*)::BIGINT AS n_requests,
   count(*) FILTER (WHERE NOT valid)::BIGINT AS n_invalid,
   count(*) FILTER (WHERE valid AND kind = 'point')::BIGINT AS n_point,
   count(*) FILTER (WHERE valid AND kind = 'range')::BIGINT AS n_range,
@@ -530,7 +533,7 @@ FROM requests GROUP BY 1
 
 HOURLY_INGEST_VOLUME_SQL = f"""
 WITH {CALL_SENTENCES_CTE}
-SELECT to_timestamp(floor(epoch(c.called_at) / 3600) * 3600) AS hour_start, count(*)::BIGINT AS n_calls,
+SELECT timezone('UTC', to_timestamp(floor(epoch(c.called_at) / 3600) * 3600)) AS hour_start, count(*)::BIGINT AS n_calls,
   sum(n.n_sentences)::BIGINT AS n_sentences,
   count(*) FILTER (WHERE c.landed_at > c.called_at + INTERVAL 1 HOUR)::BIGINT AS n_late
 FROM calls c JOIN call_counts n USING (call_id) GROUP BY 1
