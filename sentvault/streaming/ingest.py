@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentvault.operators.ingest import call_sentence_counts, distinct_calls
+from sentvault.functions.text import split_sentences
+from sentvault.operators.ingest import distinct_calls, distinct_lines
 from sentvault.operators.replay import call_writes
 from sentvault.plans.ingest_jobs import version_writes
+from sentvault.session import cut_lineage
 from sentvault.sources.store import SentenceStore
 from sentvault.sources.tables import FILE_LINES_SCHEMA, INGEST_CALLS_SCHEMA, TEXT_VERSIONS_SCHEMA
 from sentvault.streaming.common import BatchTable, Snapshots, stream_source
@@ -63,25 +65,155 @@ def landed_stream(spark: SparkSession, calls_source: str, lines_source: str, max
 
 
 class LandedInput:
-    """Landed calls and lines kept per micro-batch, and the calls each batch touched."""
+    """Landed calls and lines, kept as one folder per micro-batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.calls = BatchTable(spark, f"{root}/calls", INGEST_CALLS_SCHEMA)
         self.lines = BatchTable(spark, f"{root}/lines", FILE_LINES_SCHEMA)
 
-    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Keep the batch's rows; return the distinct call ids it touched."""
+    def land(self, batch: DataFrame, batch_id: int) -> None:
         self.calls.write(
             batch.where(F.col("kind") == "call").withColumn("host", F.lit(None).cast("string")), batch_id
         )
         self.lines.write(batch.where(F.col("kind") == "line"), batch_id)
-        return batch.select("call_id").distinct()
 
-    def touched_input(self, touched: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """All landed calls and lines (up to this batch) of the touched calls."""
-        calls = self.calls.read(batch_id).join(touched, "call_id", "left_semi")
-        lines = self.lines.read(batch_id).join(touched, "call_id", "left_semi")
-        return calls, lines
+
+_KEY_TYPE = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("line_start", T.LongType())])
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("call_id", T.LongType()),
+        T.StructField("applied", T.BooleanType()),
+        T.StructField("called_at", T.TimestampType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("n_lines", T.LongType()),
+        T.StructField("n_sentences", T.LongType()),
+        T.StructField("last_key", _KEY_TYPE),
+    ]
+)
+
+
+class CallTracker:
+    """Numbers each micro-batch's lines, re-reading landed input only when it must.
+
+    A progress table keeps, per call seen so far, whether it has been applied
+    (its call row is known), its line and sentence counts and the reading
+    position of its last line.  For each call a batch touches:
+
+    * ``fresh``: nothing of it landed before, so the batch's own lines are
+      the whole input and are numbered from 0;
+    * ``append``: it was applied and every new line comes after its last one,
+      so the new lines are numbered from its sentence count;
+    * ``recompute``: its lines landed before its call row, or new lines fall
+      between old ones (or repeat them): all its landed lines are read again;
+    * ``pending``: no call row yet; its lines wait in the landing table.
+
+    In the usual flow, where a call's lines land with or after it and in
+    reading order, no batch re-reads earlier input.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        root = root.rstrip("/")
+        self.spark = spark
+        self.landed = LandedInput(spark, f"{root}/landed")
+        self.progress = Snapshots(spark, f"{root}/progress", PROGRESS_SCHEMA)
+
+    def step(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Land ``batch`` and return the sentence writes it causes (versioned by call)."""
+        self.landed.land(batch, batch_id)
+        b_calls = distinct_calls(self.landed.calls.read_batch(batch_id))
+        b_lines = distinct_lines(self.landed.lines.read_batch(batch_id))
+        prior = self.progress.latest(before=batch_id)
+        ids = b_calls.select("call_id").unionByName(b_lines.select("call_id")).distinct()
+        known = distinct_calls(self.landed.calls.read(batch_id).join(ids, "call_id", "left_semi")).select(
+            "call_id", "name_arg", "called_at", "landed_at"
+        )
+        key = F.struct("file_path", "line_start")
+        stats = b_lines.groupBy("call_id").agg(
+            F.min(key).alias("first_key"),
+            F.max(key).alias("batch_last"),
+            F.count(F.lit(1)).alias("b_lines"),
+            F.sum(F.size(split_sentences(F.col("value")))).cast("bigint").alias("b_sent"),
+        )
+        before = prior.select(
+            "call_id",
+            F.col("applied").alias("p_applied"),
+            F.col("n_lines").alias("p_lines"),
+            F.col("n_sentences").alias("p_sent"),
+            F.col("last_key").alias("p_last"),
+        )
+        mode = (
+            F.when(F.col("name_arg").isNull(), "pending")
+            .when(F.col("p_applied").isNull(), "fresh")
+            .when(~F.col("p_applied"), "recompute")
+            .when(F.col("first_key").isNull(), "none")
+            .when(F.col("p_last").isNull() | (F.col("first_key") > F.col("p_last")), "append")
+            .otherwise("recompute")
+        )
+        plan = cut_lineage(
+            ids.join(stats, "call_id", "left")
+            .join(before, "call_id", "left")
+            .join(known, "call_id", "left")
+            .withColumn("mode", mode)
+        )
+
+        # fresh and append calls: number this batch's lines, shifted by what was there
+        quick = plan.where(F.col("mode").isin("fresh", "append"))
+        quick_calls = quick.select("call_id", "name_arg", "called_at", "landed_at")
+        quick_lines = b_lines.join(quick.select("call_id"), "call_id", "left_semi")
+        shift = quick.select(F.col("call_id").alias("v_id"), F.coalesce("p_sent", F.lit(0)).alias("_shift"))
+        writes = (
+            call_writes(quick_calls, quick_lines)
+            .join(shift, "v_id")
+            .withColumn("linenum", F.col("linenum") + F.col("_shift"))
+            .drop("_shift")
+        )
+        updated = quick.select(
+            "call_id",
+            F.lit(True).alias("applied"),
+            "called_at",
+            "landed_at",
+            (F.coalesce("p_lines", F.lit(0)) + F.coalesce("b_lines", F.lit(0))).alias("n_lines"),
+            (F.coalesce("p_sent", F.lit(0)) + F.coalesce("b_sent", F.lit(0))).alias("n_sentences"),
+            F.coalesce("batch_last", "p_last").alias("last_key"),
+        ).unionByName(
+            plan.where(F.col("mode") == "pending").select(
+                "call_id",
+                F.lit(False).alias("applied"),
+                F.lit(None).cast("timestamp").alias("called_at"),
+                F.lit(None).cast("timestamp").alias("landed_at"),
+                F.lit(None).cast("bigint").alias("n_lines"),
+                F.lit(None).cast("bigint").alias("n_sentences"),
+                F.lit(None).cast(_KEY_TYPE).alias("last_key"),
+            )
+        )
+
+        # recompute calls: read all of their landed lines again
+        redo = plan.where(F.col("mode") == "recompute")
+        if redo.limit(1).count() > 0:
+            redo_lines = distinct_lines(self.landed.lines.read(batch_id).join(redo.select("call_id"), "call_id", "left_semi"))
+            writes = writes.unionByName(call_writes(redo.select("call_id", "name_arg", "called_at", "landed_at"), redo_lines))
+            totals = redo_lines.groupBy("call_id").agg(
+                F.count(F.lit(1)).alias("n_lines"),
+                F.sum(F.size(split_sentences(F.col("value")))).cast("bigint").alias("n_sentences"),
+                F.max(key).alias("last_key"),
+            )
+            updated = updated.unionByName(
+                redo.select("call_id", "called_at", "landed_at")
+                .join(totals, "call_id", "left")
+                .select(
+                    "call_id",
+                    F.lit(True).alias("applied"),
+                    "called_at",
+                    "landed_at",
+                    F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+                    F.coalesce("n_sentences", F.lit(0)).cast("bigint").alias("n_sentences"),
+                    "last_key",
+                )
+            )
+
+        kept = prior.join(updated.select("call_id"), "call_id", "left_anti")
+        self.progress.write(kept.unionByName(updated), batch_id)
+        return writes
 
 
 class StreamingCallIngest:
@@ -90,12 +222,10 @@ class StreamingCallIngest:
     def __init__(self, spark: SparkSession, store: SentenceStore, state_root: str):
         self.spark = spark
         self.store = store
-        self.landed = LandedInput(spark, f"{state_root.rstrip('/')}/landed")
+        self.tracker = CallTracker(spark, state_root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.landed.land(batch, batch_id)
-        calls, lines = self.landed.touched_input(touched, batch_id)
-        self.store.upsert(call_writes(calls, lines), versioned=True)
+        self.store.upsert(self.tracker.step(batch, batch_id), versioned=True)
 
     def start(self, calls_source: str, lines_source: str, checkpoint: str, max_files: int | None = None, **trigger):
         trigger = trigger or {"availableNow": True}
@@ -129,14 +259,6 @@ class StreamingVersionIngest:
         )
 
 
-CALL_COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("call_id", T.LongType()),
-        T.StructField("called_at", T.TimestampType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("n_sentences", T.LongType()),
-    ]
-)
 HOURLY_INGEST_SCHEMA = T.StructType(
     [
         T.StructField("hour_start", T.TimestampType()),
@@ -161,27 +283,21 @@ def hourly_ingest_table(per_call: DataFrame) -> DataFrame:
 class StreamingHourlyIngest:
     """Hourly ingest volume kept up to date as calls and lines land.
 
-    Per batch, the sentence counts of the touched calls are recomputed from
-    all their landed lines and merged into a per-call table; the hourly
-    table is re-aggregated from it.  Both are snapshots keyed by batch id.
+    The call tracker keeps each applied call's sentence count; after every
+    batch the hourly table is re-aggregated from that per-call progress and
+    written as a snapshot keyed by the batch id.
     """
 
     def __init__(self, spark: SparkSession, state_root: str):
         root = state_root.rstrip("/")
         self.spark = spark
-        self.landed = LandedInput(spark, f"{root}/landed")
-        self.per_call = Snapshots(spark, f"{root}/per_call", CALL_COUNT_SCHEMA)
+        self.tracker = CallTracker(spark, f"{root}/calls")
         self.hourly = Snapshots(spark, f"{root}/hourly", HOURLY_INGEST_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.landed.land(batch, batch_id)
-        calls, lines = self.landed.touched_input(touched, batch_id)
-        counts = call_sentence_counts(calls, lines).select("call_id", "n_sentences")
-        fresh = distinct_calls(calls).join(counts, "call_id").select(*CALL_COUNT_SCHEMA.fieldNames())
-        before = self.per_call.latest(before=batch_id)
-        merged = before.join(fresh.select("call_id"), "call_id", "left_anti").unionByName(fresh)
-        self.per_call.write(merged, batch_id)
-        self.hourly.write(hourly_ingest_table(self.per_call.latest()), batch_id)
+        self.tracker.step(batch, batch_id)
+        applied = self.tracker.progress.latest().where("applied")
+        self.hourly.write(hourly_ingest_table(applied), batch_id)
 
     def start(self, calls_source: str, lines_source: str, checkpoint: str, max_files: int | None = None, **trigger):
         trigger = trigger or {"availableNow": True}

@@ -112,3 +112,73 @@ def test_stream_lookups_answer_each_request_once(spark, scratch):
     quarantined = job.quarantine.read()
     invalid = sql_rows(con, "SELECT count(*) FROM (" + sql.VALIDATE_REQUESTS_SQL + ") WHERE NOT valid")[1][0][0]
     assert quarantined.count() == invalid
+
+
+def test_call_lines_arriving_over_several_batches(spark, scratch):
+    """Lines extending a call in order are appended; repeats and gaps force a recompute."""
+    import datetime
+
+    import pyarrow as pa
+
+    from sentvault.operators.replay import call_writes
+
+    t0 = datetime.datetime(2026, 3, 2, 10, 0, tzinfo=datetime.timezone.utc)
+    calls = pa.table(
+        {
+            "call_id": pa.array([7, 8], pa.int64()),
+            "name_arg": ["notes.txt", "other.txt"],
+            "called_at": pa.array([t0, t0 + datetime.timedelta(minutes=1)], pa.timestamp("us", tz="UTC")),
+            "landed_at": pa.array([t0, t0 + datetime.timedelta(minutes=2)], pa.timestamp("us", tz="UTC")),
+            "host": pa.array([None, None], pa.string()),
+        }
+    )
+
+    def lines(rows):
+        return pa.table(
+            {
+                "call_id": pa.array([r[0] for r in rows], pa.int64()),
+                "file_path": [r[1] for r in rows],
+                "line_start": pa.array([r[2] for r in rows], pa.int64()),
+                "value": [r[3] for r in rows],
+            }
+        )
+
+    batches = [
+        (calls.slice(0, 1), lines([(7, "a.txt", 0, "one. two."), (7, "a.txt", 10, "three")])),
+        (None, lines([(7, "a.txt", 20, "four.. five"), (7, "b.txt", 0, "six.")])),  # in order: appended
+        (None, lines([(7, "a.txt", 10, "three"), (7, "a.txt", 15, "between")])),  # repeat and gap: recompute
+        (None, lines([(8, "x.txt", 0, "x1. x2")])),  # lines before their call: pending
+        (calls.slice(1, 1), lines([(8, "x.txt", 5, "x3")])),  # call arrives: recompute from landed lines
+    ]
+    calls_dir, lines_dir = os.path.join(scratch, "calls"), os.path.join(scratch, "lines")
+    store = SentenceStore(spark, os.path.join(scratch, "store"))
+    job = StreamingCallIngest(spark, store, os.path.join(scratch, "state"))
+    rereads = []
+    landed_lines = job.tracker.landed.lines
+    plain_read = landed_lines.read
+
+    def counting_read(upto=None):
+        rereads.append(upto)
+        return plain_read(upto)
+
+    landed_lines.read = counting_read
+    for i, (c, ls) in enumerate(batches):
+        if c is not None:
+            _land(c, calls_dir, f"part-{i}.parquet")
+        _land(ls, lines_dir, f"part-{i}.parquet")
+        _run(job.start(calls_dir, lines_dir, os.path.join(scratch, "checkpoint")))
+
+    all_lines = spark.createDataFrame(
+        [r for _, ls in batches for r in zip(*[ls.column(k).to_pylist() for k in ls.column_names])],
+        "call_id bigint, file_path string, line_start bigint, value string",
+    )
+    all_calls = spark.createDataFrame(
+        calls.to_pylist(), "call_id bigint, name_arg string, called_at timestamp, landed_at timestamp, host string"
+    )
+    expected = sorted(tuple(r) for r in call_writes(all_calls, all_lines).select("filename", "linenum", "line").collect())
+    assert sorted(tuple(r) for r in store.scan().collect()) == expected
+    # only the batch with a repeated and an in-between line, and the late call, read landed lines again
+    assert rereads == [2, 4]
+    progress = {r["call_id"]: r for r in job.tracker.progress.latest().collect()}
+    assert progress[7]["n_sentences"] == 8 and progress[7]["n_lines"] == 5
+    assert progress[8]["applied"] and progress[8]["n_sentences"] == 3
