@@ -15,7 +15,7 @@ line_start, value``), so the same numbering and ingest code serves both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentvault.operators.ingest import call_sentences
@@ -38,11 +38,12 @@ def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = Fa
         F.monotonically_increasing_id().alias("_id"),
         F.make_valid_utf8("value").alias("value"),
     )
-    firsts = raw.groupBy("_uri", "_blk").agg(F.min("_id").alias("_first"))
+    # the block's first id, by a window over the block (bounded by the block size)
+    first = F.min("_id").over(Window.partitionBy("_uri", "_blk"))
     decoded = F.url_decode(F.regexp_replace(F.regexp_replace("_uri", "^file:(//)?", ""), "\\+", "%2B"))
-    return raw.join(firsts, ["_uri", "_blk"]).select(
+    return raw.select(
         decoded.alias("file_path"),
-        (F.col("_blk") * 2 + (F.col("_id") - F.col("_first"))).alias("line_start"),
+        (F.col("_blk") * 2 + (F.col("_id") - first)).alias("line_start"),
         "value",
     )
 

@@ -164,7 +164,7 @@ def test_large_file_same_rows_for_any_split_size(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
     try:
         small_splits = _rows(file_sentences(spark, path))
-        assert read_lines(spark, path).rdd.getNumPartitions() > 4
+        assert spark.read.text(path).rdd.getNumPartitions() > 4
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert small_splits == default
