@@ -55,10 +55,11 @@ def call_sentence_counts(calls: DataFrame, lines: DataFrame) -> DataFrame:
     aggregated partially before the shuffle, so a call holding many lines
     costs no more than many small calls.
     """
+    # repeated landed rows are copies, so each line's count is taken before
+    # de-duplication and only keys and counts are shuffled, not the text
+    per_line = lines.select(*LINE_KEY, F.size(split_sentences(F.col("value"))).alias("_k"))
     per_call = (
-        distinct_lines(lines)
-        .groupBy("call_id")
-        .agg(F.sum(F.size(split_sentences(F.col("value")))).cast("bigint").alias("n"))
+        per_line.dropDuplicates(LINE_KEY).groupBy("call_id").agg(F.sum("_k").cast("bigint").alias("n"))
     )
     return (
         distinct_calls(calls)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentvault.operators.ingest import LINE_KEY, distinct_calls, distinct_lines
+from sentvault.operators.ingest import LINE_KEY, distinct_calls
 
 TEXT_BLOCK_BITS = 12
 
@@ -156,9 +156,10 @@ def rebuild_text(rows: DataFrame) -> DataFrame:
 
 def replacement_char_files(lines: DataFrame) -> DataFrame:
     """Per (call, file) with a line holding U+FFFD: distinct lines and lines holding it."""
-    bad = F.col("value").contains("\ufffd")
-    per_file = distinct_lines(lines).groupBy("call_id", "file_path").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("n_bad_lines")
+    # copies are identical, so the flag is computed before de-duplication and the text is not shuffled
+    flagged = lines.select(*LINE_KEY, F.col("value").contains("\ufffd").alias("_bad")).dropDuplicates(LINE_KEY)
+    per_file = flagged.groupBy("call_id", "file_path").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(F.when(F.col("_bad"), 1).otherwise(0)).cast("bigint").alias("n_bad_lines")
     )
     return per_file.where(F.col("n_bad_lines") > 0)
 
