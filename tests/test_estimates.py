@@ -60,5 +60,11 @@ def test_sample_size_and_rows(spark):
     sample = report_jobs.sample_sentences(spark, folder)
     size = sample.count()
     assert abs(size - 0.01 * n) <= 5 * math.sqrt(0.0099 * n) + 1
-    assert sample.join(stored, ["filename", "linenum", "line"], "left_anti").count() == 0
+    s, t = sample.alias("s"), stored.alias("t")
+    same = (
+        (F.col("s.filename") == F.col("t.filename"))
+        & (F.col("s.linenum") == F.col("t.linenum"))
+        & F.col("s.line").eqNullSafe(F.col("t.line"))
+    )
+    assert s.join(t, same, "left_anti").count() == 0
     assert sample.select("filename", "linenum").distinct().count() == size
