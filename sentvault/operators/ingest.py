@@ -75,7 +75,7 @@ def text_rows(df: DataFrame, text_col: str, *keep: str) -> DataFrame:
     restarting.  A null, empty or only-period text gives no rows.
     """
     return (
-        spread(df.select(*keep, text_col))
+        spread(df.select(*keep, text_col), *keep)
         .select(*keep, F.posexplode(text_sentences(F.col(text_col))).alias("linenum", "line"))
         .withColumn("linenum", F.col("linenum").cast("bigint"))
     )

@@ -54,16 +54,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/sentvault/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df):
+def spread(df, *keys: str):
     """Spread ``df`` over all cores when its scan yields fewer partitions than cores.
 
     A large input already arrives in many partitions and is left alone; a
     small file read as one split would otherwise leave CPU-heavy per-row work
-    (cutting text) to a single task.
+    (cutting text) to a single task.  Rows are hashed on ``keys`` when given,
+    which is deterministic on retry without the sort a round-robin split needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
