@@ -169,3 +169,30 @@ def test_large_file_same_rows_for_any_split_size(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert small_splits == default
     assert [r[1] for r in default] == list(range(len(default)))
+
+
+def test_second_writer_of_a_version_fails(spark, scratch):
+    from sentvault.session import HadoopFS
+
+    fs = HadoopFS(spark, scratch)
+    target = os.path.join(scratch, "v00000001.json")
+    fs.write_text_atomic(target, '{"version": 1}')
+    try:
+        fs.write_text_atomic(target, '{"version": 1, "other": true}')
+        raised = False
+    except RuntimeError:
+        raised = True
+    assert raised
+    assert fs.read_text(target) == '{"version": 1}'
+    # the losing writer leaves no temporary file behind
+    assert fs.list_names(scratch) == ["v00000001.json"]
+
+
+def test_store_reads_back_after_reopening(spark, scratch):
+    root = os.path.join(scratch, "store")
+    rows = spark.createDataFrame([("a", 0, None), ("a", 1, "")], "filename string, linenum bigint, line string")
+    SentenceStore(spark, root, buckets=3).write(rows)
+    again = SentenceStore(spark, root)
+    assert again.buckets == 3
+    got = sorted((tuple(r) for r in again.scan().collect()), key=lambda r: r[1])
+    assert got == [("a", 0, None), ("a", 1, "")]
