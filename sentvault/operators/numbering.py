@@ -15,9 +15,12 @@ levels whose groups have a proven size bound:
 
 Each level is a running sum over a table at least 65,536 times smaller than
 the level below it (for dense positions), and the offsets are joined back down
-on the block keys.  The big table is shuffled once, by its level-1 block, and
-that same partitioning serves de-duplication, the line-level window and the
-final join.
+on the block keys.  The block totals come from per-line sentence counts taken
+in the scan (repeated rows are copies), so that pass shuffles keys and counts
+only; the small block table is materialised once and feeds the upper levels.
+The line text itself is shuffled once, by its level-1 block, and that
+partitioning serves de-duplication, the line-level window and the join with
+the offsets.
 """
 
 from __future__ import annotations
@@ -76,21 +79,17 @@ def number_lines(
     fk = ["call_id", "file_path"]
     b1, b2 = "_b1", "_b2"
 
-    d = (
-        lines.select("call_id", "file_path", "line_start", "value")
-        .withColumn(b1, F.shiftright("line_start", BLOCK_BITS))
-        .repartition(*fk, b1)
-        .dropDuplicates(fk + [b1, "line_start"])
-        .withColumn("sentences", sentences_of(F.col("value")))
-        .withColumn("n_sentences", F.size("sentences").cast("bigint"))
-        .withColumn("_one", F.lit(1).cast("bigint"))
+    keyed = lines.select("call_id", "file_path", "line_start", "value").withColumn(
+        b1, F.shiftright("line_start", BLOCK_BITS)
     )
 
     # Level 2: blocks of 2**16 positions, ordered within blocks of 2**32.  The
     # block table is small and feeds three levels, so it is materialised once.
+    per_line = keyed.select(*fk, b1, "line_start", F.size(sentences_of(F.col("value"))).alias("_k"))
     blocks = cut_lineage(
-        d.groupBy(*fk, b1)
-        .agg(F.sum("n_sentences").alias("_ts"), F.count(F.lit(1)).alias("_tl"))
+        per_line.dropDuplicates(fk + [b1, "line_start"])
+        .groupBy(*fk, b1)
+        .agg(F.sum("_k").cast("bigint").alias("_ts"), F.count(F.lit(1)).alias("_tl"))
         .withColumn(b2, F.shiftright(b1, BLOCK_BITS))
     )
     blocks = _exclusive_sums(blocks, fk + [b2], [b1], {"_o1s": "_ts", "_o1l": "_tl"})
@@ -128,6 +127,13 @@ def number_lines(
         extra = [c for c in calls.columns if c != "call_id"]
     else:
         extra = []
+    d = (
+        keyed.repartition(*fk, b1)
+        .dropDuplicates(fk + [b1, "line_start"])
+        .withColumn("sentences", sentences_of(F.col("value")))
+        .withColumn("n_sentences", F.size("sentences").cast("bigint"))
+        .withColumn("_one", F.lit(1).cast("bigint"))
+    )
     d = _exclusive_sums(d, fk + [b1], ["line_start"], {"_loc_s": "n_sentences", "_loc_l": "_one"})
     numbered = d.join(offsets, fk + [b1]).select(
         *extra,

@@ -40,7 +40,6 @@ from sentvault.session import HadoopFS
 from sentvault.sources.tables import SENTENCE_SCHEMA
 
 KEY = ["filename", "linenum"]
-VERSION_COLS = ["v_at", "v_id"]
 STORED_SCHEMA = T.StructType(
     SENTENCE_SCHEMA.fields
     + [T.StructField("v_at", T.TimestampType()), T.StructField("v_id", T.LongType())]
