@@ -88,12 +88,10 @@ def alias_names(stored: DataFrame, calls: DataFrame) -> DataFrame:
         F.when(F.col("_s") & F.col("_c"), "both").when(F.col("_s"), "store").otherwise("call").alias("source"),
         clean_name(F.col("name")).alias("cleaned"),
     )
-    w = Window.partitionBy("cleaned")
-    return (
-        names.withColumn("n_variants", F.count(F.lit(1)).over(w).cast("bigint"))
-        .where(F.col("n_variants") >= 2)
-        .select("cleaned", "name", "source", "n_variants")
+    variants = (
+        names.groupBy("cleaned").agg(F.count(F.lit(1)).cast("bigint").alias("n_variants")).where("n_variants >= 2")
     )
+    return names.join(variants, "cleaned").select("cleaned", "name", "source", "n_variants")
 
 
 def longest_sentences(rows: DataFrame, k: int = 20) -> DataFrame:
