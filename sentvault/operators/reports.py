@@ -9,6 +9,9 @@ a whole document's rows in one window or list.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -285,6 +288,8 @@ def overtaken_calls(calls: DataFrame) -> DataFrame:
     ``same_name`` asks whether the earliest landing among the name's calls
     issued after C is before C's landing: a running minimum per name.
     """
+    # ship the group helpers by value, so Python workers need not import this package
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     c = distinct_calls(calls).select(
         "call_id", "name_arg", "called_at", "landed_at", _hour("called_at").alias("ch"), _hour("landed_at").alias("lh")
     )
