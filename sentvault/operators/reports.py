@@ -286,7 +286,8 @@ def overtaken_calls(calls: DataFrame) -> DataFrame:
       Fenwick-tree sweep (O(m log m) per group of m calls).
 
     ``same_name`` asks whether the earliest landing among the name's calls
-    issued after C is before C's landing: a running minimum per name.
+    issued after C is before C's landing: a running minimum inside C's
+    (name, called hour) group, and one over the name's per-hour minima.
     """
     # ship the group helpers by value, so Python workers need not import this package
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -303,13 +304,19 @@ def overtaken_calls(calls: DataFrame) -> DataFrame:
     same_landed_hour = (
         micros.groupBy("lh").applyInPandas(_same_landed_hour, _BOUNDARY_SCHEMA).withColumnRenamed("n", "n_b")
     )
-    issued_after = (
-        Window.partitionBy("name_arg")
-        .orderBy(F.unix_micros("called_at"))
-        .rangeBetween(1, Window.unboundedFollowing)
+    # earliest landing among the name's calls issued later: within the same
+    # called hour exactly, and over later hours from per-hour minima
+    later_in_hour = (
+        Window.partitionBy("name_arg", "ch").orderBy(F.unix_micros("called_at")).rangeBetween(1, Window.unboundedFollowing)
     )
-    named = c.withColumn("_first_landing_after", F.min("landed_at").over(issued_after)).select(
-        "call_id", F.coalesce(F.col("_first_landing_after") < F.col("landed_at"), F.lit(False)).alias("same_name")
+    hours = c.groupBy("name_arg", "ch").agg(F.min("landed_at").alias("_hour_min"))
+    later_hours = Window.partitionBy("name_arg").orderBy("ch").rowsBetween(1, Window.unboundedFollowing)
+    hours = hours.select("name_arg", "ch", F.min("_hour_min").over(later_hours).alias("_later_hours"))
+    first_after = F.least(F.col("_in_hour"), F.col("_later_hours"))
+    named = (
+        c.withColumn("_in_hour", F.min("landed_at").over(later_in_hour))
+        .join(hours, ["name_arg", "ch"])
+        .select("call_id", F.coalesce(first_after < F.col("landed_at"), F.lit(False)).alias("same_name"))
     )
     total = (
         F.coalesce("n_bulk", F.lit(0)) + F.coalesce("n_a", F.lit(0)) + F.coalesce("n_b", F.lit(0))
