@@ -55,8 +55,8 @@ def upsert_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_tail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the replayed store that outlive the last, shorter ingest of their document."""
     calls, lines, stored = _inputs(spark, tables_dir)
-    final = rp.replay(stored, rp.call_writes(calls, lines))
-    return rp.stale_tails(calls, lines, final)
+    writes = rp.call_writes(calls, lines)
+    return rp.stale_tails(calls, writes, rp.replay(stored, writes))
 
 
 def document_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
