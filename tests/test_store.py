@@ -196,3 +196,17 @@ def test_store_reads_back_after_reopening(spark, scratch):
     assert again.buckets == 3
     got = sorted((tuple(r) for r in again.scan().collect()), key=lambda r: r[1])
     assert got == [("a", 0, None), ("a", 1, "")]
+
+
+def test_commands_on_the_classic_file(spark, scratch):
+    from sentvault import commands
+
+    path = _write(scratch, "test.txt", TEST_TEXT)
+    store = SentenceStore(spark, os.path.join(scratch, "store"))
+    assert commands.ingest(store, path, name="test.txt") == 3
+    assert commands.fetch_row(store, "test.txt", 0) == "test.txt 0 Paragaph line1"
+    assert commands.fetch_row(store, "test.txt", 3) is None
+    assert commands.fetch_row(store, "TEST.txt", 0) is None
+    rng = commands.fetch_range(store, "test.txt", 0, 1).collect()
+    assert [(r["row_key"], r["linenum"]) for r in rng] == [("test.txt 0 Paragaph line1", 0), ("test.txt 1  line2", 1)]
+    assert [tuple(r) for r in commands.fetch_file(store, "test.txt").collect()] == EXPECTED
