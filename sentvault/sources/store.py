@@ -138,6 +138,21 @@ class SentenceStore:
         cols = STORED_SCHEMA.fieldNames() if with_versions else SENTENCE_SCHEMA.fieldNames()
         return df.select(*cols)
 
+    def scan_names(self, names: DataFrame, column: str = "name") -> DataFrame:
+        """Rows of the buckets that hold any name in ``names[column]``.
+
+        The set of bucket ids (at most ``buckets`` values) is computed by Spark
+        and brought to the driver; only those buckets' folders are read.  The
+        caller still matches names exactly, usually by joining on them.
+        """
+        manifest = self._latest_manifest()
+        wanted = {
+            r["b"]
+            for r in names.select(bucket_of(F.col(column), self.buckets).alias("b")).distinct().collect()
+            if r["b"] is not None
+        }
+        return self._read_buckets(manifest, wanted).select(*SENTENCE_SCHEMA.fieldNames())
+
     def bucket_of_name(self, filename: str) -> int:
         """The bucket of one name, computed by the same Spark expression as the writer."""
         row = self.spark.range(1).select(bucket_of(F.lit(filename), self.buckets).alias("b")).first()

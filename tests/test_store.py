@@ -210,3 +210,16 @@ def test_commands_on_the_classic_file(spark, scratch):
     rng = commands.fetch_range(store, "test.txt", 0, 1).collect()
     assert [(r["row_key"], r["linenum"]) for r in rng] == [("test.txt 0 Paragaph line1", 0), ("test.txt 1  line2", 1)]
     assert [tuple(r) for r in commands.fetch_file(store, "test.txt").collect()] == EXPECTED
+
+
+def test_scan_names_reads_only_requested_buckets(spark, scratch):
+    store = SentenceStore(spark, os.path.join(scratch, "store"), buckets=8)
+    rows = spark.createDataFrame(
+        [(f"doc{i}.txt", j, f"s{j}") for i in range(40) for j in range(2)], "filename string, linenum bigint, line string"
+    )
+    store.write(rows)
+    names = spark.createDataFrame([("doc3.txt",), ("doc3.txt",), ("nobody",), (None,)], "name string")
+    wanted = {store.bucket_of_name("doc3.txt"), store.bucket_of_name("nobody")}
+    got = store.scan_names(names)
+    assert all(any(f"/bucket={b}/" in f for b in wanted) for f in got.inputFiles())
+    assert got.where("filename = 'doc3.txt'").count() == 2
