@@ -182,3 +182,16 @@ def test_call_lines_arriving_over_several_batches(spark, scratch):
     progress = {r["call_id"]: r for r in job.tracker.progress.latest().collect()}
     assert progress[7]["n_sentences"] == 8 and progress[7]["n_lines"] == 5
     assert progress[8]["applied"] and progress[8]["n_sentences"] == 3
+
+
+def test_stream_lookups_against_a_store(spark, scratch):
+    requests = pq.read_table(os.path.join(ODD, "lookup_requests.parquet"))
+    folder = os.path.join(scratch, "requests")
+    store = SentenceStore(spark, os.path.join(scratch, "store"))
+    store.write(spark.read.parquet(os.path.join(ODD, "stored_sentences.parquet")))
+    job = StreamingLookupAnswers(spark, store, os.path.join(scratch, "out"))
+    third = requests.num_rows // 3
+    for i, part in enumerate((requests.slice(0, third), requests.slice(third))):
+        _land(part, folder, f"part-{i}.parquet")
+        _run(job.start(folder, os.path.join(scratch, "checkpoint")))
+    assert rows_of(job.answers.read()) == sql_rows(duck(ODD), sql.RUN_REQUESTS_SQL)[1]
