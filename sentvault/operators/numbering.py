@@ -57,7 +57,11 @@ class Numbered:
 
 
 def number_lines(
-    lines: DataFrame, per_file: bool = False, calls: DataFrame | None = None, sentences_of=None
+    lines: DataFrame,
+    per_file: bool = False,
+    calls: DataFrame | None = None,
+    sentences_of=None,
+    with_sentences: bool = True,
 ) -> Numbered:
     """Number the distinct lines of every call and their sentences in reading order.
 
@@ -70,9 +74,15 @@ def number_lines(
     ``calls``, when given, is one row per call_id with extra columns to attach
     (name, time); lines of calls missing from it are dropped.  It is joined to
     the small block-offset table, not to the lines, so a call holding a large
-    share of all lines causes no skewed join.
+    share of all lines causes no skewed join.  With ``with_sentences=False``
+    only line positions are computed and no line is cut.
     """
-    if sentences_of is None:
+    if not with_sentences:
+        # line positions only: every line counts as holding no sentences
+        def sentences_of(_value):
+            return F.array().cast("array<string>")
+
+    elif sentences_of is None:
         from sentvault.functions.text import split_sentences as sentences_of
 
     doc = ["call_id", "file_path"] if per_file else ["call_id"]

@@ -121,7 +121,7 @@ def store_upsert(spark: SparkSession, tables_dir: str, store_root: str | None =
 
 def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct landed lines with their 0-based position in their call's reading order."""
-    numbered = number_lines(tables.file_lines(spark, tables_dir)).lines
+    numbered = number_lines(tables.file_lines(spark, tables_dir), with_sentences=False).lines
     return numbered.select("call_id", "file_path", "line_start", "line_no", "value")
 
 
