@@ -20,13 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentvault.functions.text import parse_long, render
+from sentvault.operators.skew import join_per_key
 
 RANGE_BUCKET_BITS = 10
 REQUESTS_PER_SALT = 32
+REQUEST_BLOCK_BITS = 10
 LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 
 
+def _request_block() -> Column:
+    """Requests are grouped in blocks of 1,024 ids when joined to per-name
+    tables, so a name asked for by many requests spreads over many tasks."""
+    return F.shiftright(F.col("request_id"), REQUEST_BLOCK_BITS)
+
+
 def _long(v: int) -> Column:
     return F.lit(v).cast("bigint")
 
@@ -133,7 +141,7 @@ def _interval_answers(valid: DataFrame, rows: DataFrame, extents: DataFrame) ->
         F.when(F.col("kind") == "file", _long(LONG_MAX)).otherwise(F.col("stop")).alias("hi"),
     )
     clipped = (
-        reqs.join(extents.select("filename", "min_linenum", "max_linenum"), "filename")
+        join_per_key(reqs, extents.select("filename", "min_linenum", "max_linenum"), ["filename"], _request_block())
         .select(
             "request_id",
             "filename",
@@ -156,7 +164,7 @@ def _interval_answers(valid: DataFrame, rows: DataFrame, extents: DataFrame) ->
     salts = spread.groupBy("filename", "_bk").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(REQUESTS_PER_SALT)).cast("int").alias("_ns")
     )
-    salted = spread.join(salts, ["filename", "_bk"]).withColumn(
+    salted = join_per_key(spread, salts, ["filename", "_bk"], _request_block()).withColumn(
         "_salt", F.pmod(F.xxhash64("request_id"), F.col("_ns")).cast("int")
     )
     keyed = (
@@ -196,11 +204,13 @@ def answer_counts(valid: DataFrame, rows: DataFrame) -> DataFrame:
     counted = (
         answer_requests(pr, rows, extents).groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
     )
-    files = (
-        valid.where(F.col("kind") == "file")
-        .join(extents.select(F.col("filename").alias("name"), F.col("n_rows").alias("_f")), "name", "left")
-        .select("request_id", "_f")
-    )
+    files = join_per_key(
+        valid.where(F.col("kind") == "file"),
+        extents.select(F.col("filename").alias("name"), F.col("n_rows").alias("_f")),
+        ["name"],
+        _request_block(),
+        "left",
+    ).select("request_id", "_f")
     return (
         valid.select("request_id", "kind")
         .join(counted, "request_id", "left")
@@ -219,10 +229,9 @@ def misses(valid: DataFrame, rows: DataFrame) -> DataFrame:
         .when((F.col("kind") == "range") & (F.col("start") > F.col("stop")), "inverted")
         .otherwise("out_of_range")
     )
-    return (
-        valid.join(counts, "request_id")
-        .join(names, "name", "left")
-        .select("request_id", "kind", "name", reason.alias("reason"))
+    unanswered = valid.join(counts, "request_id")
+    return join_per_key(unanswered, names, ["name"], _request_block(), "left").select(
+        "request_id", "kind", "name", reason.alias("reason")
     )
 
 

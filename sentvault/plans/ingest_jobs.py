@@ -21,6 +21,7 @@ from sentvault.operators.ingest import (
     text_rows,
 )
 from sentvault.operators.numbering import number_lines
+from sentvault.operators.skew import join_per_key
 from sentvault.session import cut_lineage, fresh_dir
 from sentvault.sources import tables
 from sentvault.sources.store import SentenceStore, keep_latest
@@ -137,7 +138,9 @@ def tag_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct landed lines of known calls, tagged with their call's name."""
     calls = distinct_calls(tables.ingest_calls(spark, tables_dir)).select("call_id", F.col("name_arg").alias("filename"))
     lines = distinct_lines(tables.file_lines(spark, tables_dir))
-    return lines.join(calls, "call_id").select("call_id", "filename", "file_path", "line_start", "value")
+    # a call holding many lines is spread over its (file, 2**16-position) blocks
+    block = F.xxhash64("file_path", F.shiftright("line_start", 16))
+    return join_per_key(lines, calls, ["call_id"], block).select("call_id", "filename", "file_path", "line_start", "value")
 
 
 def ingest_call_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
