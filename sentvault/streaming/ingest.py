@@ -1,10 +1,12 @@
 """Streaming ingest: landed calls, landed lines and text versions into the store.
 
-Calls and their lines arrive as two streams, in any order and possibly in
-several micro-batches.  Every batch keeps what landed (so lines that arrive
-before their call are not lost), finds the calls it touched, recomputes those
-calls' sentences from all of their lines landed so far, and upserts them into
-the store with the call's version (called_at, call_id).  Because the store
+Calls and their lines arrive as two streams, in any order and possibly spread
+over several micro-batches.  Every batch keeps what landed (so lines that
+arrive before their call are not lost) and numbers the lines of the calls it
+touched: from the batch alone when a call's lines arrive with it or extend it
+in reading order, or from all of the call's landed lines when they arrived
+before the call row or out of order (see :class:`CallTracker`).  The sentences
+are upserted with the call's version (called_at, call_id); because the store
 keeps the greatest version per key, a call landing late still loses to
 later-issued calls and wins over earlier ones, and a replayed batch changes
 nothing.  Lines whose call never arrives are kept but never applied.
