@@ -13,7 +13,8 @@ count is saved in every manifest, because a reader using another count would
 silently miss rows.
 
 Every write produces a new generation folder for the buckets it touches and
-then commits a new manifest naming, for each bucket, the generation to read.
+then commits a new manifest naming, for each bucket, the generation to read
+(and, for merge-on-read upserts, the newer delta generations to merge in).
 The manifest is created under a temporary name and renamed into place, so a
 reader sees either the previous version or the new one, never a mix, and an
 upsert rewrites only the buckets its rows fall into.  Old generations are left
@@ -94,7 +95,7 @@ class SentenceStore:
         m = self._latest_manifest()
         return m["version"] if m else 0
 
-    def _commit(self, generations: dict[int, int], base: dict | None) -> None:
+    def _commit(self, generations: dict[int, int], base: dict | None, deltas: dict[int, list[int]] | None = None) -> None:
         version = (base["version"] if base else 0) + 1
         manifest = {
             "format": 1,
@@ -102,6 +103,7 @@ class SentenceStore:
             "buckets": self.buckets,
             "bucket_expr": "pmod(xxhash64(filename), buckets)",
             "generations": {str(b): g for b, g in sorted(generations.items())},
+            "deltas": {str(b): d for b, d in sorted((deltas or {}).items()) if d},
         }
         self._fs.mkdirs(self._manifest_dir())
         self._fs.write_text_atomic(f"{self._manifest_dir()}/v{version:08d}.json", json.dumps(manifest))
@@ -111,21 +113,32 @@ class SentenceStore:
 
     # -- reading ------------------------------------------------------------------
 
+    @staticmethod
+    def _deltas(manifest: dict | None) -> dict[int, list[int]]:
+        return {int(b): list(d) for b, d in (manifest or {}).get("deltas", {}).items()}
+
     def _read_buckets(self, manifest: dict | None, only: set[int] | None = None) -> DataFrame:
+        """Rows of the chosen buckets: the base generation merged with any deltas.
+
+        Deltas are newer generations holding only the rows of later versioned
+        upserts; per key the greatest version wins and, on an equal version,
+        the newer generation.
+        """
         gens = {int(b): g for b, g in (manifest or {}).get("generations", {}).items()}
-        paths = [
-            f"{self.root}/data/gen={g}/bucket={b}"
-            for b, g in sorted(gens.items())
-            if only is None or b in only
-        ]
-        if not paths:
+        deltas = self._deltas(manifest)
+        wanted = [b for b in sorted(set(gens) | set(deltas)) if only is None or b in only]
+        paths = [f"{self.root}/data/gen={gens[b]}/bucket={b}" for b in wanted if b in gens]
+        delta_paths = [f"{self.root}/data/gen={g}/bucket={b}" for b in wanted for g in deltas.get(b, [])]
+        if not paths and not delta_paths:
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        return (
+        rows = (
             self.spark.read.schema(STORED_SCHEMA)
             .option("basePath", f"{self.root}/data")
-            .parquet(*paths)
-            .select(*STORED_SCHEMA.fieldNames())
+            .parquet(*(paths + delta_paths))
         )
+        if not delta_paths:
+            return rows.select(*STORED_SCHEMA.fieldNames())
+        return keep_latest(rows, F.col("gen")).select(*STORED_SCHEMA.fieldNames())
 
     def scan(self, filename: str | None = None, with_versions: bool = False) -> DataFrame:
         """The stored rows; with ``filename``, only that name's bucket is read."""
@@ -196,26 +209,65 @@ class SentenceStore:
         self._commit({b: gen for b in written}, base)
         return self
 
-    def upsert(self, rows: DataFrame, versioned: bool = False) -> "SentenceStore":
+    def upsert(
+        self, rows: DataFrame, versioned: bool = False, merge_on_read: bool = False, max_deltas: int = 8
+    ) -> "SentenceStore":
         """Merge ``rows`` into the table, rewriting only the buckets they touch.
 
         Unversioned: a new row replaces the stored row with the same key.
         Versioned: per key the row with the greatest (v_at, v_id) wins; on an
         equal version the new row wins.  Rows of other keys always stay, so a
         shorter re-ingest leaves an older tail in place.
+
+        With ``merge_on_read`` (versioned only) the rows are written as a delta
+        of the touched buckets instead of rewriting them, so the cost of a small
+        upsert does not grow with the store; readers merge the deltas, and a
+        bucket that collects more than ``max_deltas`` of them is compacted.
         """
         base = self._latest_manifest()
-        # The new rows feed two passes (touched buckets, then the merge).
+        # The new rows feed two passes (touched buckets, then the write).
         new = self._with_versions(rows).persist()
         try:
+            if merge_on_read and versioned:
+                return self._append_delta(base, new, max_deltas)
             return self._merge(base, new, versioned)
         finally:
             new.unpersist()
 
-    def _merge(self, base: dict | None, new: DataFrame, versioned: bool) -> "SentenceStore":
-        touched = sorted(
+    def _touched(self, new: DataFrame) -> list[int]:
+        return sorted(
             r["b"] for r in new.select(bucket_of(F.col("filename"), self.buckets).alias("b")).distinct().collect()
         )
+
+    def _append_delta(self, base: dict | None, new: DataFrame, max_deltas: int) -> "SentenceStore":
+        touched = self._touched(new)
+        if not touched:
+            return self
+        gen = self._next_generation(base)
+        self._write_generation(new, gen)
+        gens = {int(b): g for b, g in (base or {}).get("generations", {}).items()}
+        deltas = self._deltas(base)
+        for b in touched:
+            deltas.setdefault(b, []).append(gen)
+        self._commit(gens, base, deltas)
+        crowded = {b for b, d in deltas.items() if len(d) > max_deltas}
+        if crowded:
+            self._compact_buckets(crowded)
+        return self
+
+    def _compact_buckets(self, buckets: set[int]) -> None:
+        """Fold the deltas of ``buckets`` into a new base generation for them."""
+        base = self._latest_manifest()
+        merged = self._read_buckets(base, buckets)
+        gen = self._next_generation(base)
+        written = set(self._write_generation(merged, gen))
+        gens = {int(b): g for b, g in (base or {}).get("generations", {}).items()}
+        gens.update({b: gen for b in written})
+        deltas = {b: d for b, d in self._deltas(base).items() if b not in buckets}
+        self._commit(gens, base, deltas)
+
+    def _merge(self, base: dict | None, new: DataFrame, versioned: bool) -> "SentenceStore":
+        touched = self._touched(new)
         if not touched:
             return self
         old = self._read_buckets(base, set(touched))
@@ -230,7 +282,8 @@ class SentenceStore:
         self._write_generation(merged, gen)
         gens = {int(b): g for b, g in (base or {}).get("generations", {}).items()}
         gens.update({b: gen for b in touched})
-        self._commit(gens, base)
+        deltas = {b: d for b, d in self._deltas(base).items() if b not in touched}
+        self._commit(gens, base, deltas)
         return self
 
     def compact(self) -> "SentenceStore":

@@ -6,7 +6,8 @@ arrive before their call are not lost) and numbers the lines of the calls it
 touched: from the batch alone when a call's lines arrive with it or extend it
 in reading order, or from all of the call's landed lines when they arrived
 before the call row or out of order (see :class:`CallTracker`).  The sentences
-are upserted with the call's version (called_at, call_id); because the store
+are upserted with the call's version (called_at, call_id) as a delta of the
+touched buckets, so a batch writes only its own rows; because the store
 keeps the greatest version per key, a call landing late still loses to
 later-issued calls and wins over earlier ones, and a replayed batch changes
 nothing.  Lines whose call never arrives are kept but never applied.
@@ -227,7 +228,8 @@ class StreamingCallIngest:
         self.tracker = CallTracker(spark, state_root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.upsert(self.tracker.step(batch, batch_id), versioned=True)
+        # each batch adds a delta to the buckets it touches instead of rewriting them
+        self.store.upsert(self.tracker.step(batch, batch_id), versioned=True, merge_on_read=True)
 
     def start(self, calls_source: str, lines_source: str, checkpoint: str, max_files: int | None = None, **trigger):
         trigger = trigger or {"availableNow": True}
@@ -248,7 +250,7 @@ class StreamingVersionIngest:
         self.store = store
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.upsert(version_writes(batch), versioned=True)
+        self.store.upsert(version_writes(batch), versioned=True, merge_on_read=True)
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None, **trigger):
         trigger = trigger or {"availableNow": True}

@@ -223,3 +223,55 @@ def test_scan_names_reads_only_requested_buckets(spark, scratch):
     got = store.scan_names(names)
     assert all(any(f"/bucket={b}/" in f for b in wanted) for f in got.inputFiles())
     assert got.where("filename = 'doc3.txt'").count() == 2
+
+
+def test_merge_on_read_upserts_equal_rewrites(spark, scratch):
+    import random
+
+    schema = "filename string, linenum bigint, line string, v_at timestamp, v_id bigint"
+    rng = random.Random(5)
+    batches = []
+    for i in range(12):
+        rows = []
+        for _ in range(rng.randint(1, 6)):
+            v = rng.randint(1, 5)
+            rows.append((f"d{rng.randint(0, 5)}", rng.randint(0, 4), f"text {i} v{v}", None, v))
+        # one batch holds at most one row per key, as one call does
+        uniq = {(r[0], r[1]): r for r in rows}
+        batches.append(spark.createDataFrame(list(uniq.values()), schema).withColumn(
+            "v_at", F.lit("2026-03-01 00:00:00").cast("timestamp")
+        ))
+    start = spark.createDataFrame([("d1", 0, "stored", None, None), ("d9", 3, None, None, None)], schema)
+    cow = SentenceStore(spark, os.path.join(scratch, "cow"), buckets=4)
+    mor = SentenceStore(spark, os.path.join(scratch, "mor"), buckets=4)
+    cow.write(start)
+    mor.write(start)
+    for b in batches:
+        cow.upsert(b, versioned=True)
+        mor.upsert(b, versioned=True, merge_on_read=True, max_deltas=3)
+    assert sorted(map(tuple, mor.scan(with_versions=True).collect()), key=str) == sorted(
+        map(tuple, cow.scan(with_versions=True).collect()), key=str
+    )
+    assert sorted(map(tuple, mor.scan("d1").collect()), key=str) == sorted(
+        map(tuple, cow.scan("d1").collect()), key=str
+    )
+    # compaction kept every bucket within the delta limit
+    manifest = mor._latest_manifest()
+    assert all(len(d) <= 3 for d in manifest.get("deltas", {}).values())
+    # a full compaction folds the deltas away
+    mor.compact()
+    assert mor._latest_manifest().get("deltas") == {}
+    assert sorted(map(tuple, mor.scan().collect()), key=str) == sorted(map(tuple, cow.scan().collect()), key=str)
+
+
+def test_merge_on_read_readers_keep_their_version(spark, scratch):
+    schema = "filename string, linenum bigint, line string, v_at timestamp, v_id bigint"
+    store = SentenceStore(spark, os.path.join(scratch, "store"), buckets=2)
+    store.write(spark.createDataFrame([("a", 0, "x", None, None)], schema))
+    before = store.scan()
+    newer = spark.createDataFrame([("a", 0, "y", None, 7), ("a", 1, "z", None, 7)], schema).withColumn(
+        "v_at", F.lit("2026-03-01 00:00:00").cast("timestamp")
+    )
+    store.upsert(newer, versioned=True, merge_on_read=True)
+    assert sorted(map(tuple, before.collect())) == [("a", 0, "x")]
+    assert sorted(map(tuple, store.scan().collect())) == [("a", 0, "y"), ("a", 1, "z")]
