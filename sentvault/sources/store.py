@@ -127,18 +127,25 @@ class SentenceStore:
         gens = {int(b): g for b, g in (manifest or {}).get("generations", {}).items()}
         deltas = self._deltas(manifest)
         wanted = [b for b in sorted(set(gens) | set(deltas)) if only is None or b in only]
-        paths = [f"{self.root}/data/gen={gens[b]}/bucket={b}" for b in wanted if b in gens]
-        delta_paths = [f"{self.root}/data/gen={g}/bucket={b}" for b in wanted for g in deltas.get(b, [])]
-        if not paths and not delta_paths:
+        clean = [f"{self.root}/data/gen={gens[b]}/bucket={b}" for b in wanted if b in gens and not deltas.get(b)]
+        mixed = [
+            f"{self.root}/data/gen={g}/bucket={b}"
+            for b in wanted
+            if deltas.get(b)
+            for g in ([gens[b]] if b in gens else []) + deltas[b]
+        ]
+        parts = []
+        if clean:
+            parts.append(self._read_paths(clean).select(*STORED_SCHEMA.fieldNames()))
+        if mixed:
+            # only buckets with deltas pay for the merge
+            parts.append(keep_latest(self._read_paths(mixed), F.col("gen")).select(*STORED_SCHEMA.fieldNames()))
+        if not parts:
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        rows = (
-            self.spark.read.schema(STORED_SCHEMA)
-            .option("basePath", f"{self.root}/data")
-            .parquet(*(paths + delta_paths))
-        )
-        if not delta_paths:
-            return rows.select(*STORED_SCHEMA.fieldNames())
-        return keep_latest(rows, F.col("gen")).select(*STORED_SCHEMA.fieldNames())
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(STORED_SCHEMA).option("basePath", f"{self.root}/data").parquet(*paths)
 
     def scan(self, filename: str | None = None, with_versions: bool = False) -> DataFrame:
         """The stored rows; with ``filename``, only that name's bucket is read."""
