@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentvault.operators.ingest import LINE_KEY, distinct_calls
+from sentvault.operators.skew import join_per_key
 
 TEXT_BLOCK_BITS = 12
 
@@ -166,8 +167,14 @@ def replacement_char_files(lines: DataFrame) -> DataFrame:
 
 
 def orphan_lines(lines: DataFrame, calls: DataFrame) -> DataFrame:
-    """Landed lines whose call is not known."""
-    return lines.join(calls.select("call_id").distinct(), "call_id", "left_anti")
+    """Landed lines whose call is not known.
+
+    The known calls are attached per (file, 2**16-position) block of lines, so
+    a call holding many lines does not meet all of them in one task.
+    """
+    known = calls.select("call_id").distinct().withColumn("_known", F.lit(True))
+    block = F.xxhash64("file_path", F.shiftright("line_start", 16))
+    return join_per_key(lines, known, ["call_id"], block, "left").where(F.col("_known").isNull()).drop("_known")
 
 
 def input_hygiene(lines: DataFrame, calls: DataFrame) -> DataFrame:
