@@ -36,3 +36,20 @@ def test_overtaken_calls_brute_force(spark):
         if over:
             expected[c[0]] = (len(over), any(d[1] == c[1] for d in over))
     assert got == expected
+
+
+def test_input_hygiene_and_orphans(spark):
+    from sentvault.operators.reports import input_hygiene, orphan_lines
+
+    t = datetime.datetime(2026, 3, 1)
+    calls = spark.createDataFrame(
+        [(1, "a", t, t, None), (1, "a", t, t, None), (2, "b", t, t, None), (4, "d", t, t, None)],
+        "call_id bigint, name_arg string, called_at timestamp, landed_at timestamp, host string",
+    )
+    lines = spark.createDataFrame(
+        [(1, "f", 0, "x"), (1, "f", 0, "x"), (1, "f", 9, "y"), (2, "g", 0, "z"), (3, "h", 0, "orphan"), (3, "h", 5, "orphan2"), (3, "h", 5, "orphan2")],
+        "call_id bigint, file_path string, line_start bigint, value string",
+    )
+    got = {r["call_id"]: (r["orphan"], r["extra_call_rows"], r["extra_line_rows"]) for r in input_hygiene(lines, calls).collect()}
+    assert got == {1: (False, 1, 1), 3: (True, 0, 1)}
+    assert sorted(r["value"] for r in orphan_lines(lines, calls).collect()) == ["orphan", "orphan2", "orphan2"]
