@@ -48,8 +48,8 @@ def call_sentences(calls: DataFrame, lines: DataFrame, per_file: bool = False) -
     )
 
 
-def call_sentence_counts(calls: DataFrame, lines: DataFrame) -> DataFrame:
-    """``call_id, name_arg, n_sentences`` for every distinct call, 0 when it has no lines.
+def call_sentence_counts(calls: DataFrame, lines: DataFrame, *extra: str) -> DataFrame:
+    """``call_id, name_arg, n_sentences`` (and ``extra`` call columns) per distinct call, 0 without lines.
 
     Counting needs no numbering: it is a sum of per-line sentence counts,
     aggregated partially before the shuffle, so a call holding many lines
@@ -64,7 +64,7 @@ def call_sentence_counts(calls: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         distinct_calls(calls)
         .join(per_call, "call_id", "left")
-        .select("call_id", "name_arg", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_sentences"))
+        .select("call_id", "name_arg", *extra, F.coalesce("n", F.lit(0)).cast("bigint").alias("n_sentences"))
     )
 
 
