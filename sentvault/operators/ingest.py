@@ -16,11 +16,22 @@ from pyspark.sql import functions as F
 
 from sentvault.functions.text import split_sentences, text_sentences
 from sentvault.operators.numbering import explode_sentences, number_lines
+from sentvault.operators.skew import keep_keys
 from sentvault.session import spread
 
 LINE_KEY = ["call_id", "file_path", "line_start"]
 
 
+def line_block():
+    """A landed line's block: its file and its position shifted by 16 bits."""
+    return F.xxhash64("file_path", F.shiftright("line_start", 16))
+
+
+def lines_of(lines: DataFrame, calls: DataFrame) -> DataFrame:
+    """The landed lines of the given calls, a call holding many lines spread over its blocks."""
+    return keep_keys(lines, calls, ["call_id"], line_block())
+
+
 def distinct_calls(calls: DataFrame) -> DataFrame:
     """One row per call_id; repeated rows of a call are copies."""
     return calls.dropDuplicates(["call_id"])

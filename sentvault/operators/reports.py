@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentvault.operators.ingest import LINE_KEY, distinct_calls
+from sentvault.operators.ingest import LINE_KEY, distinct_calls, line_block
 from sentvault.operators.skew import join_per_key
 
 TEXT_BLOCK_BITS = 12
@@ -173,8 +173,7 @@ def orphan_lines(lines: DataFrame, calls: DataFrame) -> DataFrame:
     a call holding many lines does not meet all of them in one task.
     """
     known = calls.select("call_id").distinct().withColumn("_known", F.lit(True))
-    block = F.xxhash64("file_path", F.shiftright("line_start", 16))
-    return join_per_key(lines, known, ["call_id"], block, "left").where(F.col("_known").isNull()).drop("_known")
+    return join_per_key(lines, known, ["call_id"], line_block(), "left").where(F.col("_known").isNull()).drop("_known")
 
 
 def input_hygiene(lines: DataFrame, calls: DataFrame) -> DataFrame:

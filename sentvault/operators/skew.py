@@ -25,3 +25,9 @@ def join_per_key(big: DataFrame, small: DataFrame, keys: list[str], block: Colum
     blocked = big.withColumn("_blk", block)
     pairs = blocked.select(*keys, "_blk").distinct().join(small, keys, how)
     return blocked.join(pairs, [*keys, "_blk"]).drop("_blk")
+
+
+def keep_keys(big: DataFrame, keys_df: DataFrame, keys: list[str], block: Column) -> DataFrame:
+    """Rows of ``big`` whose ``keys`` appear in ``keys_df`` (a semi-join), spread by ``block``."""
+    wanted = keys_df.select(*keys).distinct()
+    return join_per_key(big, wanted, keys, block)

@@ -18,6 +18,7 @@ from sentvault.operators.ingest import (
     distinct_calls,
     distinct_lines,
     document_sentences,
+    line_block,
     text_rows,
 )
 from sentvault.operators.numbering import number_lines
@@ -139,8 +140,9 @@ def tag_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = distinct_calls(tables.ingest_calls(spark, tables_dir)).select("call_id", F.col("name_arg").alias("filename"))
     lines = distinct_lines(tables.file_lines(spark, tables_dir))
     # a call holding many lines is spread over its (file, 2**16-position) blocks
-    block = F.xxhash64("file_path", F.shiftright("line_start", 16))
-    return join_per_key(lines, calls, ["call_id"], block).select("call_id", "filename", "file_path", "line_start", "value")
+    return join_per_key(lines, calls, ["call_id"], line_block()).select(
+        "call_id", "filename", "file_path", "line_start", "value"
+    )
 
 
 def ingest_call_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentvault.operators import replay as rp
-from sentvault.operators.ingest import distinct_calls
+from sentvault.operators.ingest import distinct_calls, lines_of
 from sentvault.session import HadoopFS, cut_lineage, fresh_dir
 from sentvault.sources import tables
 from sentvault.sources.store import KEY, SentenceStore
@@ -97,7 +97,7 @@ class IncrementalIngest:
         n = todo.count()
         if n == 0:
             return 0
-        writes = rp.call_writes(todo, lines.join(todo.select("call_id"), "call_id", "left_semi"))
+        writes = rp.call_writes(todo, lines_of(lines, todo))
         self.store.upsert(cut_lineage(writes), versioned=True)
         run_id = self.store.version()
         todo.select("call_id", F.lit(run_id).alias("store_version")).write.mode("errorifexists").parquet(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentvault.functions.text import split_sentences
-from sentvault.operators.ingest import distinct_calls, distinct_lines
+from sentvault.operators.ingest import distinct_calls, distinct_lines, lines_of
 from sentvault.operators.replay import call_writes
 from sentvault.plans.ingest_jobs import version_writes
 from sentvault.session import cut_lineage
@@ -162,7 +162,7 @@ class CallTracker:
         # fresh and append calls: number this batch's lines, shifted by what was there
         quick = plan.where(F.col("mode").isin("fresh", "append"))
         quick_calls = quick.select("call_id", "name_arg", "called_at", "landed_at")
-        quick_lines = b_lines.join(quick.select("call_id"), "call_id", "left_semi")
+        quick_lines = lines_of(b_lines, quick)
         shift = quick.select(F.col("call_id").alias("v_id"), F.coalesce("p_sent", F.lit(0)).alias("_shift"))
         writes = (
             call_writes(quick_calls, quick_lines)
@@ -193,7 +193,7 @@ class CallTracker:
         # recompute calls: read all of their landed lines again
         redo = plan.where(F.col("mode") == "recompute")
         if redo.limit(1).count() > 0:
-            redo_lines = distinct_lines(self.landed.lines.read(batch_id).join(redo.select("call_id"), "call_id", "left_semi"))
+            redo_lines = distinct_lines(lines_of(self.landed.lines.read(batch_id), redo))
             writes = writes.unionByName(call_writes(redo.select("call_id", "name_arg", "called_at", "landed_at"), redo_lines))
             totals = redo_lines.groupBy("call_id").agg(
                 F.count(F.lit(1)).alias("n_lines"),
