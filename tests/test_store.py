@@ -275,3 +275,17 @@ def test_merge_on_read_readers_keep_their_version(spark, scratch):
     store.upsert(newer, versioned=True, merge_on_read=True)
     assert sorted(map(tuple, before.collect())) == [("a", 0, "x")]
     assert sorted(map(tuple, store.scan().collect())) == [("a", 0, "y"), ("a", 1, "z")]
+
+
+def test_scan_of_one_name_with_deltas_reads_its_bucket_only(spark, scratch):
+    schema = "filename string, linenum bigint, line string, v_at timestamp, v_id bigint"
+    store = SentenceStore(spark, os.path.join(scratch, "store"), buckets=8)
+    store.write(spark.createDataFrame([(f"doc{i}", 0, "x", None, None) for i in range(30)], schema))
+    delta = spark.createDataFrame([("doc4", 0, "y", None, 3), ("doc4", 1, "z", None, 3)], schema).withColumn(
+        "v_at", F.lit("2026-03-01 00:00:00").cast("timestamp")
+    )
+    store.upsert(delta, versioned=True, merge_on_read=True)
+    one = store.scan("doc4")
+    bucket = store.bucket_of_name("doc4")
+    assert all(f"/bucket={bucket}/" in f for f in one.inputFiles())
+    assert sorted(map(tuple, one.collect())) == [("doc4", 0, "y"), ("doc4", 1, "z")]
