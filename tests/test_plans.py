@@ -31,6 +31,10 @@ def _plan(df):
         request_jobs.asof_lookups,
         report_jobs.rebuild_document_text,
         report_jobs.approx_distinct_sentences,
+        ingest_jobs.tag_source,
+        replay_jobs.stale_tail_report,
+        request_jobs.lookup_miss_report,
+        report_jobs.input_hygiene_report,
     ],
 )
 def test_no_python_in_plans(spark, job):
