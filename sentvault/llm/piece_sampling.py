@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from sentvault.llm.shingles import mixed
 
 #: Characters of text that are segmented at once; bounds a task's memory.
-PIECE = 1 << 23
+PIECE = 1 << 22
 
 _U = np.uint64
 _BASE, _SPREAD = _U(0x9E3779B97F4A7C15), _U(0xD6E8FEB86659FD93)
@@ -58,6 +58,9 @@ class PieceSampler:
         self.spelled = [p.replace(_MARK, " ").encode() if p else b"" for p in pieces]
         for byte, i in enumerate(byte_ids):
             self.spelled[i] = bytes([byte])
+        sizes = np.array([len(b) for b in self.spelled])
+        self.letters = np.frombuffer(b"".join(self.spelled), np.uint8)
+        self.letter_begin, self.letter_count = (np.cumsum(sizes) - sizes).astype(np.int32), sizes.astype(np.int32)
         self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         for n in sorted({len(p) for _, p in known}):
@@ -193,9 +196,17 @@ class PieceSampler:
             ids[after[rare[has]] + k] = value[has]
         return ids.astype(np.int32), after[begins]
 
+    def spelling(self, ids: np.ndarray) -> bytes:
+        """The bytes of all pieces in a row."""
+        sizes = self.letter_count[ids]
+        before = np.cumsum(sizes, dtype=np.int64) - sizes
+        at = np.repeat(self.letter_begin[ids] - before, sizes)
+        at += np.arange(len(at))
+        return self.letters[at].tobytes()
+
     def decode(self, ids) -> str:
         """The text that ``ids`` were drawn for."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+        return self.spelling(np.asarray(ids, np.int64)).decode("utf-8", "surrogatepass")[1:]
 
 
 def load_sampler(model_file: str, sharpness: float = 1.0) -> PieceSampler:
@@ -223,10 +234,8 @@ def _encoder(sampler: PieceSampler, seed: int) -> Callable[[Iterator[pa.RecordBa
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 keys = mixed(np.asarray(part.column("key")).view(np.uint64) + _U(seed))
                 ids, begins = sampler.encode(texts, keys)
-                whole = sampler.decode(ids) if len(ids) else ""
-                right = [True] * len(texts)
-                if " ".join(t for t in texts if t) != whole:
-                    right = [sampler.decode(ids[a:b]) == t for t, a, b in zip(texts, begins, begins[1:])]
+                whole = "".join(" " + t for t in texts if t).encode()
+                right = [True] * len(texts) if sampler.spelling(ids) == whole else [sampler.decode(ids[a:b]) == t for t, a, b in zip(texts, begins, begins[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids)), pa.array(right)],
                     names=["doc_id", "pieces", "lossless"],

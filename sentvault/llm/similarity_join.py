@@ -11,13 +11,15 @@ further hash, sampled by the path that led there.  A text similar to another
 follows it down each split with the probability of their similarity, so the
 search is repeated in as many runs as the target recall needs.
 
-A large node also compares all its texts with one of them, its most copied text,
-before it is split.  So a group of any size around one original is linked by a
-number of links that grows as the group, not as its square, and the texts all but
-equal to the original leave the node there.  Nodes still large after the last
-split are searched by brute force too: nothing is dropped.
-
-Candidates are compared by 256 one-bit hashes first and then exactly, on their
+The links kept grow as the number of texts, however large a group of similar ones
+is.  First every node compares its texts with a few centres only, the most copied of
+them.  Exact links to centres connect most of a group.  Then nodes are searched by
+brute force for links between texts that are not connected yet.  So no two texts that
+a found link connects end up apart, though of the links inside a group only some are
+kept.  Texts all but equal to a large node's centre leave it before it is split; nodes
+still large after the last split are searched by brute force too.
+
+Candidates are compared by 512 one-bit hashes first and then exactly, on their
 whole sets.
 
 Defined results for odd input: null, empty and blank texts have no shingles and
@@ -29,6 +31,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +41,14 @@ from pyspark.sql import functions as F
 from sentvault.llm import shingles
 from sentvault.llm.common import stored
 
-BITS = 256
+BITS = 512
 TOKENS = 32
+#: Texts of a node that all others are compared with first.
+CENTRES = 4
 DEPTH = 8
 
+_BIT_NAMES = [f"b{i}" for i in range(BITS // 64)]
+
 
 def runs_for(similarity: float, recall: float, splits: int = 3) -> int:
     """Runs that find a pair just similar enough with probability ``recall``, if its nodes are split ``splits`` times."""
@@ -70,11 +77,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column("doc_id").slice(row, end - row).take(pa.array(full)), pa.array(keys[:, 0]), pa.array(keys[:, 1])]
                 + [pa.array(np.ascontiguousarray(bits[:, i])) for i in range(BITS // 64)]
                 + [tokens.cast(pa.list_(pa.int32()))],
-                names=["doc_id", "key0", "key1", "b0", "b1", "b2", "b3", "tokens"],
+                names=["doc_id", "key0", "key1", *_BIT_NAMES, "tokens"],
             )
 
 
-_SKETCH = "doc_id long, key0 long, key1 long, b0 long, b1 long, b2 long, b3 long, tokens array<int>"
+_SKETCH = f"doc_id long, key0 long, key1 long, {' long, '.join(_BIT_NAMES)} long, tokens array<int>"
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,13 +97,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bits() -> list[Column]:
-    return [F.col(f"b{i}") for i in range(BITS // 64)]
+    return [F.col(b) for b in _BIT_NAMES]
 
 
 def _differing(left: str, right: str) -> Column:
     out = F.lit(0)
-    for i in range(BITS // 64):
-        out = out + F.bit_count(F.col(f"{left}.b{i}").bitwiseXOR(F.col(f"{right}.b{i}")))
+    for b in _BIT_NAMES:
+        out = out + F.bit_count(F.col(f"{left}.{b}").bitwiseXOR(F.col(f"{right}.{b}")))
     return out
 
 
@@ -106,42 +113,34 @@ def _most_differing(similarity: float) -> int:
     return math.ceil(BITS * p + 3.3 * math.sqrt(BITS * p * (1 - p)))
 
 
-def _candidates(texts: DataFrame, similarity: float, recall: float, small: int) -> DataFrame:
-    """Pairs (a, b), a < b, of texts that may be similar enough."""
+def _nodes(texts: DataFrame, similarity: float, recall: float, small: int) -> tuple[DataFrame, DataFrame]:
+    """(leaves, stars): nodes small enough to search, and pairs (a, b), a < b, of near texts and their node's centres."""
     limit = _most_differing(similarity)
     runs = runs_for(similarity, recall)
     nodes = texts.select("id", "copies", *_bits(), F.posexplode(F.slice("tokens", 1, runs)).alias("run", "token")).select(
         F.xxhash64("run", "token").alias("path"), "id", "copies", *_bits()
     )
-    found, depth = [], 1
+    all_leaves, stars, depth = [], [], 1
     while True:
         sizes = stored(nodes.groupBy("path").count().filter("count > 1"), "similar-nodes")
-        last = depth == DEPTH
-        leaves = nodes.join(sizes if last else sizes.filter(F.col("count") <= small), "path", "left_semi")
-        found.append(
-            leaves.alias("x").join(leaves.alias("y"), (F.col("x.path") == F.col("y.path")) & (F.col("x.id") < F.col("y.id")) & (_differing("x", "y") <= limit))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-        )
-        if last or not sizes.filter(F.col("count") > small).head(1):
+        nodes = stored(nodes.join(sizes, "path"), "similar-members")
+        rank = F.struct("copies", F.xxhash64("path", "id").alias("tie"), "id", *_bits())
+        centres = nodes.groupBy("path", F.pmod(F.xxhash64("id"), F.lit(CENTRES)).alias("part")).agg(F.max(rank).alias("c")).select("path", "part", "c.*")
+        near = (F.col("x.path") == F.col("y.path")) & (F.col("x.id") != F.col("y.id")) & (_differing("x", "y") <= limit)
+        pairs = nodes.alias("x").join(centres.alias("y"), near)
+        stars.append(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+        is_leaf = F.lit(True) if depth == DEPTH else F.col("count") <= small
+        all_leaves.append(nodes.filter(is_leaf).select("path", "id", *_bits()))
+        large = nodes.filter(~is_leaf)
+        if not large.head(1):
             break
-        large = stored(nodes.join(sizes.filter(F.col("count") > small), "path", "left_semi"), "similar-large-nodes")
-        centre = large.groupBy("path").agg(F.max(F.struct("copies", F.xxhash64("path", "id").alias("tie"), "id", *_bits())).alias("c")).select("path", "c.*")
-        compared = large.alias("x").join(centre.alias("y"), "path").withColumn("apart", _differing("x", "y"))
-        found.append(
-            compared.filter((F.col("apart") <= limit) & (F.col("x.id") != F.col("y.id")))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-        )
-        stay = compared.filter((F.col("apart") > limit // 8) | (F.col("x.id") == F.col("y.id"))).select("path", "x.id", "x.copies", *[f"x.b{i}" for i in range(BITS // 64)])
+        centre = centres.filter("part = 0").select("path", F.col("id").alias("centre"), *[F.col(b).alias(f"c{b}") for b in _BIT_NAMES])
+        apart = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"c{b}"))) for b in _BIT_NAMES), F.lit(0))
+        stay = large.join(centre, "path", "left").filter(F.col("centre").isNull() | (F.col("id") == F.col("centre")) | (apart > limit // 8))
         token = F.element_at("tokens", F.pmod("path", F.lit(TOKENS - runs)).cast("int") + runs + 1)
-        nodes = stored(
-            stay.join(texts.select("id", "tokens"), "id").select(F.xxhash64("path", token).alias("path"), "id", "copies", *_bits()),
-            "similar-paths",
-        )
+        nodes = stay.join(texts.select("id", "tokens"), "id").select(F.xxhash64("path", token).alias("path"), "id", "copies", *_bits())
         depth += 1
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return stored(out.distinct(), "similar-candidates")
+    return reduce(DataFrame.union, all_leaves), stored(reduce(DataFrame.union, stars).distinct(), "similar-stars")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -179,24 +178,37 @@ def similar_pairs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
         .select("id", "copies", *_bits(), "tokens").dropDuplicates(["id"]),
         "similar-texts",
     )
-    pairs = _candidates(texts, similarity, recall, small)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<int>").dropDuplicates(["doc_id"]), "similar-sets")
+    leaves, stars = _nodes(texts, similarity, recall, small)
+    near = (F.col("x.path") == F.col("y.path")) & (_differing("x", "y") <= _most_differing(similarity))
+    has_near = leaves.alias("x").join(leaves.alias("y"), near & (F.col("x.id") != F.col("y.id")), "left_semi").select("id")
+    wanted = has_near.union(stars.select(F.explode(F.array("a", "b")))).distinct().withColumnRenamed("id", "doc_id")
+    found = docs.join(wanted.hint("merge"), "doc_id", "left_semi")
+    sets = stored(found.mapInArrow(_sets, "doc_id long, shingles array<int>").dropDuplicates(["doc_id"]), "similar-sets")
+    links = _verified(stars, sets, similarity)
+    roots = components(links)
+    tied = leaves.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    apart = near & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
+    rest = tied.alias("x").join(tied.alias("y"), apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    return classes, stored(links.union(_verified(rest, sets, similarity)), "similar-links")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose sets are similar enough, with their similarity."""
     common = F.size(F.array_intersect("x", "y"))
-    links = (
+    return stored(
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
         .select("a", "b", (common / (F.size("x") + F.size("y") - common)).alias("similarity"))
-        .filter(F.col("similarity") >= similarity)
+        .filter(F.col("similarity") >= similarity),
+        "similar-verified",
     )
-    return classes, stored(links, "similar-links")
 
 
 def similarity_groups(docs: DataFrame, **limits) -> DataFrame:
     """One row per document id: doc_id, class_id and n_links.
 
     class_id is the smallest doc_id that a document is connected with by equal
-    words or links.  n_links counts the other texts that its text is linked to.
+    words or links.  n_links counts the other texts that links were kept to.
     Documents without words are their own class.
     """
     classes, links = similar_pairs(docs, **limits)
