@@ -186,8 +186,11 @@ def similar_pairs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
     sets = stored(found.mapInArrow(_sets, "doc_id long, shingles array<int>").dropDuplicates(["doc_id"]), "similar-sets")
     links = _verified(stars, sets, similarity)
     roots = components(links)
-    tied = leaves.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = near & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
+    paths = leaves.groupBy("id").agg(F.collect_list("path").alias("paths"))  # one for each run at most
+    tied = leaves.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).join(paths, "id")
+    # A pair that shares several nodes is reported by one of them.
+    once = F.col("x.path") == F.array_min(F.array_intersect("x.paths", "y.paths"))
+    apart = near & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root")) & once
     rest = tied.alias("x").join(tied.alias("y"), apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     return classes, stored(links.union(_verified(rest, sets, similarity)), "similar-links")
 
