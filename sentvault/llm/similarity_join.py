@@ -146,20 +146,20 @@ def _nodes(texts: DataFrame, similarity: float, recall: float, small: int) -> tu
 def components(links: DataFrame) -> DataFrame:
     """(id, root): the smallest id that each id of the links (a, b) is connected with.
 
-    Every round takes the smallest root among an id's neighbours and then that
-    root's own root, so long chains shorten by half.
+    Every round gives each id its smallest neighbour as root, then joins ids of one
+    root into one: links inside it disappear, so later rounds have little left.
     """
-    both = stored(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "component-links")
-    roots = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("a"), F.min("b")).alias("root"))
-    while True:
-        roots = stored(roots, "component-roots")
-        near = both.join(roots, F.col("b") == F.col("id")).groupBy("a").agg(F.min("root").alias("near"))
-        nearer = roots.join(near, F.col("id") == F.col("a")).select("id", F.col("root").alias("old"), F.least("root", "near").alias("root"))
-        jump = roots.select(F.col("id").alias("root"), F.col("root").alias("next"))
-        new = stored(nearer.join(jump, "root").select("id", "old", F.least("root", "next").alias("root")), "component-step")
-        if not new.filter("old != root").head(1):
-            return new.select("id", "root")
-        roots = new.select("id", "root")
+    edges = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "component-links")
+    labels = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("root", F.col("id"))
+    while edges.head(1):
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        near = stored(both.groupBy(F.col("a").alias("old")).agg(F.least(F.min("a"), F.min("b")).alias("new")), "component-near")
+        step = near.select(F.col("old").alias("new"), F.col("new").alias("newer"))
+        roots = stored(near.join(step, "new").select("old", F.col("newer").alias("new")), "component-roots")
+        labels = stored(labels.join(roots, F.col("root") == F.col("old"), "left").select("id", F.coalesce("new", "root").alias("root")), "component-labels")
+        ends = edges.join(roots.select(F.col("old").alias("a"), F.col("new").alias("x")), "a").join(roots.select(F.col("old").alias("b"), F.col("new").alias("y")), "b")
+        edges = stored(ends.filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "component-links")
+    return labels
 
 
 def similar_pairs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, small: int = 2000) -> tuple[DataFrame, DataFrame]:
