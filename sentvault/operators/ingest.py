@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from sentvault.functions.text import split_sentences, text_sentences
 from sentvault.operators.numbering import explode_sentences, number_lines
 from sentvault.operators.skew import keep_keys
-from sentvault.session import spread
 
 LINE_KEY = ["call_id", "file_path", "line_start"]
 
@@ -86,8 +85,7 @@ def text_rows(df: DataFrame, text_col: str, *keep: str) -> DataFrame:
     restarting.  A null, empty or only-period text gives no rows.
     """
     return (
-        spread(df.select(*keep, text_col), *keep)
-        .select(*keep, F.posexplode(text_sentences(F.col(text_col))).alias("linenum", "line"))
+        df.select(*keep, F.posexplode(text_sentences(F.col(text_col))).alias("linenum", "line"))
         .withColumn("linenum", F.col("linenum").cast("bigint"))
     )
 

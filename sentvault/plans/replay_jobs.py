@@ -99,8 +99,9 @@ class IncrementalIngest:
             return 0
         writes = rp.call_writes(todo, lines_of(lines, todo))
         self.store.upsert(cut_lineage(writes), versioned=True)
-        run_id = self.store.version()
-        todo.select("call_id", F.lit(run_id).alias("store_version")).write.mode("errorifexists").parquet(
+        # A run of calls without lines leaves the store's version as it was, so runs have numbers of their own.
+        run_id = sum(name.startswith("run=") for name in self._fs.list_names(self.progress_dir)) + 1
+        todo.select("call_id", F.lit(self.store.version()).alias("store_version")).write.mode("errorifexists").parquet(
             f"{self.progress_dir}/run={run_id:08d}"
         )
         return n

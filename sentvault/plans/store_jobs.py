@@ -56,10 +56,15 @@ def compact_store(spark: SparkSession, tables_dir: str, store_root: str | None =
 
 
 def text_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every stored row, rendered, as one text line to a folder; read the folder back."""
+    """Write every stored row, rendered, as one text line to a folder; read the folder back.
+
+    A row holding a line feed cannot be one line of text and is an error.
+    """
     out = out_dir or fresh_dir(spark, "text-export")
-    lookup.key_by_rendered(_stored(spark, tables_dir)).select(F.col("row_key").alias("value")).write.text(out)
-    return spark.read.text(out).select(F.col("value").alias("rendered"))
+    broken = F.raise_error(F.concat(F.lit("a line feed inside row "), F.col("row_key")))
+    line = F.when(F.contains("row_key", F.lit("\n")), broken).otherwise(F.col("row_key"))
+    lookup.key_by_rendered(_stored(spark, tables_dir)).select(line.alias("value")).write.text(out)
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("rendered"))
 
 
 def render_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

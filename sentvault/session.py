@@ -2,8 +2,7 @@
 
 Jobs that write tables (stores, quarantines, streaming checkpoints) put them
 under the folder the cluster names in ``spark.checkpoint.dir``: it is shared by
-every executor, unlike a machine-local temporary folder.  Only a local-mode
-session without that setting gets a fresh temporary folder of its own.
+every executor, unlike a machine-local temporary folder.
 
 File-system calls go through Hadoop's ``FileSystem`` so that the same code
 works on a local disk, HDFS or an object store.
@@ -11,7 +10,6 @@ works on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,23 +18,14 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder of this session, from ``spark.checkpoint.dir``.
+    """The shared folder of this session: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
-    A local-mode session without the setting gets a new temporary folder,
-    which is also made its checkpoint folder.  A cluster session without it is
-    an error: a machine-local folder would not be visible to other executors.
+    A session with neither is an error: a machine-local folder would not be
+    visible to other executors.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="sentvault-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        return root
     raise RuntimeError(
         "spark.checkpoint.dir is not set; jobs that write tables need a folder "
         "shared by all executors"
@@ -54,20 +43,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/sentvault/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df, *keys: str):
-    """Spread ``df`` over all cores when its scan yields fewer partitions than cores.
-
-    A large input already arrives in many partitions and is left alone; a
-    small file read as one split would otherwise leave CPU-heavy per-row work
-    (cutting text) to a single task.  Rows are hashed on ``keys`` when given,
-    which is deterministic on retry without the sort a round-robin split needs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
 def cut_lineage(df):
     """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
 

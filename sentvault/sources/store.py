@@ -221,7 +221,9 @@ class SentenceStore:
     ) -> "SentenceStore":
         """Merge ``rows`` into the table, rewriting only the buckets they touch.
 
-        Unversioned: a new row replaces the stored row with the same key.
+        Unversioned: a new row replaces the stored row with the same key and
+        counts as written now, so a replay of older calls does not undo it.  A key
+        given twice is an error.
         Versioned: per key the row with the greatest (v_at, v_id) wins; on an
         equal version the new row wins.  Rows of other keys always stay, so a
         shorter re-ingest leaves an older tail in place.
@@ -233,8 +235,14 @@ class SentenceStore:
         """
         base = self._latest_manifest()
         # The new rows feed two passes (touched buckets, then the write).
-        new = self._with_versions(rows).persist()
+        new = self._with_versions(rows)
+        if not versioned:
+            new = new.withColumn("v_at", F.coalesce("v_at", F.current_timestamp()))
+        new = new.persist()
         try:
+            twice = None if versioned else new.groupBy(*KEY).count().filter("count > 1").head()
+            if twice:
+                raise ValueError(f"{twice['filename']!r} has row {twice['linenum']} more than once")
             if merge_on_read and versioned:
                 return self._append_delta(base, new, max_deltas)
             return self._merge(base, new, versioned)

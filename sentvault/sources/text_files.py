@@ -15,6 +15,8 @@ line_start, value``), so the same numbering and ingest code serves both.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,16 +25,20 @@ from sentvault.session import cut_lineage
 from sentvault.sources.store import SentenceStore
 
 
+#: A comma between paths, not one inside the braces of a glob.
+_COMMA = re.compile(r",(?![^{}]*\})")
+
+
 def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = False) -> DataFrame:
     """Physical lines of text files: ``file_path`` (decoded), ``line_start``, ``value``.
 
-    ``paths`` may name files, folders or globs.  Invalid UTF-8 is replaced
+    ``paths`` may name files, folders or globs, several in one string with commas between them.  Invalid UTF-8 is replaced
     by U+FFFD, as a Java line reader would.
     """
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.text(paths if isinstance(paths, list) else [paths]).select(
+    raw = reader.text(paths if isinstance(paths, list) else _COMMA.split(paths)).select(
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_blk"),
         F.monotonically_increasing_id().alias("_id"),
