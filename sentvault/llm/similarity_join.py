@@ -20,7 +20,9 @@ kept.  Texts all but equal to a large node's centre leave it before it is split;
 still large after the last split are searched by brute force too.
 
 Candidates are compared by 512 one-bit hashes first and then exactly, on their
-whole sets.
+whole sets.  Texts of different groups that those hashes find near are compared by
+4096 further ones in between, for two large groups just below the similarity would
+else have all their pairs compared exactly.
 
 Defined results for odd input: null, empty and blank texts have no shingles and
 are never linked; rows that repeat an id count once, by their smallest text key;
@@ -42,6 +44,8 @@ from sentvault.llm import shingles
 from sentvault.llm.common import stored
 
 BITS = 512
+#: Sets of further one-bit hashes, BITS in each, for texts that lie near another group.
+SHARP = 8
 TOKENS = 32
 #: Texts of a node that all others are compared with first.
 CENTRES = 4
@@ -55,10 +59,23 @@ def runs_for(similarity: float, recall: float, splits: int = 3) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**splits))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rng = np.random.default_rng(11)
+def _minimums(hashes: np.ndarray, begins: np.ndarray, seed: int) -> np.ndarray:
+    """BITS minimum hashes for each run of ``hashes`` that starts at one of ``begins``."""
+    rng = np.random.default_rng(seed)
     factors = rng.integers(0, 1 << 31, BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     offsets = rng.integers(0, 1 << 32, BITS, dtype=np.uint32)
+    lows = np.empty((len(begins), BITS), np.uint32)
+    for k in range(BITS):
+        lows[:, k] = np.minimum.reduceat(hashes * factors[k] + offsets[k], begins)
+    return lows
+
+
+def _one_bit(lows: np.ndarray) -> np.ndarray:
+    # The lowest bits of a product depend on few bits of the hash; take a high one.
+    return np.packbits((lows * np.uint32(0x9E3779B1)) >> np.uint32(31), axis=1).view(np.int64)
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, starts in shingles.pieces(batch.column("text")):
             words, firsts = shingles.word_hashes(data, starts)
@@ -66,11 +83,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = np.flatnonzero(np.diff(begins))
             if not len(full):
                 continue
-            lows = np.empty((len(full), BITS), np.uint32)
-            for k in range(BITS):
-                lows[:, k] = np.minimum.reduceat(hashes * factors[k] + offsets[k], begins[full])
-            # The lowest bits of a product depend on few bits of the hash; take a high one.
-            bits = np.packbits((lows * np.uint32(0x9E3779B1)) >> np.uint32(31), axis=1).view(np.int64)
+            lows = _minimums(hashes, begins[full], seed=11)
+            bits = _one_bit(lows)
             keys = shingles.text_keys(words, firsts)[full]
             tokens = pa.FixedSizeListArray.from_arrays(pa.array(lows[:, :TOKENS].view(np.int32).ravel()), TOKENS)
             yield pa.RecordBatch.from_arrays(
@@ -96,6 +110,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), lists], names=["doc_id", "shingles"])
 
 
+def _sharp_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHARP * BITS one-bit hashes of sets, none of them empty."""
+    for batch in batches:
+        lists = batch.column("shingles")
+        offsets, row = lists.offsets.to_numpy(), 0
+        while row < len(lists):
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + shingles.PIECE, "right")) - 1)
+            hashes = lists.values[offsets[row] : offsets[end]].to_numpy().view(np.uint32)
+            begins = offsets[row:end] - offsets[row]
+            bits = np.hstack([_one_bit(_minimums(hashes, begins, seed=12 + k)) for k in range(SHARP)])
+            sharp = pa.ListArray.from_arrays(pa.array(np.arange(end - row + 1, dtype=np.int32) * bits.shape[1]), pa.array(bits.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, end - row), sharp], names=["id", "sharp"])
+            row = end
+
+
 def _bits() -> list[Column]:
     return [F.col(b) for b in _BIT_NAMES]
 
@@ -107,10 +136,10 @@ def _differing(left: str, right: str) -> Column:
     return out
 
 
-def _most_differing(similarity: float) -> int:
+def _most_differing(similarity: float, bits: int = BITS) -> int:
     """Bits in which texts of this similarity differ at most, but for one pair in some thousands."""
     p = (1 - similarity) / 2
-    return math.ceil(BITS * p + 3.3 * math.sqrt(BITS * p * (1 - p)))
+    return math.ceil(bits * p + 3.3 * math.sqrt(bits * p * (1 - p)))
 
 
 def _nodes(texts: DataFrame, similarity: float, recall: float, small: int) -> tuple[DataFrame, DataFrame]:
@@ -162,11 +191,12 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def similar_pairs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, small: int = 2000) -> tuple[DataFrame, DataFrame]:
-    """(classes, links) of the texts of ``docs``.
+def similar_pairs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, small: int = 2000) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(classes, links, roots) of the texts of ``docs``.
 
     classes: doc_id, id (the smallest doc_id with the same words), one row per
     document with words.  links: a, b, similarity, between the ids of classes.
+    roots: id, root (the smallest id that links connect it with), one row per linked id.
     ``small`` is the size up to which a node is searched by brute force.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
@@ -186,13 +216,27 @@ def similar_pairs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
     sets = stored(found.mapInArrow(_sets, "doc_id long, shingles array<int>").dropDuplicates(["doc_id"]), "similar-sets")
     links = _verified(stars, sets, similarity)
     roots = components(links)
+    tied = leaves.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    apart = near & (F.col("x.root") != F.col("y.root"))
+    border = tied.alias("x").join(tied.alias("y"), apart, "left_semi").select("id").distinct()
+    border = stored(sets.withColumnRenamed("doc_id", "id").join(border, "id", "left_semi").mapInArrow(_sharp_sketches, "id long, sharp array<long>"), "similar-border")
     paths = leaves.groupBy("id").agg(F.collect_list("path").alias("paths"))  # one for each run at most
-    tied = leaves.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).join(paths, "id")
+    tied = tied.join(border, "id").join(paths, "id")
     # A pair that shares several nodes is reported by one of them.
     once = F.col("x.path") == F.array_min(F.array_intersect("x.paths", "y.paths"))
-    apart = near & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root")) & once
-    rest = tied.alias("x").join(tied.alias("y"), apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    return classes, stored(links.union(_verified(rest, sets, similarity)), "similar-links")
+    differing = F.aggregate(F.zip_with("x.sharp", "y.sharp", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, k: n + k)
+    still_near = differing <= _most_differing(similarity, SHARP * BITS)
+    rest = tied.alias("x").join(tied.alias("y"), apart & (F.col("x.id") < F.col("y.id")) & once & still_near)
+    more = _verified(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, similarity)
+    return classes, stored(links.union(more), "similar-links"), _joined_groups(roots, more)
+
+
+def _joined_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after further links, which are searched as links between the groups found so far."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    groups = links.join(ends.select(F.col("id").alias("a"), F.col("root").alias("x")), "a").join(ends.select(F.col("id").alias("b"), F.col("root").alias("y")), "b")
+    lower = components(groups.select(F.col("x").alias("a"), F.col("y").alias("b"))).select(F.col("id").alias("root"), F.col("root").alias("low"))
+    return roots.union(ends.select("id", "root")).distinct().join(lower, "root", "left").select("id", F.coalesce("low", "root").alias("root"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -214,9 +258,9 @@ def similarity_groups(docs: DataFrame, **limits) -> DataFrame:
     words or links.  n_links counts the other texts that links were kept to.
     Documents without words are their own class.
     """
-    classes, links = similar_pairs(docs, **limits)
+    classes, links, roots = similar_pairs(docs, **limits)
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    roots = components(links).join(degree, "id")
+    roots = roots.join(degree, "id")
     all_ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).filter("doc_id is not null").distinct()
     return all_ids.join(classes.join(roots, "id", "left"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
