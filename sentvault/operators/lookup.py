@@ -133,13 +133,24 @@ def _point_answers(valid: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _interval_answers(valid: DataFrame, rows: DataFrame, extents: DataFrame) -> DataFrame:
-    bits = RANGE_BUCKET_BITS
     reqs = valid.where(F.col("kind").isin("range", "file")).select(
         "request_id",
         F.col("name").alias("filename"),
         F.when(F.col("kind") == "file", _long(LONG_MIN)).otherwise(F.col("start")).alias("lo"),
         F.when(F.col("kind") == "file", _long(LONG_MAX)).otherwise(F.col("stop")).alias("hi"),
     )
+    return passages(reqs, rows, extents)
+
+
+def passages(reqs: DataFrame, rows: DataFrame, extents: DataFrame | None = None) -> DataFrame:
+    """Rows of ``filename`` from ``lo`` to ``hi``, both included, for each of ``reqs`` (with a ``request_id``).
+
+    A request with a null name or bound, or with ``lo`` above ``hi``, matches nothing.
+    """
+    bits = RANGE_BUCKET_BITS
+    if extents is None:
+        extents = document_extents(rows)
+    reqs = reqs.where(F.col("lo") <= F.col("hi"))
     clipped = (
         join_per_key(reqs, extents.select("filename", "min_linenum", "max_linenum"), ["filename"], _request_block())
         .select(

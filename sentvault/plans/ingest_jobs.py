@@ -8,7 +8,7 @@ must persist a store write it under the session's shared folder (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentvault.functions.text import render, split_lines, split_sentences, text_sentences
@@ -83,6 +83,32 @@ def sentence_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tv.select("text_id", "name", F.size(text_sentences(F.col("body"))).cast("bigint").alias("n_sentences"))
 
 
+def version_text_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentence texts that each text version holds more or less often than the version before it.
+
+    Every version's counts are passed on to the version that follows it, so no
+    two versions are joined and a name with many versions is no hot key.
+    """
+    tv = tables.text_versions(spark, tables_dir)
+    in_order = Window.partitionBy("name").orderBy("written_at", "text_id")
+    following = tv.select("text_id", F.lead("text_id").over(in_order).alias("next_id"))
+    counts = (
+        text_rows(tv.join(following, "text_id"), "body", "text_id", "next_id", "name")
+        .groupBy("text_id", "next_id", "name", "line")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    none = F.lit(0).cast("bigint")
+    own = F.struct("text_id", none.alias("n_before"), F.col("n").alias("n_after"))
+    passed_on = F.struct(F.col("next_id").alias("text_id"), F.col("n").alias("n_before"), none.alias("n_after"))
+    return (
+        counts.select("name", "line", F.explode(F.array(own, passed_on)).alias("v"))
+        .where("v.text_id is not null")
+        .groupBy("v.text_id", "name", "line")
+        .agg(F.sum("v.n_before").alias("n_before"), F.sum("v.n_after").alias("n_after"))
+        .where("n_before != n_after")
+    )
+
+
 def version_writes(versions: DataFrame) -> DataFrame:
     """Sentence writes of text versions, versioned by (written_at, text_id)."""
     return text_rows(versions, "body", "name", "written_at", "text_id").select(

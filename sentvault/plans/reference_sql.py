@@ -538,3 +538,27 @@ SELECT timezone('UTC', to_timestamp(floor(epoch(c.called_at) / 3600) * 3600)) AS
   count(*) FILTER (WHERE c.landed_at > c.called_at + INTERVAL 1 HOUR)::BIGINT AS n_late
 FROM calls c JOIN call_counts n USING (call_id) GROUP BY 1
 """
+
+PASSAGES_SQL = """
+SELECT r.request_id, s.filename, s.linenum, s.line
+FROM passage_requests r JOIN stored_sentences s
+  ON s.filename = r.filename AND s.linenum BETWEEN r.start_linenum AND r.stop_linenum
+"""
+
+VERSION_TEXT_CHANGES_SQL = f"""
+WITH v AS (
+  SELECT text_id, name, body, lag(text_id) OVER (PARTITION BY name ORDER BY written_at, text_id) AS prev_id FROM text_versions),
+s AS (SELECT text_id, unnest({_text_sentences('body')}) AS line FROM v),
+c AS (SELECT text_id, line, count(*) AS n FROM s GROUP BY ALL),
+k AS (SELECT v.text_id, v.name, v.prev_id, c.line FROM v JOIN c ON c.text_id IN (v.text_id, v.prev_id) GROUP BY ALL)
+SELECT k.text_id, k.name, k.line, coalesce(b.n, 0)::BIGINT AS n_before, coalesce(a.n, 0)::BIGINT AS n_after
+FROM k LEFT JOIN c a ON a.text_id = k.text_id AND a.line = k.line
+       LEFT JOIN c b ON b.text_id = k.prev_id AND b.line = k.line
+WHERE coalesce(b.n, 0) != coalesce(a.n, 0)
+"""
+
+WORD_INDEX_SQL = r"""
+WITH w AS (
+  SELECT filename, linenum, unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{N}]+')) AS word FROM stored_sentences)
+SELECT lower(word) AS word, filename, linenum, count(*)::BIGINT AS n_times FROM w GROUP BY ALL
+"""

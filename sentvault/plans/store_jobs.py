@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentvault.functions.text import render
 from sentvault.operators import lookup
 from sentvault.operators.ingest import document_sentences
+from sentvault.operators.word_index import read_index, write_index
 from sentvault.session import fresh_dir
 from sentvault.sources import tables
 from sentvault.sources.store import SentenceStore
@@ -124,3 +125,10 @@ def first_match(spark: SparkSession, tables_dir: str, filename: str | None = Non
     rows = _stored(spark, tables_dir)
     name = filename if filename is not None else largest_document(rows)
     return lookup.first_match(rows, name, linenum)
+
+
+def word_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Index the words of all stored sentences, by word, and return the index."""
+    path = index_dir or fresh_dir(spark, "word-index")
+    write_index(tables.stored_sentences(spark, tables_dir), path)
+    return read_index(spark, path)

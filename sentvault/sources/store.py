@@ -165,13 +165,13 @@ class SentenceStore:
         and brought to the driver; only those buckets' folders are read.  The
         caller still matches names exactly, usually by joining on them.
         """
-        manifest = self._latest_manifest()
-        wanted = {
-            r["b"]
-            for r in names.select(bucket_of(F.col(column), self.buckets).alias("b")).distinct().collect()
-            if r["b"] is not None
-        }
-        return self._read_buckets(manifest, wanted).select(*SENTENCE_SCHEMA.fieldNames())
+        wanted = self.buckets_of(names, column)
+        return self._read_buckets(self._latest_manifest(), wanted).select(*SENTENCE_SCHEMA.fieldNames())
+
+    def buckets_of(self, names: DataFrame, column: str = "name") -> set[int]:
+        """The buckets that may hold a row of any name in ``names[column]``; a null name has none."""
+        given = names.where(F.col(column).isNotNull())
+        return {r["b"] for r in given.select(bucket_of(F.col(column), self.buckets).alias("b")).distinct().collect()}
 
     def bucket_of_name(self, filename: str) -> int:
         """The bucket of one name, computed by the same Spark expression as the writer."""

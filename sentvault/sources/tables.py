@@ -59,6 +59,15 @@ LOOKUP_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+PASSAGE_REQUESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("start_linenum", T.LongType()),
+        T.StructField("stop_linenum", T.LongType()),
+    ]
+)
+
 DOCUMENTS_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -75,6 +84,7 @@ SCHEMAS = {
     "file_lines": FILE_LINES_SCHEMA,
     "text_versions": TEXT_VERSIONS_SCHEMA,
     "lookup_requests": LOOKUP_REQUESTS_SCHEMA,
+    "passage_requests": PASSAGE_REQUESTS_SCHEMA,
     "documents": DOCUMENTS_SCHEMA,
 }
 
@@ -130,5 +140,9 @@ def lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lookup_requests")
 
 
+def passage_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "passage_requests")
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")

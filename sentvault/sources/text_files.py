@@ -16,6 +16,7 @@ line_start, value``), so the same numbering and ingest code serves both.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,15 +55,25 @@ def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = Fa
     )
 
 
+def _lines_in_listed_order(spark: SparkSession, paths: str) -> DataFrame:
+    """``read_lines`` with each path's place in the list before its files' paths, so that they sort by it."""
+    parts = []
+    for place, path in enumerate(_COMMA.split(paths)):
+        placed = F.concat(F.lit(f"{place:06d} "), "file_path")
+        parts.append(read_lines(spark, path).withColumn("file_path", placed))
+    return reduce(DataFrame.union, parts)
+
+
 def file_sentences(spark: SparkSession, path: str, per_file: bool = False, name: str | None = None) -> DataFrame:
     """Sentences of the files under ``path``, as one ingest call would cut them.
 
     By default the whole argument is one document named by ``path`` exactly
     as given (or by ``name``), its files read in path order and numbered
-    straight through; with ``per_file`` every file is its own document named
+    straight through, the paths of a comma-separated list in the order listed; with ``per_file`` every file is its own document named
     by its path.
     """
-    lines = read_lines(spark, path).withColumn("call_id", F.lit(0).cast("bigint"))
+    lines = _lines_in_listed_order(spark, path) if not per_file else read_lines(spark, path)
+    lines = lines.withColumn("call_id", F.lit(0).cast("bigint"))
     call = spark.createDataFrame([(0, path if name is None else name)], "call_id bigint, name_arg string").withColumn(
         "called_at", F.current_timestamp()
     )
