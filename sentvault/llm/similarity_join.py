@@ -21,7 +21,7 @@ still large after the last split are searched by brute force too.
 
 Candidates are compared by 512 one-bit hashes first and then exactly, on their
 whole sets.  Texts of different groups that those hashes find near are compared by
-4096 further ones in between, for two large groups just below the similarity would
+1024 in between, for two large groups just below the similarity would
 else have all their pairs compared exactly.
 
 Defined results for odd input: null, empty and blank texts have no shingles and
@@ -44,14 +44,15 @@ from sentvault.llm import shingles
 from sentvault.llm.common import stored
 
 BITS = 512
-#: Sets of further one-bit hashes, BITS in each, for texts that lie near another group.
-SHARP = 8
+#: As many times BITS one-bit hashes are compared for texts that lie near another group.
+SHARP = 2
 TOKENS = 32
 #: Texts of a node that all others are compared with first.
 CENTRES = 4
 DEPTH = 8
 
 _BIT_NAMES = [f"b{i}" for i in range(BITS // 64)]
+_FURTHER_BIT_NAMES = [f"b{i}" for i in range(BITS // 64, SHARP * BITS // 64)]
 
 
 def runs_for(similarity: float, recall: float, splits: int = 3) -> int:
@@ -110,8 +111,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), lists], names=["doc_id", "shingles"])
 
 
-def _sharp_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHARP * BITS one-bit hashes of sets, none of them empty."""
+def _further_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The one-bit hashes of sets beyond the first BITS; no set is empty."""
     for batch in batches:
         lists = batch.column("shingles")
         offsets, row = lists.offsets.to_numpy(), 0
@@ -119,9 +120,9 @@ def _sharp_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + shingles.PIECE, "right")) - 1)
             hashes = lists.values[offsets[row] : offsets[end]].to_numpy().view(np.uint32)
             begins = offsets[row:end] - offsets[row]
-            bits = np.hstack([_one_bit(_minimums(hashes, begins, seed=12 + k)) for k in range(SHARP)])
-            sharp = pa.ListArray.from_arrays(pa.array(np.arange(end - row + 1, dtype=np.int32) * bits.shape[1]), pa.array(bits.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, end - row), sharp], names=["id", "sharp"])
+            bits = np.hstack([_one_bit(_minimums(hashes, begins, seed=12 + k)) for k in range(SHARP - 1)])
+            columns = [pa.array(np.ascontiguousarray(column)) for column in bits.T]
+            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, end - row), *columns], names=["id", *_FURTHER_BIT_NAMES])
             row = end
 
 
@@ -129,9 +130,9 @@ def _bits() -> list[Column]:
     return [F.col(b) for b in _BIT_NAMES]
 
 
-def _differing(left: str, right: str) -> Column:
+def _differing(left: str, right: str, names: list[str] = _BIT_NAMES) -> Column:
     out = F.lit(0)
-    for b in _BIT_NAMES:
+    for b in names:
         out = out + F.bit_count(F.col(f"{left}.{b}").bitwiseXOR(F.col(f"{right}.{b}")))
     return out
 
@@ -219,14 +220,15 @@ def similar_pairs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
     tied = leaves.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     apart = near & (F.col("x.root") != F.col("y.root"))
     border = tied.alias("x").join(tied.alias("y"), apart, "left_semi").select("id").distinct()
-    border = stored(sets.withColumnRenamed("doc_id", "id").join(border, "id", "left_semi").mapInArrow(_sharp_sketches, "id long, sharp array<long>"), "similar-border")
+    border = sets.withColumnRenamed("doc_id", "id").join(border, "id", "left_semi")
+    border = stored(border.mapInArrow(_further_sketches, f"id long, {' long, '.join(_FURTHER_BIT_NAMES)} long"), "similar-border")
     paths = leaves.groupBy("id").agg(F.collect_list("path").alias("paths"))  # one for each run at most
     tied = tied.join(border, "id").join(paths, "id")
     # A pair that shares several nodes is reported by one of them.
     once = F.col("x.path") == F.array_min(F.array_intersect("x.paths", "y.paths"))
-    differing = F.aggregate(F.zip_with("x.sharp", "y.sharp", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, k: n + k)
-    still_near = differing <= _most_differing(similarity, SHARP * BITS)
-    rest = tied.alias("x").join(tied.alias("y"), apart & (F.col("x.id") < F.col("y.id")) & once & still_near)
+    still_near = _differing("x", "y", _BIT_NAMES + _FURTHER_BIT_NAMES) <= _most_differing(similarity, SHARP * BITS)
+    pair = (F.col("x.path") == F.col("y.path")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
+    rest = tied.alias("x").join(tied.alias("y"), pair & still_near & once)
     more = _verified(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, similarity)
     return classes, stored(links.union(more), "similar-links"), _joined_groups(roots, more)
 
