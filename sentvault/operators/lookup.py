@@ -6,10 +6,12 @@ store adds its bucket pruning and Parquet pushes the filters into the scan.
 A batch of requests is a join.  Names are matched exactly (case, spaces,
 ``./`` and slashes count).  Point requests are an equi-join on the full key.
 Range and whole-file requests are range joins: each request is clipped to its
-document's stored number range, cut into linenum buckets of ``RANGE_BUCKET``
-numbers, and equi-joined to the rows on (filename, bucket), with the exact
-bounds applied after the join.  A request therefore meets only the rows of
-the buckets it covers, never every row of its document.  Buckets asked for
+document's stored number range and matched with the stored buckets of 1,024
+numbers it covers, which are equi-joined to the rows on (filename, bucket), with
+the exact bounds applied after the join.  A request therefore meets only the
+rows of the buckets it covers, never every row of its document.  Covered buckets
+are found through ranges of a power of two of them, so a request costs as much as
+the rows stored between its bounds, however far apart these are.  Buckets asked for
 by many requests are salted, so many requests for one large document spread
 over its buckets times their salts instead of a handful of tasks.
 """
@@ -25,6 +27,9 @@ from sentvault.operators.skew import join_per_key
 RANGE_BUCKET_BITS = 10
 REQUESTS_PER_SALT = 32
 REQUEST_BLOCK_BITS = 10
+NODE_PART_BITS = 8
+#: A range of 2**_level buckets of a document, the _node-th from number 0.
+NODE = ["filename", "_level", "_node"]
 LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 
@@ -142,17 +147,16 @@ def _interval_answers(valid: DataFrame, rows: DataFrame, extents: DataFrame) ->
     return passages(reqs, rows, extents)
 
 
-def passages(reqs: DataFrame, rows: DataFrame, extents: DataFrame | None = None) -> DataFrame:
-    """Rows of ``filename`` from ``lo`` to ``hi``, both included, for each of ``reqs`` (with a ``request_id``).
+def _bucket(number: str) -> Column:
+    return F.shiftright(number, RANGE_BUCKET_BITS)
 
-    A request with a null name or bound, or with ``lo`` above ``hi``, matches nothing.
-    """
-    bits = RANGE_BUCKET_BITS
-    if extents is None:
-        extents = document_extents(rows)
-    reqs = reqs.where(F.col("lo") <= F.col("hi"))
-    clipped = (
-        join_per_key(reqs, extents.select("filename", "min_linenum", "max_linenum"), ["filename"], _request_block())
+
+def _clipped(reqs: DataFrame, extents: DataFrame) -> DataFrame:
+    """``reqs`` cut to the numbers stored of their documents; those outside are dropped."""
+    return (
+        join_per_key(
+            reqs.where(F.col("lo") <= F.col("hi")), extents.select("filename", "min_linenum", "max_linenum"), ["filename"], _request_block()
+        )
         .select(
             "request_id",
             "filename",
@@ -161,13 +165,56 @@ def passages(reqs: DataFrame, rows: DataFrame, extents: DataFrame | None = None)
         )
         .where(F.col("lo") <= F.col("hi"))
     )
-    spread = clipped.select(
-        "request_id",
-        "filename",
-        "lo",
-        "hi",
-        F.explode(F.sequence(F.shiftright("lo", bits), F.shiftright("hi", bits))).alias("_bk"),
+
+
+def _largest_level(n_buckets: Column) -> Column:
+    """The largest k with 2**k <= ``n_buckets``."""
+    return F.length(F.bin(n_buckets)) - 1
+
+
+def _nodes(buckets: DataFrame, extents: DataFrame) -> DataFrame:
+    """``buckets`` (filename, _bk, ...) once for each power-of-two range that holds them, up to their document's size."""
+    levels = extents.select("filename", _largest_level(_bucket("max_linenum") - _bucket("min_linenum") + 1).alias("_levels"))
+    return (
+        join_per_key(buckets, levels, ["filename"], F.shiftright("_bk", 10))
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), F.col("_levels"))))
+        .withColumn("_node", F.call_function("shiftright", F.col("_bk"), F.col("_level")))
+        .drop("_levels")
     )
+
+
+def _covering(reqs: DataFrame, first: Column, last: Column) -> DataFrame:
+    """``reqs`` once for each of the fewest power-of-two ranges that make up the buckets ``first`` to ``last``."""
+
+    def at_level(level: Column) -> Column:
+        # Whole ranges of this level lie from begin up to end; an odd one at either side has no larger range inside.
+        begin = F.negative(F.call_function("shiftright", F.negative(first), level))
+        end = F.call_function("shiftright", last + 1, level)
+        odd = lambda x: (begin < end) & (x.bitwiseAND(F.lit(1).cast("bigint")) == 1)
+        node = lambda n: F.struct(level.alias("level"), n.alias("node"))
+        return F.array(F.when(odd(begin), node(begin)), F.when(odd(end), node(end - 1)))
+
+    levels = F.sequence(F.lit(0), _largest_level(F.greatest(last - first + 1, _long(1))))
+    ranges = F.filter(F.flatten(F.transform(levels, at_level)), lambda r: r.isNotNull())
+    return reqs.withColumn("_r", F.explode(ranges)).select(
+        "request_id", "filename", "lo", "hi", F.col("_r.level").alias("_level"), F.col("_r.node").alias("_node")
+    )
+
+
+def passages(reqs: DataFrame, rows: DataFrame, extents: DataFrame | None = None) -> DataFrame:
+    """Rows of ``filename`` from ``lo`` to ``hi``, both included, for each of ``reqs`` (with a ``request_id``).
+
+    A request with a null name or bound, or with ``lo`` above ``hi``, matches nothing.
+    """
+    if extents is None:
+        extents = document_extents(rows)
+    clipped = _clipped(reqs, extents)
+    buckets = rows.select("filename", _bucket("linenum").alias("_bk")).distinct()
+    # A range of many buckets is dealt over parts, so that no task holds all buckets of a large document.
+    parts = F.call_function("shiftleft", F.lit(1), F.least(F.greatest(F.col("_level") - 10, F.lit(0)), F.lit(NODE_PART_BITS)))
+    nodes = _nodes(buckets, extents).withColumn("_part", F.pmod(F.xxhash64("_bk"), parts).cast("int"))
+    pieces = _covering(clipped, _bucket("lo"), _bucket("hi")).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    spread = join_per_key(pieces, nodes, [*NODE, "_part"], _request_block()).select("request_id", "filename", "lo", "hi", "_bk")
     # A bucket asked for by many requests is split into salts of at most
     # REQUESTS_PER_SALT requests each, and its rows are copied once per salt,
     # so one task never produces more than that many requests' answers for
@@ -179,7 +226,7 @@ def passages(reqs: DataFrame, rows: DataFrame, extents: DataFrame | None = None)
         "_salt", F.pmod(F.xxhash64("request_id"), F.col("_ns")).cast("int")
     )
     keyed = (
-        rows.select("filename", "linenum", "line", F.shiftright("linenum", bits).alias("_bk"))
+        rows.select("filename", "linenum", "line", _bucket("linenum").alias("_bk"))
         .join(salts, ["filename", "_bk"])
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ns") - 1)))
         .drop("_ns")
@@ -206,15 +253,26 @@ def with_rendered(answers: DataFrame) -> DataFrame:
 def answer_counts(valid: DataFrame, rows: DataFrame) -> DataFrame:
     """Per valid request: how many rows it returns, zero included.
 
-    Whole-file requests are answered from per-document counts, without
-    producing their rows; point and range requests count their join rows.
+    No answers are formed.  Whole-file requests take their document's count.
+    Ranges add up the counts of the buckets inside them and look at single
+    numbers only in the first and the last one.
     """
     valid = valid.where("valid")
     extents = document_extents(rows)
-    pr = valid.where(F.col("kind") != "file")
-    counted = (
-        answer_requests(pr, rows, extents).groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.count(F.lit(1)).alias("_n")
+    buckets = rows.groupBy("filename", _bucket("linenum").alias("_bk")).agg(n, F.collect_list("linenum").alias("_numbers"))
+    ranges = _clipped(
+        valid.where(F.col("kind") == "range").select("request_id", F.col("name").alias("filename"), F.col("start").alias("lo"), F.col("stop").alias("hi")),
+        extents,
     )
+    ends = ranges.withColumn("_bk", F.explode(F.array_distinct(F.array(_bucket("lo"), _bucket("hi")))))
+    inside = F.filter("_numbers", lambda x: x.between(F.col("lo"), F.col("hi")))
+    at_ends = join_per_key(ends, buckets.drop("_n"), ["filename", "_bk"], _request_block()).select("request_id", F.size(inside).alias("_n"))
+    totals = _nodes(buckets.drop("_numbers"), extents).groupBy(*NODE).agg(F.sum("_n").alias("_n"))
+    between_ends = _covering(ranges, _bucket("lo") + 1, _bucket("hi") - 1)
+    whole = join_per_key(between_ends, totals, NODE, _request_block()).select("request_id", "_n")
+    points = _point_answers(valid, rows).select("request_id", F.lit(1).alias("_n"))
+    counted = points.union(at_ends).union(whole).groupBy("request_id").agg(F.sum("_n").alias("_n"))
     files = join_per_key(
         valid.where(F.col("kind") == "file"),
         extents.select(F.col("filename").alias("name"), F.col("n_rows").alias("_f")),

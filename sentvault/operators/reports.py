@@ -9,9 +9,6 @@ a whole document's rows in one window or list.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,116 +196,55 @@ def _hour(ts: str) -> F.Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000)).cast("bigint")
 
 
-def _dominated_cell_counts(c: DataFrame) -> DataFrame:
-    """Per (called hour ch, landed hour lh): calls with called hour > ch and landed hour < lh.
+def _landed_before(c: DataFrame) -> DataFrame:
+    """Per call_id with any: n, the calls with a greater ``called`` and a smaller ``landed``.
 
-    Built as a two-dimensional running sum over the dense hour grid between
-    the first and last hour seen: the grid is generated (no join), summed with
-    two windows, and looked up by an equi-join.  Its size is the square of the
-    time span in hours and does not grow with the number of calls.
+    Two call times first differ at one highest bit.  So for each bit the calls are
+    grouped by the bits above it, and each call with a 0 there counts those with a 1
+    that landed before it.  These are running sums over landing time: within about
+    a second, over the seconds of about an hour, and over hours, so that no window
+    holds all calls of a group.
     """
-    cells = c.groupBy("ch", "lh").agg(F.count(F.lit(1)).alias("n"))
-    span = c.agg(
-        F.least(F.min("ch"), F.min("lh")).alias("lo"), F.greatest(F.max("ch"), F.max("lh")).alias("hi")
-    )
-    grid = span.select(F.explode(F.sequence("lo", "hi")).alias("ch"), "lo", "hi").select(
-        "ch", F.explode(F.sequence("lo", "hi")).alias("lh")
+    # The offset makes every timestamp positive.
+    timed = c.where("called is not null and landed is not null").withColumn("called", F.col("called") + F.lit(1 << 60))
+    bit = F.explode(F.sequence(F.lit(0), F.lit(60))).alias("bit")
+    points = timed.select("call_id", "called", "landed", F.shiftright("landed", 20).alias("second"), bit).select(
+        "call_id",
+        "landed",
+        "second",
+        "bit",
+        F.call_function("shiftright", F.col("called"), F.col("bit") + 1).alias("above"),
+        F.call_function("shiftright", F.col("called"), F.col("bit")).bitwiseAND(F.lit(1).cast("bigint")).alias("later"),
     )
-    dense = grid.join(cells, ["ch", "lh"], "left").select("ch", "lh", F.coalesce("n", F.lit(0)).alias("n"))
-    later = Window.partitionBy("lh").orderBy(F.desc("ch")).rowsBetween(Window.unboundedPreceding, -1)
-    dense = dense.withColumn("_after", F.coalesce(F.sum("n").over(later), F.lit(0)))
-    earlier = Window.partitionBy("ch").orderBy("lh").rowsBetween(Window.unboundedPreceding, -1)
-    dense = dense.withColumn("n_bulk", F.coalesce(F.sum("_after").over(earlier), F.lit(0)))
-    return dense.select("ch", "lh", "n_bulk")
+    group = ["bit", "above"]
 
+    def before(amount: str, keys: list[str], order: str) -> F.Column:
+        earlier = Window.partitionBy(*group, *keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
-def count_later_and_earlier(x, y):
-    """For each i, how many j have x[j] > x[i] and y[j] < y[i] (both strict).
-
-    Sorts by x descending and sweeps with a Fenwick tree over the ranks of y:
-    O(n log n), no pairs are formed.  Used inside one group of a grouped
-    map, on numpy arrays.
-    """
-    import numpy as np
-
-    n = len(x)
-    out = np.zeros(n, dtype=np.int64)
-    if n == 0:
-        return out
-    ys = np.unique(y)
-    rank = np.searchsorted(ys, y) + 1
-    tree = np.zeros(len(ys) + 1, dtype=np.int64)
-    order = np.lexsort((y, -x))
-    xs = x[order]
-    i = 0
-    while i < n:
-        j = i
-        while j < n and xs[j] == xs[i]:
-            j += 1
-        for k in order[i:j]:
-            r, total = rank[k] - 1, 0
-            while r > 0:
-                total += tree[r]
-                r -= r & -r
-            out[k] = total
-        for k in order[i:j]:
-            r = rank[k]
-            while r < len(tree):
-                tree[r] += 1
-                r += r & -r
-        i = j
-    return out
-
-
-_BOUNDARY_SCHEMA = "call_id bigint, n bigint"
-
-
-def _same_called_hour(pdf):
-    import pandas as pd
-
-    n = count_later_and_earlier(pdf["called"].to_numpy(), pdf["landed"].to_numpy())
-    return pd.DataFrame({"call_id": pdf["call_id"].to_numpy(), "n": n})
-
-
-def _same_landed_hour(pdf):
-    import pandas as pd
-
-    # later called hour implies later call time; only landing time is compared exactly
-    n = count_later_and_earlier(pdf["ch"].to_numpy(), pdf["landed"].to_numpy())
-    return pd.DataFrame({"call_id": pdf["call_id"].to_numpy(), "n": n})
+    seconds = points.groupBy(*group, "second").agg(F.sum("later").alias("later")).withColumn("hour", F.shiftright("second", 12))
+    hours = seconds.groupBy(*group, "hour").agg(F.sum("later").alias("later")).select(*group, "hour", before("later", [], "hour").alias("in_hours"))
+    seconds = seconds.withColumn("in_seconds", before("later", ["hour"], "second")).join(hours, [*group, "hour"])
+    counted = (
+        points.withColumn("within", before("later", ["second"], "landed"))
+        .where("later = 0")
+        .join(seconds.select(*group, "second", "in_seconds", "in_hours"), [*group, "second"])
+    )
+    return counted.groupBy("call_id").agg(F.sum(F.col("within") + F.col("in_seconds") + F.col("in_hours")).alias("n")).where("n > 0")
 
 
 def overtaken_calls(calls: DataFrame) -> DataFrame:
     """Calls C overtaken by some D: D.called_at > C.called_at and D.landed_at < C.landed_at.
 
-    Counted exactly without forming pairs.  Time is cut into hour cells
-    (called hour, landed hour):
-
-    * D with a later called hour and an earlier landed hour than C overtake C
-      for sure; they are counted from two-dimensional running sums over the
-      hour grid, which grows with the time span, not with the calls;
-    * D in C's own called hour, and D with a later called hour landing in
-      C's landed hour, are counted inside those hour groups by a sort and a
-      Fenwick-tree sweep (O(m log m) per group of m calls).
+    Counted exactly without forming pairs, see :func:`_landed_before`.
 
     ``same_name`` asks whether the earliest landing among the name's calls
     issued after C is before C's landing: a running minimum inside C's
     (name, called hour) group, and one over the name's per-hour minima.
     """
-    # ship the group helpers by value, so Python workers need not import this package
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    c = distinct_calls(calls).select(
-        "call_id", "name_arg", "called_at", "landed_at", _hour("called_at").alias("ch"), _hour("landed_at").alias("lh")
-    )
-    bulk = _dominated_cell_counts(c)
-    micros = c.select(
-        "call_id", "ch", "lh", F.unix_micros("called_at").alias("called"), F.unix_micros("landed_at").alias("landed")
-    )
-    same_called_hour = (
-        micros.groupBy("ch").applyInPandas(_same_called_hour, _BOUNDARY_SCHEMA).withColumnRenamed("n", "n_a")
-    )
-    same_landed_hour = (
-        micros.groupBy("lh").applyInPandas(_same_landed_hour, _BOUNDARY_SCHEMA).withColumnRenamed("n", "n_b")
+    c = distinct_calls(calls).select("call_id", "name_arg", "called_at", "landed_at", _hour("called_at").alias("ch"))
+    overtaking = _landed_before(
+        c.select("call_id", F.unix_micros("called_at").alias("called"), F.unix_micros("landed_at").alias("landed"))
     )
     # earliest landing among the name's calls issued later: within the same
     # called hour exactly, and over later hours from per-hour minima
@@ -324,14 +260,8 @@ def overtaken_calls(calls: DataFrame) -> DataFrame:
         .join(hours, ["name_arg", "ch"])
         .select("call_id", F.coalesce(first_after < F.col("landed_at"), F.lit(False)).alias("same_name"))
     )
-    total = (
-        F.coalesce("n_bulk", F.lit(0)) + F.coalesce("n_a", F.lit(0)) + F.coalesce("n_b", F.lit(0))
-    ).cast("bigint")
     return (
-        c.join(bulk, ["ch", "lh"], "left")
-        .join(same_called_hour, "call_id", "left")
-        .join(same_landed_hour, "call_id", "left")
+        c.join(overtaking, "call_id")
         .join(named, "call_id", "left")
-        .select("call_id", "name_arg", "called_at", "landed_at", total.alias("n_overtaking"), "same_name")
-        .where(F.col("n_overtaking") > 0)
+        .select("call_id", "name_arg", "called_at", "landed_at", F.col("n").cast("bigint").alias("n_overtaking"), "same_name")
     )

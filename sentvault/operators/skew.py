@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 
 
 def join_per_key(big: DataFrame, small: DataFrame, keys: list[str], block: Column, how: str = "inner") -> DataFrame:
-    """``big`` joined with ``small`` (one row per key) on ``keys``, spread by ``block``.
+    """``big`` joined with ``small`` (one or few rows per key) on ``keys``, spread by ``block``.
 
     ``how`` is ``inner`` (rows of ``big`` without a match are dropped) or
     ``left`` (they are kept with nulls).

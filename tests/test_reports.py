@@ -3,29 +3,22 @@
 import datetime
 
 import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
-from sentvault.operators.reports import count_later_and_earlier, overtaken_calls
+from sentvault.operators.reports import overtaken_calls
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), max_size=40))
-def test_dominance_count_equals_brute_force(points):
-    x = np.array([p[0] for p in points], dtype=np.int64)
-    y = np.array([p[1] for p in points], dtype=np.int64)
-    expected = [sum(1 for j in range(len(x)) if x[j] > x[i] and y[j] < y[i]) for i in range(len(x))]
-    assert count_later_and_earlier(x, y).tolist() == expected
-
-
-def test_overtaken_calls_brute_force(spark):
+@pytest.mark.parametrize("unit", ["minutes", "microseconds"])
+def test_overtaken_calls_brute_force(spark, unit):
     base = datetime.datetime(2026, 3, 1)
     rng = np.random.default_rng(3)
     rows = []
     for i in range(300):
-        called = base + datetime.timedelta(minutes=int(rng.integers(0, 3000)))
-        landed = called + datetime.timedelta(minutes=int(rng.choice([0, 1, 5, 90, 2000])))
+        called = base + datetime.timedelta(**{unit: int(rng.integers(0, 3000 if unit == "minutes" else 40))})
+        landed = called + datetime.timedelta(**{unit: int(rng.choice([0, 1, 5, 90, 2000]))})
         rows.append((i, f"name{rng.integers(0, 30)}", called, landed, None))
+    old, late = datetime.datetime(1961, 1, 1), datetime.datetime(2090, 1, 1)
+    rows += [(300, "name1", old, late, None), (301, "name2", old, old, None), (302, "name3", late, old, None)]
     rows += rows[:10]  # repeated call rows are copies
     df = spark.createDataFrame(rows, "call_id bigint, name_arg string, called_at timestamp, landed_at timestamp, host string")
     got = {r["call_id"]: (r["n_overtaking"], r["same_name"]) for r in overtaken_calls(df).collect()}

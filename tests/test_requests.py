@@ -68,3 +68,17 @@ def test_batch_answers_against_brute_force(spark):
         assert counts[rid] == sum(1 for e in expected if e[0] == rid)
     reasons = {r["request_id"]: r["reason"] for r in lookup.misses(valid, rows).collect()}
     assert reasons == {2: "out_of_range", 5: "inverted", 9: "unknown_name"}
+
+
+def test_ranges_over_far_apart_numbers(spark):
+    numbers = [-(2**62), -1025, -1, 0, 1, 1023, 1024, 5000, 2**40, 2**50, 2**63 - 1]
+    rows = spark.createDataFrame([("far", n, f"s{n}") for n in numbers] + [("one", 7, "x")], ROWS)
+    bounds = [(a + d, b + e) for a in numbers[1:-1] for b in numbers[1:-1] for d in (-1, 0, 1) for e in (0, 1) if a <= b]
+    bounds += [(-(2**63), 2**63 - 1), (2**51, 2**52)]
+    df = _requests(spark, [("4", "far", None, None), ("4", "one", None, None)] + [("3", "far", str(a), str(b)) for a, b in bounds])
+    valid = lookup.validate_requests(df)
+    expected = {(0, n) for n in numbers} | {(1, 7)} | {(i + 2, n) for i, (a, b) in enumerate(bounds) for n in numbers if a <= n <= b}
+    got = [(r["request_id"], r["linenum"]) for r in lookup.answer_requests(valid, rows).collect()]
+    assert sorted(got) == sorted(expected)
+    counts = {r["request_id"]: r["n_rows"] for r in lookup.answer_counts(valid, rows).collect()}
+    assert counts == {i: sum(1 for e in expected if e[0] == i) for i in range(len(bounds) + 2)}
