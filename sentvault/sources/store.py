@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentvault.session import HadoopFS
+from sentvault.session import HadoopFS, cut_lineage
 from sentvault.sources.tables import SENTENCE_SCHEMA
 
 KEY = ["filename", "linenum"]
@@ -46,6 +46,9 @@ STORED_SCHEMA = T.StructType(
     + [T.StructField("v_at", T.TimestampType()), T.StructField("v_id", T.LongType())]
 )
 DEFAULT_BUCKETS = 16
+#: Tasks that may write one bucket, and how many numbers of a document stay together (2 to this power).
+SLICES = 64
+SLICE_BLOCK_BITS = 16
 
 
 def bucket_of(filename: Column, buckets: int) -> Column:
@@ -189,16 +192,15 @@ class SentenceStore:
 
     def _write_generation(self, rows: DataFrame, gen: int) -> list[int]:
         out = f"{self.root}/data/gen={gen}"
-        # Range partitioning samples its input before the write reads it, so
-        # the rows are cached for the two passes instead of computed twice.
-        keyed = rows.withColumn("bucket", bucket_of(F.col("filename"), self.buckets)).persist()
-        try:
-            laid_out = keyed.repartitionByRange("bucket", "filename", "linenum").sortWithinPartitions(
-                "bucket", "filename", "linenum"
-            )
-            laid_out.write.mode("errorifexists").partitionBy("bucket").parquet(out)
-        finally:
-            keyed.unpersist()
+        # One shuffle: a bucket is cut into slices of whole blocks of numbers, so a
+        # small document stays in one file and a large one spreads over tasks.
+        slice_ = F.pmod(F.xxhash64("filename", F.shiftright("linenum", SLICE_BLOCK_BITS)), F.lit(SLICES))
+        laid_out = (
+            rows.withColumn("bucket", bucket_of(F.col("filename"), self.buckets))
+            .repartition("bucket", slice_)
+            .sortWithinPartitions("bucket", "filename", "linenum")
+        )
+        laid_out.write.mode("errorifexists").partitionBy("bucket").parquet(out)
         return [
             int(n.split("=", 1)[1]) for n in self._fs.list_names(out) if n.startswith("bucket=")
         ]
@@ -234,20 +236,17 @@ class SentenceStore:
         bucket that collects more than ``max_deltas`` of them is compacted.
         """
         base = self._latest_manifest()
-        # The new rows feed two passes (touched buckets, then the write).
         new = self._with_versions(rows)
         if not versioned:
             new = new.withColumn("v_at", F.coalesce("v_at", F.current_timestamp()))
-        new = new.persist()
-        try:
-            twice = None if versioned else new.groupBy(*KEY).count().filter("count > 1").head()
-            if twice:
-                raise ValueError(f"{twice['filename']!r} has row {twice['linenum']} more than once")
-            if merge_on_read and versioned:
-                return self._append_delta(base, new, max_deltas)
-            return self._merge(base, new, versioned)
-        finally:
-            new.unpersist()
+        # The new rows feed several passes, which must see the same rows and times.
+        new = cut_lineage(new)
+        twice = None if versioned else new.groupBy(*KEY).count().filter("count > 1").head()
+        if twice:
+            raise ValueError(f"{twice['filename']!r} has row {twice['linenum']} more than once")
+        if merge_on_read and versioned:
+            return self._append_delta(base, new, max_deltas)
+        return self._merge(base, new, versioned)
 
     def _touched(self, new: DataFrame) -> list[int]:
         return sorted(

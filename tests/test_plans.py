@@ -42,11 +42,9 @@ def test_no_python_in_plans(spark, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_overtaken_calls_use_python_only_per_hour_group(spark):
-    # the boundary counts run a sort-and-sweep helper per hour group; nothing else is Python
+def test_overtaken_calls_use_no_python(spark):
     plan = _plan(report_jobs.out_of_order_calls(spark, data_dir("sf0.001")))
-    assert plan.count("FlatMapGroupsInPandas") == 2
-    assert not any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"))
+    assert "Pandas" not in plan and "Python" not in plan and "CartesianProduct" not in plan
 
 
 def test_file_rows_filter_is_pushed_to_the_scan(spark):
