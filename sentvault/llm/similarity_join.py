@@ -11,18 +11,11 @@ further hash, sampled by the path that led there.  A text similar to another
 follows it down each split with the probability of their similarity, so the
 search is repeated in as many runs as the target recall needs.
 
-The links kept grow as the number of texts, however large a group of similar ones
-is.  First every node compares its texts with a few centres only, the most copied of
-them.  Exact links to centres connect most of a group.  Then nodes are searched by
-brute force for links between texts that are not connected yet.  So no two texts that
-a found link connects end up apart, though of the links inside a group only some are
-kept.  Texts all but equal to a large node's centre leave it before it is split; nodes
-still large after the last split are searched by brute force too.
-
-Candidates are compared by 512 one-bit hashes first and then exactly, on their
-whole sets.  Texts of different groups that those hashes find near are compared by
-1024 in between, for two large groups just below the similarity would
-else have all their pairs compared exactly.
+All pairs of a node are compared by 512 one-bit hashes.  Texts connected by pairs near
+enough form a candidate group.  Then all pairs of a group are compared exactly, on their
+whole sets, so every link inside it counts.  A task compares one block of texts with
+another and reports for each text the number of its links and one text that they connect
+it with: what is written grows as the number of texts, not of links.
 
 Defined results for odd input: null, empty and blank texts have no shingles and
 are never linked; rows that repeat an id count once, by their smallest text key;
@@ -44,15 +37,14 @@ from sentvault.llm import shingles
 from sentvault.llm.common import stored
 
 BITS = 512
-#: As many times BITS one-bit hashes are compared for texts that lie near another group.
-SHARP = 2
 TOKENS = 32
 #: Texts of a node that all others are compared with first.
 CENTRES = 4
 DEPTH = 8
+#: Shingles of a group that one block holds; two blocks at a time are compared in a task's memory.
+BLOCK = 1 << 21
 
 _BIT_NAMES = [f"b{i}" for i in range(BITS // 64)]
-_FURTHER_BIT_NAMES = [f"b{i}" for i in range(BITS // 64, SHARP * BITS // 64)]
 
 
 def runs_for(similarity: float, recall: float, splits: int = 3) -> int:
@@ -108,39 +100,126 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.searchsorted(both >> np.uint64(32), np.arange(end - row + 1))
             values = pa.array((both & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
             lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), values)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), lists], names=["doc_id", "shingles"])
+            known = [batch.column(c).slice(row, end - row) for c in ("id", "root")]
+            yield pa.RecordBatch.from_arrays([*known, lists], names=["id", "root", "shingles"])
 
 
-def _further_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The one-bit hashes of sets beyond the first BITS; no set is empty."""
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows again, cut only where ``path`` changes; rows that agree on it lie together."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        lists = batch.column("shingles")
-        offsets, row = lists.offsets.to_numpy(), 0
-        while row < len(lists):
-            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + shingles.PIECE, "right")) - 1)
-            hashes = lists.values[offsets[row] : offsets[end]].to_numpy().view(np.uint32)
-            begins = offsets[row:end] - offsets[row]
-            bits = np.hstack([_one_bit(_minimums(hashes, begins, seed=12 + k)) for k in range(SHARP - 1)])
-            columns = [pa.array(np.ascontiguousarray(column)) for column in bits.T]
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, end - row), *columns], names=["id", *_FURTHER_BIT_NAMES])
-            row = end
+        if not batch.num_rows:
+            continue
+        path = batch.column("path").to_numpy()
+        start = int(np.flatnonzero(path != path[-1]).max(initial=-1)) + 1
+        if start or held and held[-1].column("path")[0].as_py() != path[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, start)]).combine_chunks()
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _group_ends(path: np.ndarray) -> np.ndarray:
+    """For each row the end of the rows that agree with it on ``path``."""
+    ends = np.append(np.flatnonzero(path[1:] != path[:-1]) + 1, len(path))
+    return np.repeat(ends, np.diff(ends, prepend=0))
+
+
+def _connected(roots: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``roots``, the lowest row that each row is connected with, after links between the rows x and y."""
+    while True:
+        a, b = roots[x], roots[y]
+        new = a != b
+        if not new.any():
+            return roots
+        np.minimum.at(roots, np.maximum(a, b)[new], np.minimum(a, b)[new])
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+
+
+def _near_links(limit: int):
+    """Links (a, b) that connect the texts of each node which differ in ``limit`` bits at most, directly or through others."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            ids, side = rows["id"].to_numpy(), rows["side"].to_numpy()
+            bits = np.stack([rows[b].to_numpy() for b in _BIT_NAMES], 1)
+            left = _group_ends(rows["path"].to_numpy()) - np.arange(len(ids))
+            roots, at, step = np.arange(len(ids)), np.arange(len(ids)), 1
+            while len(at := at[left[at] > step]):
+                x = at[(side[at] == 0) | (side[at] != side[at + step])]
+                x = x[roots[x] != roots[x + step]]
+                x = x[np.bitwise_count(bits[x] ^ bits[x + step]).sum(1, dtype=np.int64) <= limit]
+                roots = _connected(roots, x, x + step)
+                step += 1
+            tied = np.flatnonzero(roots != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[roots[tied]]), pa.array(ids[tied])], names=["a", "b"])
+
+    return search
+
+
+def _link_counts(similarity: float):
+    """id, root and n_links of each text similar to others of its group; rows of a group come by the size of their sets."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            ids, side, size = (rows[c].to_numpy() for c in ("id", "side", "size"))
+            values = rows["shingles"].combine_chunks().flatten().to_numpy()
+            codes = np.unique(values, return_inverse=True)[1]
+            begins = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+            ends = _group_ends(rows["path"].to_numpy())
+            seen = np.zeros(len(values), np.int32)
+            roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+            for x in range(len(ids)):
+                # Sets of too different sizes cannot be similar.
+                end = x + 1 + int(np.searchsorted(size[x + 1 : ends[x]], size[x] / similarity + 1))
+                if end == x + 1:
+                    continue
+                own = codes[begins[x] : begins[x + 1]]
+                seen[own] = 1
+                common = np.add.reduceat(seen[codes[begins[x + 1] : begins[end]]], begins[x + 1 : end] - begins[x + 1])
+                seen[own] = 0
+                similar = common / (size[x] + size[x + 1 : end] - common) >= similarity
+                y = x + 1 + np.flatnonzero(similar & ((side[x] == 0) | (side[x + 1 : end] != side[x])))
+                n_links[x] += len(y)
+                n_links[y] += 1
+                roots = _connected(roots, np.full(len(y), x), y)
+            linked = np.flatnonzero(n_links)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[roots[linked]]), pa.array(n_links[linked])], names=["id", "root", "n_links"])
+
+    return count
+
+
+def _in_blocks(members: DataFrame, blocks: Column, *order: str) -> DataFrame:
+    """``members`` dealt into so many blocks of each path, every two of which meet under a path of their own.
+
+    side is 0 where a block meets itself, else 1 or 2: only rows of different sides are to be compared.
+    """
+    own, other = F.col("block"), F.col("other")
+    dealt = members.withColumn("blocks", F.greatest(blocks.cast("int"), F.lit(1))).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
+    path = F.xxhash64("path", F.least(own, other), F.greatest(own, other))
+    met = met.withColumn("side", side).withColumn("path", path).drop("blocks", "block", "other")
+    return met.repartition("path").sortWithinPartitions("path", *order)
 
 
 def _bits() -> list[Column]:
     return [F.col(b) for b in _BIT_NAMES]
 
 
-def _differing(left: str, right: str, names: list[str] = _BIT_NAMES) -> Column:
+def _differing(left: str, right: str) -> Column:
     out = F.lit(0)
-    for b in names:
+    for b in _BIT_NAMES:
         out = out + F.bit_count(F.col(f"{left}.{b}").bitwiseXOR(F.col(f"{right}.{b}")))
     return out
 
 
-def _most_differing(similarity: float, bits: int = BITS) -> int:
+def _most_differing(similarity: float) -> int:
     """Bits in which texts of this similarity differ at most, but for one pair in some thousands."""
     p = (1 - similarity) / 2
-    return math.ceil(bits * p + 3.3 * math.sqrt(bits * p * (1 - p)))
+    return math.ceil(BITS * p + 3.3 * math.sqrt(BITS * p * (1 - p)))
 
 
 def _nodes(texts: DataFrame, similarity: float, recall: float, small: int) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +239,7 @@ def _nodes(texts: DataFrame, similarity: float, recall: float, small: int) -> tu
         pairs = nodes.alias("x").join(centres.alias("y"), near)
         stars.append(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
         is_leaf = F.lit(True) if depth == DEPTH else F.col("count") <= small
-        all_leaves.append(nodes.filter(is_leaf).select("path", "id", *_bits()))
+        all_leaves.append(nodes.filter(is_leaf).select("path", "id", "count", *_bits()))
         large = nodes.filter(~is_leaf)
         if not large.head(1):
             break
@@ -192,13 +271,13 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def similar_pairs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, small: int = 2000) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(classes, links, roots) of the texts of ``docs``.
+def linked_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, small: int = 2000) -> tuple[DataFrame, DataFrame]:
+    """(classes, texts) of the texts of ``docs``.
 
     classes: doc_id, id (the smallest doc_id with the same words), one row per
-    document with words.  links: a, b, similarity, between the ids of classes.
-    roots: id, root (the smallest id that links connect it with), one row per linked id.
-    ``small`` is the size up to which a node is searched by brute force.
+    document with words.  texts: id, root (the smallest id that links connect it
+    with) and n_links, one row per linked id of classes.
+    ``small`` is the size up to which a node is searched in one block.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
     sketches = stored(docs.mapInArrow(_sketches, _SKETCH), "similar-sketches")
@@ -210,61 +289,28 @@ def similar_pairs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
         "similar-texts",
     )
     leaves, stars = _nodes(texts, similarity, recall, small)
-    near = (F.col("x.path") == F.col("y.path")) & (_differing("x", "y") <= _most_differing(similarity))
-    has_near = leaves.alias("x").join(leaves.alias("y"), near & (F.col("x.id") != F.col("y.id")), "left_semi").select("id")
-    wanted = has_near.union(stars.select(F.explode(F.array("a", "b")))).distinct().withColumnRenamed("id", "doc_id")
-    found = docs.join(wanted.hint("merge"), "doc_id", "left_semi")
-    sets = stored(found.mapInArrow(_sets, "doc_id long, shingles array<int>").dropDuplicates(["doc_id"]), "similar-sets")
-    links = _verified(stars, sets, similarity)
-    roots = components(links)
-    tied = leaves.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = near & (F.col("x.root") != F.col("y.root"))
-    border = tied.alias("x").join(tied.alias("y"), apart, "left_semi").select("id").distinct()
-    border = sets.withColumnRenamed("doc_id", "id").join(border, "id", "left_semi")
-    border = stored(border.mapInArrow(_further_sketches, f"id long, {' long, '.join(_FURTHER_BIT_NAMES)} long"), "similar-border")
-    paths = leaves.groupBy("id").agg(F.collect_list("path").alias("paths"))  # one for each run at most
-    tied = tied.join(border, "id").join(paths, "id")
-    # A pair that shares several nodes is reported by one of them.
-    once = F.col("x.path") == F.array_min(F.array_intersect("x.paths", "y.paths"))
-    still_near = _differing("x", "y", _BIT_NAMES + _FURTHER_BIT_NAMES) <= _most_differing(similarity, SHARP * BITS)
-    pair = (F.col("x.path") == F.col("y.path")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
-    rest = tied.alias("x").join(tied.alias("y"), pair & still_near & once)
-    more = _verified(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, similarity)
-    return classes, stored(links.union(more), "similar-links"), _joined_groups(roots, more)
-
-
-def _joined_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """``roots`` after further links, which are searched as links between the groups found so far."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    groups = links.join(ends.select(F.col("id").alias("a"), F.col("root").alias("x")), "a").join(ends.select(F.col("id").alias("b"), F.col("root").alias("y")), "b")
-    lower = components(groups.select(F.col("x").alias("a"), F.col("y").alias("b"))).select(F.col("id").alias("root"), F.col("root").alias("low"))
-    return roots.union(ends.select("id", "root")).distinct().join(lower, "root", "left").select("id", F.coalesce("low", "root").alias("root"))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets are similar enough, with their similarity."""
-    common = F.size(F.array_intersect("x", "y"))
-    return stored(
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-        .select("a", "b", (common / (F.size("x") + F.size("y") - common)).alias("similarity"))
-        .filter(F.col("similarity") >= similarity),
-        "similar-verified",
-    )
+    near = _in_blocks(leaves, F.ceil(F.col("count") / small)).drop("count").mapInArrow(_near_links(_most_differing(similarity)), "a long, b long")
+    groups = components(near.union(stars).distinct())
+    found = docs.join(groups.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id").select(F.col("doc_id").alias("id"), "root", "text")
+    sets = found.mapInArrow(_sets, "id long, root long, shingles array<int>").dropDuplicates(["id"])
+    sets = stored(sets.select("id", F.col("root").alias("path"), F.size("shingles").alias("size"), "shingles"), "similar-sets")
+    totals = sets.groupBy("path").agg(F.ceil(F.sum("size") / BLOCK).alias("parts"))
+    members = _in_blocks(sets.join(totals, "path"), F.col("parts"), "size").drop("parts")
+    counts = stored(members.mapInArrow(_link_counts(similarity), "id long, root long, n_links long"), "similar-counts")
+    roots = components(counts.filter("id != root").select(F.col("root").alias("a"), F.col("id").alias("b")))
+    return classes, roots.join(counts.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id")
 
 
 def similarity_groups(docs: DataFrame, **limits) -> DataFrame:
     """One row per document id: doc_id, class_id and n_links.
 
     class_id is the smallest doc_id that a document is connected with by equal
-    words or links.  n_links counts the other texts that links were kept to.
+    words or links.  n_links counts the other texts that its own is similar to.
     Documents without words are their own class.
     """
-    classes, links, roots = similar_pairs(docs, **limits)
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    roots = roots.join(degree, "id")
+    classes, texts = linked_texts(docs, **limits)
     all_ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).filter("doc_id is not null").distinct()
-    return all_ids.join(classes.join(roots, "id", "left"), "doc_id", "left").select(
+    return all_ids.join(classes.join(texts, "id", "left"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
 

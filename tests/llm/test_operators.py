@@ -68,6 +68,15 @@ def test_similarity_join_equals_brute_force(spark):
         assert got == root
 
 
+def test_all_links_of_a_large_group_count(spark, monkeypatch):
+    base = _words(1, 100)
+    docs = spark.createDataFrame([(i, " ".join([*base, f"end{i}"])) for i in range(150)] + [(150, " ".join([*base, "end0"]))], DOCS)
+    for block in (similarity_join.BLOCK, 4000):  # the group fits one block, or takes several
+        monkeypatch.setattr(similarity_join, "BLOCK", block)
+        got = similarity_join.similarity_groups(docs).collect()
+        assert len(got) == 151 and {(r.class_id, r.n_links) for r in got} == {(0, 149)}
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (101, 102)], "a long, b long")
     got = {r.id: r.root for r in similarity_join.components(chain).collect()}
