@@ -5,11 +5,11 @@ shingles is at least ``similarity``.
 
 Texts with the same words form one class and take part once, whatever the number
 of copies.  Each text's set is embedded as minimum hashes.  One run deals all
-texts into nodes by one sampled hash; texts that agree on it share the node.  A
-node small enough is searched by brute force.  A larger one is split again on a
-further hash, sampled by the path that led there.  A text similar to another
-follows it down each split with the probability of their similarity, so the
-search is repeated in as many runs as the target recall needs.
+texts into nodes by one sampled hash; texts that agree on it share the node.  A large
+node is split again on a second and a third hash; what is still large then is searched
+in blocks.  A text similar to another follows it down each split with the probability
+of their similarity, so the search is repeated in as many runs as the target recall
+needs after three splits.
 
 All pairs of a node are compared by 512 one-bit hashes.  Texts connected by pairs near
 enough form a candidate group.  Then all pairs of a group are compared exactly, on their
@@ -37,19 +37,20 @@ from sentvault.llm import shingles
 from sentvault.llm.common import stored
 
 BITS = 512
-TOKENS = 32
-#: Texts of a node that all others are compared with first.
-CENTRES = 4
-DEPTH = 8
+#: Sampled hashes that texts of a node agree on at most.
+SPLITS = 3
 #: Shingles of a group that one block holds; two blocks at a time are compared in a task's memory.
 BLOCK = 1 << 21
 
 _BIT_NAMES = [f"b{i}" for i in range(BITS // 64)]
 
 
-def runs_for(similarity: float, recall: float, splits: int = 3) -> int:
-    """Runs that find a pair just similar enough with probability ``recall``, if its nodes are split ``splits`` times."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**splits))
+def runs_for(similarity: float, recall: float) -> int:
+    """Runs that find a pair just similar enough with probability ``recall``, if all its nodes are split SPLITS times."""
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity**SPLITS))
+    if runs * SPLITS > BITS:
+        raise ValueError(f"similarity {similarity} with recall {recall} takes more than {BITS} hashes")
+    return runs
 
 
 def _minimums(hashes: np.ndarray, begins: np.ndarray, seed: int) -> np.ndarray:
@@ -68,24 +69,27 @@ def _one_bit(lows: np.ndarray) -> np.ndarray:
     return np.packbits((lows * np.uint32(0x9E3779B1)) >> np.uint32(31), axis=1).view(np.int64)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, data, starts in shingles.pieces(batch.column("text")):
-            words, firsts = shingles.word_hashes(data, starts)
-            hashes, begins = shingles.shingle_hashes(words, firsts)
-            full = np.flatnonzero(np.diff(begins))
-            if not len(full):
-                continue
-            lows = _minimums(hashes, begins[full], seed=11)
-            bits = _one_bit(lows)
-            keys = shingles.text_keys(words, firsts)[full]
-            tokens = pa.FixedSizeListArray.from_arrays(pa.array(lows[:, :TOKENS].view(np.int32).ravel()), TOKENS)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(row, end - row).take(pa.array(full)), pa.array(keys[:, 0]), pa.array(keys[:, 1])]
-                + [pa.array(np.ascontiguousarray(bits[:, i])) for i in range(BITS // 64)]
-                + [tokens.cast(pa.list_(pa.int32()))],
-                names=["doc_id", "key0", "key1", *_BIT_NAMES, "tokens"],
-            )
+def _sketches(n_tokens: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, starts in shingles.pieces(batch.column("text")):
+                words, firsts = shingles.word_hashes(data, starts)
+                hashes, begins = shingles.shingle_hashes(words, firsts)
+                full = np.flatnonzero(np.diff(begins))
+                if not len(full):
+                    continue
+                lows = _minimums(hashes, begins[full], seed=11)
+                bits = _one_bit(lows)
+                keys = shingles.text_keys(words, firsts)[full]
+                tokens = pa.FixedSizeListArray.from_arrays(pa.array(lows[:, :n_tokens].view(np.int32).ravel()), n_tokens)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(row, end - row).take(pa.array(full)), pa.array(keys[:, 0]), pa.array(keys[:, 1])]
+                    + [pa.array(np.ascontiguousarray(bits[:, i])) for i in range(BITS // 64)]
+                    + [tokens.cast(pa.list_(pa.int32()))],
+                    names=["doc_id", "key0", "key1", *_BIT_NAMES, "tokens"],
+                )
+
+    return sketch
 
 
 _SKETCH = f"doc_id long, key0 long, key1 long, {' long, '.join(_BIT_NAMES)} long, tokens array<int>"
@@ -209,47 +213,27 @@ def _bits() -> list[Column]:
     return [F.col(b) for b in _BIT_NAMES]
 
 
-def _differing(left: str, right: str) -> Column:
-    out = F.lit(0)
-    for b in _BIT_NAMES:
-        out = out + F.bit_count(F.col(f"{left}.{b}").bitwiseXOR(F.col(f"{right}.{b}")))
-    return out
-
-
 def _most_differing(similarity: float) -> int:
     """Bits in which texts of this similarity differ at most, but for one pair in some thousands."""
     p = (1 - similarity) / 2
     return math.ceil(BITS * p + 3.3 * math.sqrt(BITS * p * (1 - p)))
 
 
-def _nodes(texts: DataFrame, similarity: float, recall: float, small: int) -> tuple[DataFrame, DataFrame]:
-    """(leaves, stars): nodes small enough to search, and pairs (a, b), a < b, of near texts and their node's centres."""
-    limit = _most_differing(similarity)
-    runs = runs_for(similarity, recall)
-    nodes = texts.select("id", "copies", *_bits(), F.posexplode(F.slice("tokens", 1, runs)).alias("run", "token")).select(
-        F.xxhash64("run", "token").alias("path"), "id", "copies", *_bits()
-    )
-    all_leaves, stars, depth = [], [], 1
-    while True:
+def _nodes(texts: DataFrame, runs: int, small: int) -> DataFrame:
+    """(path, id, count): the members of all nodes to search, and how many the node has."""
+    nodes = texts.select("id", F.posexplode(F.slice("tokens", 1, runs)).alias("run", "token")).select(F.xxhash64("run", "token").alias("path"), "id", "run")
+    leaves = []
+    for split in range(1, SPLITS + 1):
         sizes = stored(nodes.groupBy("path").count().filter("count > 1"), "similar-nodes")
         nodes = stored(nodes.join(sizes, "path"), "similar-members")
-        rank = F.struct("copies", F.xxhash64("path", "id").alias("tie"), "id", *_bits())
-        centres = nodes.groupBy("path", F.pmod(F.xxhash64("id"), F.lit(CENTRES)).alias("part")).agg(F.max(rank).alias("c")).select("path", "part", "c.*")
-        near = (F.col("x.path") == F.col("y.path")) & (F.col("x.id") != F.col("y.id")) & (_differing("x", "y") <= limit)
-        pairs = nodes.alias("x").join(centres.alias("y"), near)
-        stars.append(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-        is_leaf = F.lit(True) if depth == DEPTH else F.col("count") <= small
-        all_leaves.append(nodes.filter(is_leaf).select("path", "id", "count", *_bits()))
+        is_leaf = F.lit(split == SPLITS) | (F.col("count") <= small)
+        leaves.append(nodes.filter(is_leaf).select("path", "id", "count"))
         large = nodes.filter(~is_leaf)
         if not large.head(1):
             break
-        centre = centres.filter("part = 0").select("path", F.col("id").alias("centre"), *[F.col(b).alias(f"c{b}") for b in _BIT_NAMES])
-        apart = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"c{b}"))) for b in _BIT_NAMES), F.lit(0))
-        stay = large.join(centre, "path", "left").filter(F.col("centre").isNull() | (F.col("id") == F.col("centre")) | (apart > limit // 8))
-        token = F.element_at("tokens", F.pmod("path", F.lit(TOKENS - runs)).cast("int") + runs + 1)
-        nodes = stay.join(texts.select("id", "tokens"), "id").select(F.xxhash64("path", token).alias("path"), "id", "copies", *_bits())
-        depth += 1
-    return reduce(DataFrame.union, all_leaves), stored(reduce(DataFrame.union, stars).distinct(), "similar-stars")
+        token = F.element_at("tokens", F.col("run") + split * runs + 1)
+        nodes = large.join(texts.select("id", "tokens"), "id").select(F.xxhash64("path", token).alias("path"), "id", "run")
+    return reduce(DataFrame.union, leaves)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -280,17 +264,18 @@ def linked_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
     ``small`` is the size up to which a node is searched in one block.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
-    sketches = stored(docs.mapInArrow(_sketches, _SKETCH), "similar-sketches")
-    ids = sketches.groupBy("key0", "key1").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    runs = runs_for(similarity, recall)
+    sketches = stored(docs.mapInArrow(_sketches(runs * SPLITS), _SKETCH), "similar-sketches")
+    ids = sketches.groupBy("key0", "key1").agg(F.min("doc_id").alias("id"))
     classes = sketches.select("doc_id", "key0", "key1").join(ids, ["key0", "key1"]).groupBy("doc_id").agg(F.min("id").alias("id"))
     texts = stored(
         ids.join(sketches, (F.col("id") == F.col("doc_id")) & (ids.key0 == sketches.key0) & (ids.key1 == sketches.key1))
-        .select("id", "copies", *_bits(), "tokens").dropDuplicates(["id"]),
+        .select("id", *_bits(), "tokens").dropDuplicates(["id"]),
         "similar-texts",
     )
-    leaves, stars = _nodes(texts, similarity, recall, small)
+    leaves = _nodes(texts, runs, small).join(texts.select("id", *_bits()), "id")
     near = _in_blocks(leaves, F.ceil(F.col("count") / small)).drop("count").mapInArrow(_near_links(_most_differing(similarity)), "a long, b long")
-    groups = components(near.union(stars).distinct())
+    groups = components(near.distinct())
     found = docs.join(groups.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id").select(F.col("doc_id").alias("id"), "root", "text")
     sets = found.mapInArrow(_sets, "id long, root long, shingles array<int>").dropDuplicates(["id"])
     sets = stored(sets.select("id", F.col("root").alias("path"), F.size("shingles").alias("size"), "shingles"), "similar-sets")

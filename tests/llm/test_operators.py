@@ -77,6 +77,15 @@ def test_all_links_of_a_large_group_count(spark, monkeypatch):
         assert len(got) == 151 and {(r.class_id, r.n_links) for r in got} == {(0, 149)}
 
 
+def test_links_beside_the_most_copied_texts_are_found(spark):
+    base, tail = _words(2, 404), _words(3, 8)
+    # Twelve variants with two copies each; one longer text; one that is similar to the longer text alone.
+    rows = [(i, " ".join([*base, f"end{i % 12}"])) for i in range(24)]
+    rows += [(50, " ".join(base + tail)), (51, " ".join(base[81:] + tail))]
+    got = {r.doc_id: (r.class_id, r.n_links) for r in similarity_join.similarity_groups(spark.createDataFrame(rows, DOCS), small=3).collect()}
+    assert got == {i: (0, 12) for i in range(24)} | {50: (0, 13), 51: (0, 1)}
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (101, 102)], "a long, b long")
     got = {r.id: r.root for r in similarity_join.components(chain).collect()}
