@@ -6,8 +6,11 @@ subdomains; of the rules that fit, the longest decides.
 Hosts that no rule fits are judged by the company they keep.  Trust starts at hosts
 whose pages rules allow and follows links; distrust starts at hosts whose pages rules
 block and goes against the links, to the hosts that point there: two personalised
-PageRanks over the same edges.  A host is blocked when its distrust exceeds its trust
-by ``threshold``.  Besides links between pages, a host that has pages of its own is
+PageRanks over the same edges.  Each is divided by what would arrive if all pages of
+the hosts that rules know were allowed, or blocked.  So scores are shares of the
+evidence that reaches a host, however many links it is dealt over, and a host without
+links keeps the shares of its own pages.  A host is blocked when its distrust exceeds
+its trust by ``threshold``.  Besides links between pages, a host that has pages of its own is
 tied to its subdomains.
 
 All steps are joins and aggregations of narrow rows.  Null addresses, and those
@@ -74,19 +77,21 @@ def host_scores(hosts: DataFrame, links: DataFrame) -> DataFrame:
     incoming = edges.groupBy("target").agg(F.count("*").alias("in"))
     edges = stored(edges.join(outgoing, "source").join(incoming, "target").select("source", "target", "out", "in"), "host-edges")
     seeds = stored(hosts.select("host", "allowed", "blocked"), "host-seeds")
-    scores = seeds.select("host", F.col("allowed").alias("trust"), F.col("blocked").alias("distrust"))
     if not edges.head(1):
-        return scores
+        return seeds.select("host", F.col("allowed").alias("trust"), F.col("blocked").alias("distrust"))
+    known = F.when(F.col("allowed") + F.col("blocked") > 0, 1.0).otherwise(0.0)
+    start = seeds.select("host", F.col("allowed").alias("t"), known.alias("all_t"), F.col("blocked").alias("d"), known.alias("all_d"))
+    forward, backward, none = ("t", "all_t"), ("d", "all_d"), F.lit(0.0)
+    scores = start
     for k in range(ROUNDS):
-        trust = edges.join(scores, F.col("source") == F.col("host")).select(F.col("target").alias("to"), (F.col("trust") / F.col("out")).alias("t"), F.lit(0.0).alias("d"))
-        distrust = edges.join(scores, F.col("target") == F.col("host")).select(F.col("source").alias("to"), F.lit(0.0).alias("t"), (F.col("distrust") / F.col("in")).alias("d"))
-        start = seeds.select(F.col("host").alias("to"), (F.col("allowed") * (1 - DAMPING) / DAMPING).alias("t"), (F.col("blocked") * (1 - DAMPING) / DAMPING).alias("d"))
-        scores = trust.union(distrust).union(start).groupBy(F.col("to").alias("host")).agg(
-            (F.sum("t") * DAMPING).alias("trust"), (F.sum("d") * DAMPING).alias("distrust")
-        )
+        trust = edges.join(scores, F.col("source") == F.col("host")).select(F.col("target").alias("host"), *[(F.col(c) / F.col("out")).alias(c) for c in forward], *[none.alias(c) for c in backward])
+        distrust = edges.join(scores, F.col("target") == F.col("host")).select(F.col("source").alias("host"), *[none.alias(c) for c in forward], *[(F.col(c) / F.col("in")).alias(c) for c in backward])
+        again = start.select("host", *[(F.col(c) * (1 - DAMPING) / DAMPING).alias(c) for c in forward + backward])
+        scores = trust.union(distrust).union(again).groupBy("host").agg(*[(F.sum(c) * DAMPING).alias(c) for c in forward + backward])
         if k % 2:
             scores = stored(scores, "host-scores")
-    return scores
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
+    return scores.select("host", share(*forward).alias("trust"), share(*backward).alias("distrust"))
 
 
 def judged_pages(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) -> DataFrame:

@@ -143,6 +143,18 @@ def test_host_rules_and_spread_of_distrust(spark):
     assert got[3] == ("friend.org", "", None, "block") and got[4] == got[5] == ("", "", None, "allow")
 
 
+def test_distrust_blocks_by_default_and_ignores_unrelated_links(spark):
+    rules = [host_trust.Rule("bad.net", "/x", False), host_trust.Rule("alone.net", "/x", False), host_trust.Rule("good.org", "/", True)]
+    pages = [(1, "http://alone.net/x", None), (2, "http://alone.net/x", None), (3, "http://alone.net/x", None), (4, "http://alone.net/y", None)]
+    link = lambda *hosts: "".join(f'<a href="http://{h}/x">' for h in hosts)
+    linked = [(10, "http://bad.net/x", ""), (11, "http://one.org/", link("bad.net")), (12, "http://two.org/", link("bad.net"))]
+    linked += [(13, "http://good.org/", ""), (14, "http://both.org/", link("bad.net", "good.org"))]
+    for rows in (pages, pages + linked):
+        got = {r.page_id: r.verdict for r in host_trust.judged_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
+        assert got[4] == "block"
+    assert got[11] == got[12] == "block" and got[13] == got[14] == "allow"
+
+
 def test_language_from_text_and_markup(spark):
     english, german = "the house and the sea with all of them ", "das haus und die see mit allen von ihnen "
     docs = [(i, (english if i % 2 else german) * 3, "en" if i % 2 else "de") for i in range(40)]
