@@ -41,6 +41,7 @@ _U = np.uint64
 _BASE, _SPREAD = _U(0x9E3779B97F4A7C15), _U(0xD6E8FEB86659FD93)
 _FILTER_BITS = 20
 _MARK = "▁"
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 class PieceSampler:
@@ -72,9 +73,10 @@ class PieceSampler:
             order = np.argsort(hashes)
             self.tables[n] = hashes[order], ids[order]
             self.filter[self._slot(hashes)] = True
-        joined = {b for _, p in known for a, b in zip(p, p[1:]) if a.isalpha()}
+        joined = {b for _, p in known for a, b in zip(p, p[1:]) if _LETTER.match(a)}
         stop = re.escape("".join(c for c in "\t.,!?;:|#$%&*()[]{}<>=/\"" if c not in joined))
-        self.units = re.compile(rf"\n|[{stop}][^ \n]*?(?=[ \n]|[^\W_][{stop}]|$)| *[^ \n{stop}]+| +" if stop else r"\n| *[^ \n]+| +")
+        # A unit ends between a letter and a mark, before a space and around a line feed.
+        self.units = re.compile(rf"\n| *[^ \n](?:[^ \n{stop}]+|(?<!{_LETTER.pattern})[{stop}])*+| +" if stop else r"\n| *[^ \n]+| +")
 
     @staticmethod
     def _slot(hashes: np.ndarray) -> np.ndarray:

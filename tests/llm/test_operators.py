@@ -124,6 +124,29 @@ def test_pieces_restore_every_text_and_repeat_by_key():
         assert (sampler.encode([text], keys[i : i + 1])[0] == own).all()
 
 
+def test_pieces_are_drawn_from_the_lattice_of_the_whole_text():
+    sampler = piece_sampling.load_sampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = ' a@www.example.com, (word) "x" 1.5,2'
+    ids = {p.decode(): i for i, p in enumerate(sampler.spelled) if sampler.log_p[i] > -np.inf}
+    arcs = [(a, b, np.exp(sampler.log_p[ids[text[a:b]]])) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if text[a:b] in ids]
+    before, after = np.eye(1, len(text) + 1)[0], np.eye(1, len(text) + 1, len(text))[0]
+    for a, b, p in arcs:
+        before[b] += before[a] * p
+    for a, b, p in reversed(arcs):
+        after[a] += p * after[b]
+    n, drawn = 4000, {}
+    pieces, begins = sampler.encode([text[1:]] * n, piece_sampling.mixed(np.arange(n, dtype=np.uint64)))
+    for i, j in zip(begins, begins[1:]):
+        at = 0
+        for piece in pieces[i:j]:
+            end = at + len(sampler.spelled[piece].decode())
+            drawn[at, end] = drawn.get((at, end), 0) + 1
+            at = end
+    for a, b, p in arcs:
+        share = before[a] * p * after[b] / after[0]
+        assert abs(drawn.get((a, b), 0) - n * share) <= 5 * np.sqrt(n * share * (1 - min(share, 1))) + 3, text[a:b]
+
+
 def test_main_text_without_furniture():
     page = """<html><head><title>T</title></head><body><nav><a href=/a>Menu</a></nav><div class="cookie notice">We use
       it for the site and you</div><article><h1>Head &amp; tail</h1><p>It was <b>one</b> of   the days that we had to go
