@@ -3,7 +3,8 @@
 A page is cut into blocks of text at its block-level tags.  The first pass decides
 the clear cases: blocks inside menus, footers, forms, adverts, notices, comments
 and the like are furniture, and so are blocks that are mostly links; long blocks
-rich in function words are content.  The second pass gives each block left
+rich in function words are content, also where only the name of an outer container
+speaks against them.  The second pass gives each block left
 undecided, such as a heading, a caption or a table row, the label of the nearest
 decided block of its article (of the page where the article has none).  An article
 without any decided block is content.
@@ -37,7 +38,7 @@ STOP_WORDS = frozenset(
 
 #: Elements whose text is never part of an article.
 FURNITURE_TAGS = frozenset("nav header footer aside form button select dialog menu noscript label".split())
-#: Words of class, id and role attributes that name such parts.
+#: Class, id and role names of such parts; names made of several of these words count too.
 FURNITURE_NAMES = frozenset(
     """
     ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
@@ -62,20 +63,22 @@ _MARKUP = re.compile(
     r"|<[/!?a-zA-Z][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_NOT_SHOWN = re.compile(r"(?<![\w-])display\s*:\s*none\b", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
 LONG, SHORT = 80, 25
 DENSE, LINKED = 0.2, 0.4
+#: What containers say of a block: nothing; an outer one has a furniture name; its own has; one is furniture by its tag or hidden.
+PLAIN, OUTER, NAMED, SURE = range(4)
 
 
-def blocks(html: str) -> list[tuple[str, int, bool, int]]:
-    """(text, characters inside links, inside furniture, number of its article or 0) of each block with text."""
-    out: list[tuple[str, int, bool, int]] = []
-    open_tags: list[tuple[str, bool, int]] = []
+def blocks(html: str) -> list[tuple[str, int, int, int]]:
+    """(text, characters inside links, PLAIN to SURE, number of its article or 0) of each block with text."""
+    out: list[tuple[str, int, int, int]] = []
+    open_tags: list[tuple[str, int, int]] = []
     texts: list[str] = []
-    furniture, article, articles, in_link, linked, at = False, 0, 0, False, 0, 0
+    furniture, article, articles, in_link, linked, at = PLAIN, 0, 0, False, 0, 0
 
     def close() -> None:
         nonlocal linked
@@ -114,27 +117,36 @@ def blocks(html: str) -> list[tuple[str, int, bool, int]]:
                 if tag in ("article", "main"):
                     articles += 1
                     article = articles
-                furniture = furniture or tag in FURNITURE_TAGS or _named_furniture(m[4])
+                own = SURE if tag in FURNITURE_TAGS else _furniture(m[4])
+                furniture = SURE if furniture == SURE else own or min(furniture, OUTER)
     texts.append(html[at:])
     close()
     return out
 
 
-def _named_furniture(attributes: str) -> bool:
+def _furniture(attributes: str) -> int:
+    """SURE for hidden elements, NAMED for those with a furniture name, else PLAIN."""
     if not attributes or attributes.isspace():
-        return False
-    names = (w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower()))
-    return any(w in FURNITURE_NAMES for w in names) or bool(_HIDDEN.search(attributes))
-
-
-def _first_pass(text: str, linked: int, furniture: bool) -> bool | None:
+        return PLAIN
+    found = PLAIN
+    for m in _ATTRIBUTE.finditer(attributes):
+        key, value = m[1].lower(), (m[2] or "").strip("\"'")
+        if key == "hidden" or key == "style" and _NOT_SHOWN.search(value):
+            return SURE
+        if key in ("class", "id", "role") and any(FURNITURE_NAMES.issuperset(re.findall("[a-z]+", name) or " ") for name in value.lower().split()):
+            found = NAMED
+    return found
+
+
+def _first_pass(text: str, linked: int, furniture: int) -> bool | None:
     """True for content, False for furniture, None where the block alone does not tell."""
-    if furniture or linked > LINKED * len(text):
+    if furniture > OUTER or linked > LINKED * len(text):
         return False
+    unclear = False if furniture else None
     if len(text) < LONG:
-        return None
+        return unclear
     words = _WORD.findall(text.lower())
-    return True if sum(w in STOP_WORDS for w in words) >= DENSE * max(len(words), 1) else None
+    return True if sum(w in STOP_WORDS for w in words) >= DENSE * max(len(words), 1) else unclear
 
 
 def _nearest(labels: list[bool | None]) -> list[bool | None]:

@@ -157,6 +157,15 @@ def test_main_text_without_furniture():
     assert web_text.main_text(None) == web_text.main_text("<p") == ""
 
 
+def test_main_text_in_containers_whose_attributes_only_resemble_furniture():
+    text = "It was one of the days that we had to go to the sea with all of them, and it was good for us."
+    for kept in ('style="overflow:hidden"', 'class="overflow-hidden"', 'class="has-sidebar"', 'class="content no-sidebar"', 'aria-hidden="false"'):
+        assert web_text.main_text(f"<div {kept}><p>{text}</div>") == text
+    assert web_text.main_text(f'<div class="sidebar"><div class="post"><p>{text}</div><div>Short</div></div>') == text
+    for gone in ("hidden", 'style="display: none"', 'class="box ad"', 'id="cookie-banner"', "class=comments2"):
+        assert web_text.main_text(f"<div {gone}><p>{text}</div>") == ""
+
+
 def test_host_rules_and_spread_of_distrust(spark):
     link = '<a href="https://bad.net/x">'
     rows = [(1, "http://WWW.a.com/en/1?q", None), (2, "https://bad.net/es/", ""), (3, "http://friend.org", link), (4, "x", None), (5, None, None)]
