@@ -210,6 +210,12 @@ def test_personal_data(spark):
     assert [s.kind for s in got[3]] == ["email", "ip", "card", "phone", "secret"] and got[99] == []
 
 
+def test_long_credentials_are_found():
+    signature = "aB3dE6gH9k" * 34 + "x1"  # made up for this test
+    spans = personal_data.labelled_spans(f"token = {signature}.")
+    assert [(s["kind"], s["start"], s["end"]) for s in spans] == [(personal_data.KINDS.index("secret"), 8, 350)]
+
+
 def test_every_speaker_gets_a_view(spark):
     # An invented exchange.
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, None, None, "late")]
