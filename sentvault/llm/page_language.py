@@ -51,20 +51,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slots)), pa.array(slots), pa.array(counts[slots])], names=["lang", "slot", "n"])
 
 
-def fit_language_model(documents: DataFrame, max_rows: int = 8000, min_documents: int = 5) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-probabilities of their sequences, from at most ``max_rows`` labelled documents.
+def fit_language_model(documents: DataFrame, per_language: int = 2000, min_documents: int = 5) -> tuple[list[str], np.ndarray]:
+    """Languages and the log-probabilities of their sequences, from about ``per_language`` labelled documents of each at most.
 
-    Languages with fewer than ``min_documents`` of them are left out.
+    Languages with fewer than ``min_documents`` in the whole table are left out.
     """
-    known = documents.select(F.lower("lang").alias("lang"), "text", "doc_id").filter("lang is not null and length(text) > 0")
-    ids = known.select("lang", "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    ids = stored(ids.filter("doc_id is not null").distinct(), "language-sample")
-    langs = sorted(r["lang"] for r in ids.groupBy("lang").count().filter(F.col("count") >= min_documents).collect())
-    sample = known.join(F.broadcast(ids), ["doc_id", "lang"]).select("lang", "text")  # bounded by max_rows
+    known = documents.select(F.lower("lang").alias("lang"), "text", "doc_id").filter("lang is not null and length(text) > 0 and doc_id is not null")
+    sizes = stored(known.groupBy("lang").count().filter(F.col("count") >= min_documents), "language-sizes")
+    langs = sorted(r["lang"] for r in sizes.select("lang").collect())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = known.join(F.broadcast(sizes), "lang").filter(place * F.col("count") < per_language).select("lang", "text")
     counts = np.full((len(langs), SLOTS), 0.5)
     for r in sample.mapInArrow(_count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toLocalIterator():
-        if r["lang"] in langs:
-            counts[langs.index(r["lang"]), r["slot"]] += r["n"]
+        counts[langs.index(r["lang"]), r["slot"]] += r["n"]
     return langs, np.log(counts / counts.sum(1, keepdims=True))
 
 

@@ -200,6 +200,12 @@ def test_language_from_text_and_markup(spark):
     assert len(got) == 42 and all(lang[i] == ("en" if i % 2 else "de") for i in range(40)) and lang[51] == "de"
 
 
+def test_rare_languages_stay_candidates(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'the house and the sea' as text", "if(id % 2000 = 0, 'de', 'en') as lang")
+    langs, _ = page_language.fit_language_model(docs)
+    assert langs == ["de", "en"]
+
+
 def test_personal_data(spark):
     # The addresses, numbers and the token are made up for this test.
     text = "mail a.b@x.example.com or +1 (434) 555-2368 é 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111"
