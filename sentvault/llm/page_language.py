@@ -92,7 +92,7 @@ def page_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     langs, log_p = fit_language_model(documents)
     if not langs:
         raise ValueError("no language has enough labelled documents")
-    declared = F.lower(F.regexp_extract(F.substring("html", 1, 20_000), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2})\b", 1))
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2})\b", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(declared, F.lit("")).alias("declared"), F.col("html").cast("string").alias("html"))
     scored = rows.mapInArrow(_scorer(log_p), "page_id long, url string, declared string, evidence array<double>")
     host = host_of(F.col("url"))

@@ -192,12 +192,13 @@ def test_language_from_text_and_markup(spark):
     docs = [(i, (english if i % 2 else german) * 3, "en" if i % 2 else "de") for i in range(40)]
     page = lambda lang, text: f"<html lang={lang}><article><p>{text * 3}</article>"
     pages = [(i, f"http://h{i % 3}.org/", page("en", english) if i % 2 else page("de", german)) for i in range(40)]
-    pages += [(50, None, None), (51, "http://h1.org/", "<html lang='de'>")]
+    pages += [(50, None, None), (51, "http://h1.org/", "<html lang='de'>"), (52, None, f"<!--{' ' * 30_000}--><html lang='de'>")]
     got = page_language.page_languages(
         spark.createDataFrame(pages, "page_id long, url string, html string"), spark.createDataFrame(docs, DOCS + ", lang string")
     ).collect()
     lang = {r.page_id: r.lang for r in got}
-    assert len(got) == 42 and all(lang[i] == ("en" if i % 2 else "de") for i in range(40)) and lang[51] == "de"
+    assert len(got) == 43 and all(lang[i] == ("en" if i % 2 else "de") for i in range(40)) and lang[51] == "de"
+    assert {r.page_id: r.declared_lang for r in got}[52] == "de"
 
 
 def test_rare_languages_stay_candidates(spark):
