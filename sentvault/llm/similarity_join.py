@@ -148,7 +148,7 @@ def _near_links(limit: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
             ids, side = rows["id"].to_numpy(), rows["side"].to_numpy()
-            bits = np.stack([rows[b].to_numpy() for b in _BIT_NAMES], 1)
+            bits = np.stack([rows[b].to_numpy() for b in _BIT_NAMES], 1).view(np.uint64)  # signed numbers lose their sign when counted
             left = _group_ends(rows["path"].to_numpy()) - np.arange(len(ids))
             roots, at, step = np.arange(len(ids)), np.arange(len(ids)), 1
             while len(at := at[left[at] > step]):

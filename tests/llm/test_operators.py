@@ -68,6 +68,16 @@ def test_similarity_join_equals_brute_force(spark):
         assert got == root
 
 
+def test_pairs_just_similar_enough_are_found(spark):
+    rows = []
+    for g in range(400):
+        base = _words(g, 224)  # 220 shingles
+        # Cutting c words at the end leaves 220 - c of 220 shingles.
+        rows += [(2 * g, " ".join(base)), (2 * g + 1, " ".join(base[: 224 - 33 - g % 11]))]
+    got = similarity_join.similarity_groups(spark.createDataFrame(rows, DOCS)).filter("n_links = 1").count()
+    assert got >= 0.99 * len(rows)
+
+
 def test_all_links_of_a_large_group_count(spark, monkeypatch):
     base = _words(1, 100)
     docs = spark.createDataFrame([(i, " ".join([*base, f"end{i}"])) for i in range(150)] + [(150, " ".join([*base, "end0"]))], DOCS)
