@@ -5,12 +5,15 @@ Every job takes (spark, tables_dir) and reads ``<tables_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentvault.llm import (
+    centroid_clusters,
     dialogue_views,
     exact_copies,
     host_trust,
@@ -20,8 +23,12 @@ from sentvault.llm import (
     piece_sampling,
     quality_rules,
     similarity_join,
+    toxicity,
+    vector_codes,
     web_text,
 )
+from sentvault.llm.common import stored
+from sentvault.operators.skew import join_per_key
 
 #: Address rules of the page filter.
 PAGE_RULES = [
@@ -101,3 +108,35 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as often as the temperature mix of its source asks, with its pass and block."""
     docs = _table(spark, tables_dir, "documents")
     return mixing.mixed(docs).select("doc_id", "source", "weight", "epoch", "position", F.col("mix_block").alias("block"))
+
+
+def _digest(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector, its squared distance from the centroid, and both summed up."""
+    found, centroids = centroid_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    found = stored(found, "cluster-members")
+    digests = spark.createDataFrame([(i, _digest(c)) for i, c in enumerate(centroids)], "cluster int, centroid_sha256 string")
+    totals = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(digests, "cluster")
+    totals = totals.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # one row a cluster
+    return found.join(F.broadcast(totals), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every vector, its squared error, and the error summed over the vectors of its label."""
+    found, books = vector_codes.encode_vectors(_table(spark, tables_dir, "embeddings"))
+    keyed = stored(found.withColumn("is_labelled", F.col("label").isNotNull()).fillna(0, ["label"]), "code-members")
+    totals = keyed.groupBy("is_labelled", "label").agg(F.sum("error").alias("label_error"))
+    return join_per_key(keyed, totals, ["is_labelled", "label"], F.pmod(F.xxhash64("vec_id"), F.lit(256))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a machine trained on three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").filter(~toxicity.held_out(F.col("doc_id")))
+    scores = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, labels))
+    return scores.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
