@@ -6,7 +6,9 @@ turns stay as they are.  Only the assistant's words are to be learned; ``learn``
 holds their spans, in characters of ``text``, end exclusive.
 
 A conversation is rendered in parts of ``TURNS`` turn numbers, so its length is not
-bounded by one task's memory; its parts in order are the whole dialogue.
+bounded by one task's memory.  Every part begins with the conversation's first system
+turn, so that it can be learned from alone; apart from that, the parts in order are the
+whole dialogue.
 
 Defined results for odd input: repeated rows count once; turns of one number are
 ordered by role and text; a turn without a number comes after the others, as a part
@@ -43,6 +45,8 @@ def dialogue_views(messages: DataFrame) -> DataFrame:
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     ).distinct()
     speakers = said.filter("role != 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
+    system = said.filter("role = 'system' and turn is not null").groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text")).alias("system"))
+    speakers = speakers.join(system, speakers.conv_id.eqNullSafe(system.conv_id), "left").drop(system.conv_id)
     unnumbered = -1 - F.shiftrightunsigned(F.xxhash64("role", "text"), 1)
     part = F.coalesce(F.floor(F.col("turn") / TURNS), unnumbered).alias("part")
     parts = said.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
@@ -59,8 +63,11 @@ def dialogue_views(messages: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("size"), F.array().cast("array<struct<start:int,end:int>>").alias("learn"))
     lines = F.transform("turns", lambda t: F.concat(_header(F.col("speaker"), t["role"]), t["text"], F.lit("\n")))
-    return parts.join(speakers, parts.conv_id.eqNullSafe(speakers.conv_id)).select(
-        parts.conv_id,
+    views = parts.join(speakers, parts.conv_id.eqNullSafe(speakers.conv_id)).select(parts.conv_id, "speaker", "part", "turns", "system")
+    is_missing = F.col("system").isNotNull() & ~F.array_contains("turns", F.col("system"))
+    views = views.withColumn("turns", F.when(is_missing, F.concat(F.array("system"), "turns")).otherwise(F.col("turns")))
+    return views.select(
+        "conv_id",
         "speaker",
         "part",
         F.size("turns").alias("n_turns"),

@@ -13,7 +13,8 @@ that the source repeated least is passed over exactly once: no document is lost.
 
 The sources' sizes stay in Spark: each bisection step is one small aggregation,
 so there may be any number of them.  Null sources form one source named ``""``;
-documents without words take part with their block.
+documents without words take part with their block.  Repeated rows and null ids take part
+as rows of their own; an empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -90,7 +91,6 @@ def mixing_plan(
         "mixing-blocks",
     )
     sizes = blocks.groupBy("mix_source").agg(F.sum("n_words").alias("n_words"))
-    total = F.sum("n_words").over(Window.partitionBy())
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
     shares = sizes.filter("n_words > 0").withColumn("log_share", F.log(F.col("n_words") / F.lit(float(max(total, 1)))))
     mix = _exponent(shares, max_repeats, entropy, budget)
@@ -125,10 +125,15 @@ def mixing_plan(
 def mixed(docs: DataFrame, **limits) -> DataFrame:
     """Every document as often as its source's weight asks, with its pass and block.
 
-    Columns: those of ``docs``, then mix_source, mix_block, weight, epoch,
-    position.  Reading by epoch, position and source gives the training order.
+    Columns: those of ``docs``, then mix_source, mix_block, mix_weight, mix_epoch,
+    mix_position; columns of ``docs`` with these names are replaced.  Reading by
+    mix_epoch, mix_position and mix_source gives the training order.
     """
     plan = stored(mixing_plan(docs, **limits), "mixing-plan")
-    return _dealt(docs).join(plan, ["mix_source", "mix_block"]).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "mix_source", "mix_block", "weight", "epoch", "position"
-    )
+    added = [F.col(f"plan.{c}").alias(c if c.startswith("mix_") else f"mix_{c}") for c in plan.columns]
+    names = {"mix_source", "mix_block", "mix_weight", "mix_epoch", "mix_position"}
+    kept = [f"`{c}`" for c in docs.columns if c.lower() not in names]
+    # Each side is one struct, so no names clash.
+    rows = _dealt(docs).select("mix_source", "mix_block", F.struct(*kept).alias("row"))
+    blocks = plan.select("mix_source", "mix_block", F.struct("*").alias("plan"))
+    return rows.join(blocks, ["mix_source", "mix_block"]).select(*[F.col(f"row.{c}") for c in kept], *added)

@@ -8,8 +8,12 @@ themselves.  The host gives the prior: the languages of its pages, smoothed by
 those of its parent domain, these by those of the address suffix, and these by
 those of all pages.  All such counts are grouped aggregations over every page.
 
-Pages without text are judged by markup and host alone; null addresses share one
-prior; labelled documents without a text or language are left out.
+A page's own text does not count in its host's prior.
+
+Pages without text are judged by markup and host alone and count nowhere; null addresses
+share one prior; labelled documents without a text or language are left out; without any
+language to choose from every page's is null; texts of any length are read whole;
+repeated rows are judged each; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -90,13 +94,15 @@ def _scorer(log_p: np.ndarray):
 def page_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     """page_id, url, host, lang, probability, text_lang (by text alone) and declared_lang of every page."""
     langs, log_p = fit_language_model(documents)
-    if not langs:
-        raise ValueError("no language has enough labelled documents")
     declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2})\b", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(declared, F.lit("")).alias("declared"), F.col("html").cast("string").alias("html"))
-    scored = rows.mapInArrow(_scorer(log_p), "page_id long, url string, declared string, evidence array<double>")
     host = host_of(F.col("url"))
-    best = F.array_position("evidence", F.array_max("evidence")).cast("int")
+    if not langs:
+        none = [F.lit(None).cast(t).alias(c) for c, t in (("lang", "string"), ("probability", "double"), ("text_lang", "string"))]
+        return rows.select("page_id", "url", host.alias("host"), *none, F.nullif("declared", F.lit("")).alias("declared_lang"))
+    scored = rows.mapInArrow(_scorer(log_p), "page_id long, url string, declared string, evidence array<double>")
+    # The log-probabilities of a text are negative; without a text all are 0.
+    best = F.when(F.array_max("evidence") < 0, F.array_position("evidence", F.array_max("evidence")).cast("int"))
     scored = stored(
         scored.select(
             "*", host.alias("host"), F.regexp_replace(host, r"^[^.]*\.(?=.*\.)", "").alias("domain"), F.substring_index(host, ".", -1).alias("suffix"), best.alias("best")
@@ -110,22 +116,27 @@ def page_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     def counts(*keys: str) -> DataFrame:
         return scored.groupBy(*keys).agg(*by_lang).select(*keys, F.array(*[f"n{i}" for i in range(n)]).alias("counts"))
 
-    def smoothed(prior: str) -> F.Column:
-        whole = total(F.col("counts"))
-        return F.zip_with("counts", prior, lambda c, p: (c + BORROWED * p) / (whole + BORROWED))
+    def smoothed(others: F.Column, prior: F.Column) -> F.Column:
+        return F.zip_with(others, prior, lambda c, p: (c + BORROWED * p) / (total(others) + BORROWED))
 
-    overall = counts().first()["counts"]
+    overall = [c or 0.0 for c in counts().first()["counts"]]
     world = F.array(*[F.lit((c + 1) / (sum(overall) + n)) for c in overall])
-    suffixes = counts("suffix").withColumn("above", world).select("suffix", smoothed("above").alias("p0"))
-    domains = counts("suffix", "domain").join(suffixes, "suffix").select("domain", smoothed("p0").alias("p1"))
-    hosts = counts("domain", "host").join(domains, "domain").select("host", smoothed("p1").alias("prior"))
+    suffixes = counts("suffix").withColumnRenamed("counts", "in_suffix")
+    domains = counts("suffix", "domain").withColumnRenamed("counts", "in_domain").join(suffixes, "suffix").drop("suffix")
+    hosts = counts("domain", "host").withColumnRenamed("counts", "in_host").join(domains, "domain").drop("domain")
+    own = F.array(*[F.when(F.col("best") == i + 1, 1.0).otherwise(0.0) for i in range(n)])
+    prior = world
+    for level in ("in_suffix", "in_domain", "in_host"):
+        prior = smoothed(F.zip_with(level, own, lambda c, x: c - x), prior)
     # How often pages of each language declare each two-letter code: at most 677 rows.
     says = F.array(*[F.log((F.element_at("counts", i + 1) + 0.1) / F.lit(overall[i] + 0.1 * 677)) for i in range(n)])
     claims = counts("declared").select("declared", says.alias("claim"))
     joined = scored.join(stored(hosts, "page-language-priors"), "host").join(F.broadcast(claims), "declared")
+    joined = joined.withColumn("prior", prior)
     logs = F.zip_with(F.zip_with("evidence", "claim", lambda a, b: a + b), "prior", lambda a, p: a + F.log(p))
     chances = F.transform("logs", lambda x: F.exp(x - F.array_max("logs")))
-    name = lambda place: F.element_at(F.array(*[F.lit(x) for x in langs]), place.cast("int"))
+    # element_at alone does not give null for a null place.
+    name = lambda place: F.when(place.isNotNull(), F.element_at(F.array(*[F.lit(x) for x in langs]), place.cast("int")))
     return joined.withColumn("logs", logs).select(
         "page_id",
         "url",

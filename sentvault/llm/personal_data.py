@@ -41,10 +41,25 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![0-9])\(?[0-9](?:[\x20().-]{0,2}[0-9]){7,18}(?![0-9])")
 _SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,}+")
 
-#: Leading digits of payment card issuers; calling codes of large countries; frequent domain suffixes.
-ISSUERS = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65", "35")
-CALLING_CODES = ("1", "33", "34", "39", "44", "49", "52", "55", "61", "81", "86", "91")
-SUFFIXES = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "it", "uk")
+#: Leading digits of payment card issuers: Visa, Mastercard, American Express, Diners Club, Discover, JCB, UnionPay, Maestro, Mir.
+ISSUERS = re.compile(
+    "4|5[1-5]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720|3[47]|30[0-5]|309|36|3[89]|6011|64[4-9]|65|352[89]|35[3-8]|62|81|5018|5020|5038|589[03]|6304|67|220[0-4]"
+)
+#: Country calling codes.
+CALLING_CODES = re.compile(
+    "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|21[1-368]|2[234][0-9]|25[0-8]|26[0-9]|29[01789]|35[0-9]|37[0-8]|38[0-35-79]|42[013]"
+    "|50[0-9]|59[0-9]|67[02-9]|68[0-35-9]|69[0-2]|800|808|85[02356]|87[0-9]|88[0-36]|96[0-8]|97[0-79]|99[2-68]"
+)
+#: Top-level domains: the sponsored and the most used generic ones; any two letters are a country's.
+SUFFIXES = frozenset(
+    """
+    aero app arpa asia art bank bid biz blog cat cloud club codes com company coop design dev digital edu email events
+    expert finance fun global gov group guru help host info ink int jobs law life link live ltd media mil mobi museum name
+    net network news ngo one ong online org page photos post press pro pub rocks school services shop site social software
+    solutions space store studio support systems team tech tel today tools top travel video vip website wiki work works
+    world xyz zone
+    """.split()
+)
 #: Words that announce each kind.
 CONTEXT = {
     "email": re.compile(r"mail|contact|write|correo|kontakt", re.I),
@@ -99,13 +114,14 @@ def _votes(text: str, kind: str, start: int, end: int, strict: bool) -> list[int
         shape, check, known = say(0.15 <= spread <= 0.8, not digits), say(letters >= 12, letters < 8), 0
     elif kind == "card":
         shape, check = say(strict or len(digits) == 16, len(digits) < 13), say(_luhn(digits), True)
-        known = say(digits.startswith(ISSUERS), True)
+        known = say(ISSUERS.match(digits), True)
     elif kind == "phone":
         shape = say(strict or len(re.findall("[0-9]+", span)) >= 3, digits == span)
-        check, known = say(9 <= len(digits) <= 11, len(digits) > 13), say(strict and digits.startswith(CALLING_CODES), False)
+        check, known = say(9 <= len(digits) <= 11, len(digits) > 13), say(strict and CALLING_CODES.match(digits), strict)
     else:
         shape, check = say(strict, True), say(strict, True)
-        known = say(span.rpartition(".")[2].lower() in SUFFIXES, False) if kind == "email" else 0
+        suffix = span.rpartition(".")[2].lower()
+        known = say(suffix in SUFFIXES or len(suffix) == 2 and suffix.isalpha(), False) if kind == "email" else 0
     context = say(CONTEXT[kind].search(text, max(0, start - 40), start), False)
     alone = (not start or not text[start - 1].isalnum()) and (end == len(text) or not text[end].isalnum())
     return [shape, check, known, context, say(alone, True)]

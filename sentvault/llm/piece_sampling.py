@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ from pyspark.sql import functions as F
 
 from sentvault.llm.shingles import mixed
 
-#: Characters of text that are segmented at once; bounds a task's memory.
-PIECE = 1 << 22
+#: Characters of text that are segmented at once.  Longer texts are taken in runs of whole units, so this bounds a task's memory.
+PIECE = 1 << 20
 
 _U = np.uint64
 _BASE, _SPREAD = _U(0x9E3779B97F4A7C15), _U(0xD6E8FEB86659FD93)
@@ -149,14 +150,30 @@ class PieceSampler:
 
     def encode(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All texts' piece ids in a row, and where each text's begin (one more entry than texts)."""
-        found = [self.units.findall(" " + t) if t else [] for t in texts]
+        return self._segment([self.units.findall(" " + t) if t else [] for t in texts], keys)
+
+    def encode_long(self, text: str, key: np.uint64) -> tuple[np.ndarray, bool]:
+        """The piece ids of one text of any length, and whether they spell it; the same ids as from ``encode``."""
+        ids, right, run, size, done = [], True, [], 0, 0
+        for unit in chain((m[0] for m in self.units.finditer(" " + text)), (None,)):
+            if unit is None or size >= PIECE:
+                ids.append(self._segment([run], np.array([key], np.uint64), done)[0])
+                right &= self.spelling(ids[-1]) == "".join(run).encode("utf-8", "surrogatepass")
+                done, run, size = done + len(run), [], 0
+            if unit is not None:
+                run.append(unit)
+                size += len(unit)
+        return np.concatenate(ids), right
+
+    def _segment(self, found: list[list[str]], keys: np.ndarray, done: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, for texts given as units, of which ``done`` came before."""
         counts = np.fromiter(map(len, found), np.int64, len(found))
         if not counts.sum():
-            return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
+            return np.zeros(0, np.int32), np.zeros(len(found) + 1, np.int64)
         kinds, units = pd.factorize(np.array([u for f in found for u in f], dtype=object))
         begin, limits, source, piece, first, last = self._lattice(units.tolist())
         starts = np.concatenate(([0], np.cumsum(counts)))
-        nth = np.arange(len(kinds)) - np.repeat(starts[:-1], counts)
+        nth = done + np.arange(len(kinds)) - np.repeat(starts[:-1], counts)
         state = mixed(np.repeat(keys, counts) + nth.astype(np.uint64) * _BASE)
         who, node, stop = np.arange(len(kinds)), last[kinds], first[kinds]
         steps = []
@@ -224,7 +241,7 @@ def load_sampler(model_file: str, sharpness: float = 1.0) -> PieceSampler:
     return PieceSampler([None if special[i] else model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids], byte_ids, sharpness)
 
 
-def _encoder(sampler: PieceSampler, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encoder(sampler: PieceSampler, seed: int, kept: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.cumsum(np.asarray(batch.column("size").fill_null(0)))
@@ -235,24 +252,32 @@ def _encoder(sampler: PieceSampler, seed: int) -> Callable[[Iterator[pa.RecordBa
                 part = batch.slice(row, end - row)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 keys = mixed(np.asarray(part.column("key")).view(np.uint64) + _U(seed))
-                ids, begins = sampler.encode(texts, keys)
-                whole = "".join(" " + t for t in texts if t).encode()
-                right = [True] * len(texts) if sampler.spelling(ids) == whole else [sampler.decode(ids[a:b]) == t for t, a, b in zip(texts, begins, begins[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids)), pa.array(right)],
-                    names=["doc_id", "pieces", "lossless"],
-                )
+                if len(texts) == 1 and len(texts[0]) > PIECE:
+                    ids, is_right = sampler.encode_long(texts[0], keys[0])
+                    begins, right = np.array([0, len(ids)]), [is_right]
+                else:
+                    ids, begins = sampler.encode(texts, keys)
+                    whole = "".join(" " + t for t in texts if t).encode()
+                    right = [True] * len(texts) if sampler.spelling(ids) == whole else [sampler.decode(ids[a:b]) == t for t, a, b in zip(texts, begins, begins[1:])]
+                pieces = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], pieces, pa.array(right)], names=[*kept, "pieces", "lossless"])
                 row = end
 
     return encode
 
 
-def encode_documents(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0) -> DataFrame:
-    """doc_id, pieces (sampled ids) and lossless (decoding gave the text back), one row per row of ``docs``."""
+def encode_documents(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0, epoch: str | None = None, kept: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns ``kept``, pieces (sampled ids) and lossless (decoding gave the text back), one row per row of ``docs``.
+
+    ``epoch`` names a column of ``docs`` that tells the passes over one document apart, so that each draws anew.
+    """
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
+        *kept,
         F.col("text").cast("string").alias("text"),
         F.length("text").alias("size"),
-        F.xxhash64("doc_id").alias("key"),
+        F.xxhash64("doc_id", *([epoch] if epoch else [])).alias("key"),
     )
-    return rows.mapInArrow(_encoder(load_sampler(model_file, sharpness), seed), "doc_id long, pieces array<int>, lossless boolean")
+    names = ["doc_id", *kept]
+    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in names)
+    return rows.mapInArrow(_encoder(load_sampler(model_file, sharpness), seed, names), f"{schema}, pieces array<int>, lossless boolean")

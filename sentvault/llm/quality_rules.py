@@ -21,7 +21,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from math import log2
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +58,14 @@ def _repeat_words(words: Column) -> Column:
         return let(F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(n.cast("long")))) - 1, lambda low: let(
             F.sort_array(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(
                 *[F.get(hashes, i + k) for k in range(WINDOW)]).bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long")))),
-            lambda keys: covered(keys, low, n)))
+            lambda keys: covered(hashes, keys, low, n)))
 
-    def covered(keys: Column, low: Column, n: Column) -> Column:
+    def covered(hashes: Column, keys: Column, low: Column, n: Column) -> Column:
         differs = lambda i: F.get(keys, i - 1).bitwiseXOR(F.get(keys, i)).bitwiseAND(F.bitwise_not(low))
-        again = F.when(n > 1, F.filter(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lambda i: differs(i) == 0))
+        place = lambda i: F.get(keys, i).bitwiseAND(low).cast("int")
+        # In very long texts the position leaves few bits for the hash, so the words decide.
+        same = lambda i: (differs(i) == 0) & reduce(and_, [F.get(hashes, place(i - 1) + k) == F.get(hashes, place(i) + k) for k in range(WINDOW)])
+        again = F.when(n > 1, F.filter(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), same))
         return let(again, lambda pairs: F.when(F.coalesce(F.size(pairs), F.lit(0)) <= 0, F.lit(0).cast("long")).otherwise(
             let(F.sort_array(F.concat(
                 F.transform(pairs, lambda i: F.get(keys, i - 1).bitwiseAND(low)),
@@ -143,6 +148,7 @@ class DecisionList:
 def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Features of at most ``max_rows`` labelled documents, chosen by the hash of their id.
 
+    Documents that fail the base rule are left out: no learned rule is needed for them.
     Columns: poor (0 or 1), part (0 to grow rules, 1 to prune them), one column
     per feature.
     """
@@ -153,7 +159,7 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int) -> Da
     )
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # bounded by max_rows
     part = (F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(3)) == 0).cast("int").alias("part")
-    return stored(with_statistics(found).select("poor", part, *[feature(f).alias(f) for f in FEATURES]), "quality-labels")
+    return stored(with_statistics(found).filter(~base_failed()).select("poor", part, *[feature(f).alias(f) for f in FEATURES]), "quality-labels")
 
 
 def learn_rules(

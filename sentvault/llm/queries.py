@@ -107,7 +107,8 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as often as the temperature mix of its source asks, with its pass and block."""
     docs = _table(spark, tables_dir, "documents")
-    return mixing.mixed(docs).select("doc_id", "source", "weight", "epoch", "position", F.col("mix_block").alias("block"))
+    names = ("weight", "epoch", "position", "block")
+    return mixing.mixed(docs).select("doc_id", "source", *[F.col(f"mix_{c}").alias(c) for c in names])
 
 
 def _digest(numbers: np.ndarray) -> str:

@@ -9,7 +9,9 @@ undecided, such as a heading, a caption or a table row, the label of the nearest
 decided block of its article (of the page where the article has none).  An article
 without any decided block is content.
 
-Null and empty pages have no text.  Malformed markup is read as far as it goes.
+Null and empty pages have no text.  Malformed markup is read as far as it goes.  Pages
+of any length are read whole; a task holds one at a time.  Repeated rows and null ids
+each give a row; an empty table gives none; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -58,7 +60,8 @@ _CONTAINERS = BLOCK_TAGS - frozenset("p li dt dd tr td th thead tbody tfoot opti
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|svg|textarea|iframe|object|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|template|textarea|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b(?:[^>]*[^>/])?>.*?(?:</svg\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-zA-Z][^>]*(?:>|\Z)",
     re.S | re.I,
@@ -67,7 +70,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?
 _NOT_SHOWN = re.compile(r"(?<![\w-])display\s*:\s*none\b", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
-LONG, SHORT = 80, 25
+LONG = 80
 DENSE, LINKED = 0.2, 0.4
 #: What containers say of a block: nothing; an outer one has a furniture name; its own has; one is furniture by its tag or hidden.
 PLAIN, OUTER, NAMED, SURE = range(4)

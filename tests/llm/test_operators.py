@@ -123,6 +123,13 @@ def test_mix_flattens_sources_without_losing_documents(spark):
     assert mixing.mixed(spark.createDataFrame([], DOCS + ", source string")).count() == 0
 
 
+def test_mix_keeps_columns_named_like_its_own(spark):
+    frame = spark.createDataFrame([(i, "a b", "s", f"w{i}", i) for i in range(50)], DOCS + ", source string, weight string, epoch int")
+    again = mixing.mixed(mixing.mixed(frame))
+    assert again.columns == [*frame.columns, "mix_source", "mix_block", "mix_weight", "mix_epoch", "mix_position"]
+    assert {(r.doc_id, r.weight, r.epoch) for r in again.collect()} == {(i, f"w{i}", i) for i in range(50)}
+
+
 def test_pieces_restore_every_text_and_repeat_by_key():
     sampler = piece_sampling.load_sampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello  world,\n\n a▁b \U0001f600", "", " ", "x" * 5000, "tail \n", "...,!? a.b"]
@@ -134,6 +141,24 @@ def test_pieces_restore_every_text_and_repeat_by_key():
         assert (sampler.encode([text], keys[i : i + 1])[0] == own).all()
 
 
+def test_long_texts_are_segmented_in_runs_with_the_same_result(spark, monkeypatch):
+    sampler = piece_sampling.load_sampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "Some words, (and marks)  with\n\nspaces; é " * 300 + "x" * 700
+    key = np.array([7], np.uint64)
+    whole = sampler.encode([text], key)[0]
+    monkeypatch.setattr(piece_sampling, "PIECE", 500)
+    ids, right = sampler.encode_long(text, key[0])
+    assert right and (ids == whole).all()
+
+
+def test_each_pass_over_a_document_draws_anew(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = spark.createDataFrame([(1, "some ordinary words to segment " * 5, e) for e in (1, 1, 2)], DOCS + ", epoch int")
+    got = piece_sampling.encode_documents(rows, model, sharpness=0.3, epoch="epoch", kept=("epoch",)).collect()
+    first, again, second = (r.pieces for r in sorted(got, key=lambda r: r.epoch))
+    assert first == again != second and all(r.lossless for r in got)
+
+
 def test_pieces_are_drawn_from_the_lattice_of_the_whole_text():
     sampler = piece_sampling.load_sampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     text = ' a@www.example.com, (word) "x" 1.5,2'
@@ -167,6 +192,11 @@ def test_main_text_without_furniture():
     assert web_text.main_text(None) == web_text.main_text("<p") == ""
 
 
+def test_drawings_are_left_out_and_formulas_read():
+    page = "<article><p>Before <svg class='i'/> it <svg width=2><text>drawn</text></svg> is <math/><math><mi>x</mi></math> after</article>"
+    assert web_text.main_text(page) == "Before it is x after"
+
+
 def test_main_text_in_containers_whose_attributes_only_resemble_furniture():
     text = "It was one of the days that we had to go to the sea with all of them, and it was good for us."
     for kept in ('style="overflow:hidden"', 'class="overflow-hidden"', 'class="has-sidebar"', 'class="content no-sidebar"', 'aria-hidden="false"'):
@@ -211,6 +241,19 @@ def test_language_from_text_and_markup(spark):
     assert {r.page_id: r.declared_lang for r in got}[52] == "de"
 
 
+def test_pages_without_text_do_not_vote_and_empty_tables_have_results(spark):
+    english, german = "the house and the sea with all of them ", "das haus und die see mit allen von ihnen "
+    docs = spark.createDataFrame([(i, (english if i % 2 else german) * 3, "en" if i % 2 else "de") for i in range(40)], DOCS + ", lang string")
+    pages = [(i, f"http://h{i % 3}.org/", f"<html lang=en><article><p>{english * 3}</article>") for i in range(40)]
+    pages += [(100 + i, "http://silent.org/", "<html lang=en><nav>Menu</nav>") for i in range(60)] + [(200, "http://silent.org/", None)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = page_language.page_languages(frame, docs).collect()
+    assert {r.lang for r in got} == {"en"} and all((r.text_lang is None) == (r.page_id >= 100) for r in got)
+    assert page_language.page_languages(frame.limit(0), docs).count() == 0
+    nothing = page_language.page_languages(frame, docs.limit(0)).collect()
+    assert len(nothing) == 101 and {(r.lang, r.probability) for r in nothing} == {(None, None)} and nothing[0].declared_lang == "en"
+
+
 def test_rare_languages_stay_candidates(spark):
     docs = spark.range(20_000).selectExpr("id as doc_id", "'the house and the sea' as text", "if(id % 2000 = 0, 'de', 'en') as lang")
     langs, _ = page_language.fit_language_model(docs)
@@ -233,6 +276,19 @@ def test_long_credentials_are_found():
     assert [(s["kind"], s["start"], s["end"]) for s in spans] == [(personal_data.KINDS.index("secret"), 8, 350)]
 
 
+def test_long_dialogues_keep_their_system_turn(spark):
+    # An invented exchange.
+    n = 2 * dialogue_views.TURNS + 3
+    rows = [(1, 0, "system", "Be kind")] + [(1, i, "ann" if i % 2 else "bob", f"line {i}") for i in range(1, n)]
+    views = dialogue_views.dialogue_views(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for speaker, other in (("ann", "bob"), ("bob", "ann")):
+        parts = sorted((r for r in views if r.speaker == speaker), key=lambda r: r.part)
+        assert len(parts) == 3 and all(r.text.startswith("<|system|>\nBe kind\n") for r in parts)
+        want = "".join(f"<|assistant|>\n{t}\n" if who == speaker else f"<|user name={other}|>\n{t}\n" for _, _, who, t in rows[1:])
+        assert "".join(r.text.removeprefix("<|system|>\nBe kind\n") for r in parts) == want
+        assert [r.text[s.start : s.end] for r in parts for s in r.learn] == [t for _, _, who, t in rows if who == speaker]
+
+
 def test_every_speaker_gets_a_view(spark):
     # An invented exchange.
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, None, None, "late")]
