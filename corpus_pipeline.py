@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, tables_dir) and works on all that the stage before
 it kept.  Between stages the documents are written as Parquet and read again, so
 a failure repeats one stage at most.  All stages but the last return the columns of
-the documents they were given.
+the documents they were given; the source mix adds their training order.
 
     import corpus_pipeline
     corpus_pipeline.run(spark, "/data/tables").write.parquet("/data/pieces")
@@ -44,14 +44,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document as often as the weight of its source asks, at least once."""
-    return mixing.mixed(docs).select(_columns(docs))
+    """Every document as often as the weight of its source asks, at least once, with its place in the training order."""
+    return mixing.mixed(docs).select(*_columns(docs), "mix_epoch", "mix_position")
 
 
 def sampled_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every document."""
+    """The token ids of every document, drawn anew in every pass over its source."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return piece_sampling.encode_documents(docs, model)
+    return piece_sampling.encode_documents(docs, model, epoch="mix_epoch", kept=("mix_epoch", "mix_position"))
 
 
 STAGES = [
