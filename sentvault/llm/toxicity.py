@@ -49,6 +49,8 @@ RUN = 20
 LONGEST = 24
 #: Distinct words compared at once, and characters of text held at once; both bound a task's memory.
 WORDS, PIECE = 1 << 15, 1 << 20
+#: Words or sentences that training handles at once.
+ROWS = 1 << 13
 
 _WORD = re.compile(WORD)
 _OTHER = re.compile(r"[\W\d_]+")
@@ -174,13 +176,17 @@ def _summary(values: np.ndarray, text: np.ndarray, n: int, wordless: np.ndarray)
 
 def _separate(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by Newton's method; the last column of ``x`` is constant."""
-    w, inside = np.zeros(x.shape[1]), np.ones(len(x), bool)
+    w, inside = np.zeros(x.shape[1]), cost > 0
     for step in range(25):
-        some = x[inside]
-        weighted = some * cost[inside, None]
-        new = np.linalg.solve((weighted.T @ some).astype(np.float64) + np.eye(len(w)), (weighted.T @ y[inside]).astype(np.float64))
+        square, pull, rows = np.eye(len(w)), np.zeros(len(w)), np.flatnonzero(inside)
+        for a in range(0, len(rows), ROWS):
+            some = rows[a : a + ROWS]
+            weighted = x[some] * cost[some, None]
+            square += weighted.T @ x[some]
+            pull += weighted.T @ y[some]
+        new = np.linalg.solve(square, pull)
         w = new if step < 10 else (w + new) / 2
-        before, inside = inside, y * (x @ w.astype(np.float32)) < 1
+        before, inside = inside, (cost > 0) & (y * (x @ w.astype(np.float32)) < 1)
         if (before == inside).all():
             break
     return w
@@ -211,21 +217,30 @@ def _landmarks(words: list[str], number: np.ndarray, text: np.ndarray, toxic: np
     return [words[i] for i in [*order[: n // 2], *others[: n - n // 2]]]
 
 
-def _likeness(words: list[str], table: np.ndarray) -> np.ndarray:
-    """The kernel of each word with the landmarks whose sequence weights are the columns of ``table``."""
-    known, out = table.any(1), np.zeros((len(words), table.shape[1]), np.float32)
-    for a in range(0, len(words), WORDS):
-        some = words[a : a + WORDS]
-        sizes = np.array([len(w) for w in some])
-        owner = np.repeat(np.arange(a, a + len(some)), sizes)
-        letter = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        for slots, weights in _sequences(some):
-            at = np.flatnonzero(known[slots] & (weights > 0))
-            for nth in range(int(letter[at].max(initial=-1)) + 1):
-                own = at[letter[at] == nth]
-                out[owner[own]] += table[slots[own]] * weights[own, None]
-        out[a : a + WORDS] /= np.maximum(_LENGTHS[sizes], 1e-9)[:, None]
-    return out
+def _table(marks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each slot its row in the table that follows, or -1; the weight of each sequence in each landmark, scaled to it."""
+    found = [(slots[weights > 0], weights[weights > 0] / _LENGTHS[len(m)], i) for i, m in enumerate(marks) for slots, weights in _sequences([m])]
+    known = np.unique(np.concatenate([slots for slots, _, _ in found]))
+    place = np.full(SLOTS, -1, np.int32)
+    place[known] = np.arange(len(known))
+    table = np.zeros((len(known), len(marks)), np.float32)
+    for slots, weights, i in found:
+        np.add.at(table[:, i], place[slots], weights)
+    return place, table
+
+
+def _likeness(words: list[str], place: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The kernel of each word with each landmark of the table."""
+    sizes = np.array([len(w) for w in words])
+    owner = np.repeat(np.arange(len(words)), sizes)
+    letter = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    out = np.zeros((len(words), table.shape[1]), np.float32)
+    for slots, weights in _sequences(words):
+        at = np.flatnonzero((place[slots] >= 0) & (weights > 0))
+        for nth in range(int(letter[at].max(initial=-1)) + 1):
+            own = at[letter[at] == nth]
+            out[owner[own]] += table[place[slots[own]]] * weights[own, None]
+    return out / np.maximum(_LENGTHS[sizes], 1e-9).astype(np.float32)[:, None]
 
 
 def train(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds: int = 5, seed: int = 5) -> Machine:
@@ -245,18 +260,18 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds: int
     counted = single[sentence]
     own = _landmarks(list(words), number[counted], text[sentence[counted]], toxic, landmarks, seed)
 
-    table = np.zeros((SLOTS, len(own)), np.float32)
-    for i, word in enumerate(own):
-        for slots, weights in _sequences([word]):
-            np.add.at(table[:, i], slots, weights / _LENGTHS[len(word)])
+    place, table = _table(own)
     values, vectors = np.linalg.eigh((table.T @ table).astype(np.float64))
-    whitened = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    by_word = (_likeness(list(words), table) @ whitened).astype(np.float32)
-    x = np.ones((len(firsts), by_word.shape[1] + 1), np.float32)
+    whitened = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
+    x = np.ones((len(firsts), whitened.shape[1] + 1), np.float32)
     x[:, :-1] = 0
-    for a in range(RUN):
-        at = np.flatnonzero(nth == a)
-        x[sentence[at], :-1] += by_word[number[at]]
+    by_word = np.argsort(number, kind="stable")
+    ends = np.searchsorted(number[by_word], np.arange(0, len(words) + ROWS, ROWS))
+    for chunk, (a, b) in enumerate(zip(ends, ends[1:])):
+        like = _likeness(list(words[chunk * ROWS : (chunk + 1) * ROWS]), place, table) @ whitened
+        for n in range(RUN):
+            at = by_word[a:b][nth[by_word[a:b]] == n]
+            x[sentence[at], :-1] += like[number[at] - chunk * ROWS]
 
     is_toxic = toxic[text] == 1
     used = single.copy()
@@ -265,7 +280,7 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds: int
         cost = 1 / np.maximum(np.bincount(text[used], minlength=len(texts)), 1)[text]
         for side in (is_toxic, ~is_toxic):
             cost[side] *= 3000 / cost[side & used].sum()
-        w = _separate(x[used], np.where(is_toxic, 1, -1).astype(np.float32)[used], cost[used].astype(np.float32))[:-1]
+        w = _separate(x, np.where(is_toxic, 1, -1).astype(np.float32), np.where(used, cost, 0).astype(np.float32))[:-1].astype(np.float32)
         value = x[:, :-1] @ w
         usual = np.quantile(value[~is_toxic & single], 0.998)
         if not (is_toxic & single & (value > usual)).any():
@@ -273,10 +288,12 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds: int
         used = single & (~is_toxic | (value > usual))
     summary = _summary(value, text, len(texts), np.ones(3))
     curve = _curve(summary[spoken], toxic[spoken])
-    return Machine((table @ (whitened @ w)).astype(np.float32), summary[spoken & (toxic == 0)].mean(0), curve)
+    weights = np.zeros(SLOTS, np.float32)
+    weights[place >= 0] = table @ (whitened @ w)
+    return Machine(weights, summary[spoken & (toxic == 0)].mean(0), curve)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, toxic_documents: int = 2000, clean_documents: int = 4000, characters: int = 8000) -> Machine:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, toxic_documents: int = 1500, clean_documents: int = 3000, characters: int = 6000) -> Machine:
     """Train on at most so many toxic and clean documents, chosen by the hash of their ids.
 
     Of a longer document a stretch of ``characters``, at a place drawn by the same hash, is trained on.

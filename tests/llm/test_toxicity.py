@@ -39,12 +39,8 @@ def _kernel(a, b):
 def test_likeness_equals_the_kernel():
     words = ["idle", "middle", "puddle", "pudxdle", "abc", "", "aaaaaa", "straßenbahn"]
     marks = ["puddle", "middle", "aaaaa"]
-    table = np.zeros((toxicity.SLOTS, len(marks)), np.float32)
-    for i, mark in enumerate(marks):
-        for slots, weights in toxicity._sequences([mark]):
-            np.add.at(table[:, i], slots, weights / toxicity._LENGTHS[len(mark)])
     want = [[_kernel(w, m) for m in marks] for w in words]
-    assert np.allclose(toxicity._likeness(words, table), want, atol=1e-5)
+    assert np.allclose(toxicity._likeness(words, *toxicity._table(marks)), want, atol=1e-5)
 
 
 def test_machine_finds_altered_insults_in_unseen_texts():
