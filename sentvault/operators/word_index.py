@@ -20,14 +20,18 @@ def _part(word: Column, parts: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(parts)).cast("int")
 
 
+def words_in(line: Column) -> Column:
+    """The words of a line in their order, lower-cased; null for a null line."""
+    return F.transform(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), F.lower)
+
+
 def word_entries(rows: DataFrame) -> DataFrame:
     """``word, filename, linenum, n_times``: one row per word of each row; rows without words give none.
 
     Words are counted inside their row: sorted, equal ones stand together, and
     the distance from one word's first place to the next word's is its count.
     """
-    cut = F.regexp_extract_all(F.col("line"), F.lit(WORD), F.lit(0))
-    sorted_words = rows.select("filename", "linenum", F.array_sort(F.transform(cut, F.lower)).alias("_w")).where(F.size("_w") > 0)
+    sorted_words = rows.select("filename", "linenum", F.array_sort(words_in(F.col("line"))).alias("_w")).where(F.size("_w") > 0)
     is_first = lambda i: (i == 0) | (F.get("_w", i) != F.get("_w", i - 1))
     firsts = sorted_words.withColumn("_at", F.filter(F.sequence(F.lit(0), F.size("_w") - 1), is_first))
     nexts = F.concat(F.slice("_at", F.lit(2), F.size("_at")), F.array(F.size("_w")))

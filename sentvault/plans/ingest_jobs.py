@@ -22,6 +22,7 @@ from sentvault.operators.ingest import (
     text_rows,
 )
 from sentvault.operators.numbering import number_lines
+from sentvault.operators.version_order import sentence_moves
 from sentvault.operators.skew import join_per_key
 from sentvault.session import cut_lineage, fresh_dir
 from sentvault.sources import tables
@@ -109,6 +110,20 @@ def version_text_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def version_sentence_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences that each text version moved or kept in their order, against the version before it.
+
+    Only ids are put in order by name; the two texts then meet by id, so a name with
+    many versions is no hot key.
+    """
+    tv = tables.text_versions(spark, tables_dir)
+    in_order = Window.partitionBy("name").orderBy("written_at", "text_id")
+    order = tv.select("text_id", F.lag("text_id").over(in_order).alias("old_id")).where("old_id is not null")
+    sentences = tv.select("text_id", F.coalesce(text_sentences(F.col("body")), F.array().cast("array<string>")).alias("after"))
+    old = sentences.select(F.col("text_id").alias("old_id"), F.col("after").alias("before"))
+    return sentence_moves(sentences.join(order, "text_id").join(old, "old_id"))
+
+
 def version_writes(versions: DataFrame) -> DataFrame:
     """Sentence writes of text versions, versioned by (written_at, text_id)."""
     return text_rows(versions, "body", "name", "written_at", "text_id").select(
@@ -120,25 +135,25 @@ def version_writes(versions: DataFrame) -> DataFrame:
     )
 
 
-def ingest_text_versions(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def ingest_text_versions(spark: SparkSession, tables_dir: str, store_root: str | None = None, buckets: int | None = None) -> DataFrame:
     """Apply all text versions in save order to an empty store; one row per final key.
 
     Save-order application is a last-writer-wins merge per key on the
     version (written_at, text_id), so no version has to wait for another.
     """
     final = keep_latest(version_writes(tables.text_versions(spark, tables_dir)))
-    store = SentenceStore(spark, store_root or fresh_dir(spark, "text-versions-store"))
+    store = SentenceStore(spark, store_root or fresh_dir(spark, "text-versions-store"), buckets)
     store.write(final)
     return store.scan()
 
 
-def store_upsert(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def store_upsert(spark: SparkSession, tables_dir: str, store_root: str | None = None, buckets: int | None = None) -> DataFrame:
     """Upsert the latest version of each named text onto the existing store."""
     tv = tables.text_versions(spark, tables_dir)
     latest_ids = tv.groupBy("name").agg(F.max_by("text_id", F.struct("written_at", "text_id")).alias("text_id"))
     latest = tv.join(latest_ids.select("text_id"), "text_id", "left_semi")
     rows = text_rows(latest, "body", "name").select(F.col("name").alias("filename"), "linenum", "line")
-    store = SentenceStore(spark, store_root or fresh_dir(spark, "upsert-store"))
+    store = SentenceStore(spark, store_root or fresh_dir(spark, "upsert-store"), buckets)
     store.write(tables.stored_sentences(spark, tables_dir))
     store.upsert(cut_lineage(rows))
     return store.scan()
@@ -217,7 +232,7 @@ def pick_hot_call(calls: DataFrame, lines: DataFrame) -> int | None:
 
 
 def ingest_call(
-    spark: SparkSession, tables_dir: str, call_id: int | None = None, store_root: str | None = None
+    spark: SparkSession, tables_dir: str, call_id: int | None = None, store_root: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Ingest one call into a copy of the store and return the call's rows.
 
@@ -232,7 +247,7 @@ def ingest_call(
         call_id = pick_hot_call(calls, lines)
     one = F.col("call_id") == F.lit(call_id)
     rows = cut_lineage(call_sentences(calls.where(one), lines.where(one)).select("filename", "linenum", "line"))
-    store = SentenceStore(spark, store_root or fresh_dir(spark, "ingest-call-store"))
+    store = SentenceStore(spark, store_root or fresh_dir(spark, "ingest-call-store"), buckets)
     store.write(tables.stored_sentences(spark, tables_dir))
     store.upsert(rows)
     return rows

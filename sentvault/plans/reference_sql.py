@@ -562,3 +562,70 @@ WITH w AS (
   SELECT filename, linenum, unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{N}]+')) AS word FROM stored_sentences)
 SELECT lower(word) AS word, filename, linenum, count(*)::BIGINT AS n_times FROM w GROUP BY ALL
 """
+
+WITHDRAW_PASSAGES_SQL = """
+SELECT filename, linenum, line FROM stored_sentences s
+WHERE NOT EXISTS (SELECT 1 FROM passage_requests r WHERE r.filename = s.filename AND s.linenum BETWEEN r.start_linenum AND r.stop_linenum)
+"""
+
+FIND_QUOTATIONS_SQL = rf"""
+WITH {VERSION_SENTENCES_CTE},
+p AS (
+  SELECT text_id, linenum AS text_linenum, [lower(w) FOR w IN regexp_extract_all(line, '[\p{{L}}\p{{M}}\p{{N}}]+')] AS w FROM version_sentences),
+q AS (
+  SELECT filename, linenum, [lower(w) FOR w IN regexp_extract_all(line, '[\p{{L}}\p{{M}}\p{{N}}]+')] AS w FROM stored_sentences),
+places AS (SELECT filename, linenum, w, unnest(range(len(w) - 3)) AS i FROM q WHERE len(w) >= 4)
+SELECT text_id, text_linenum, filename, linenum, min(i)::BIGINT AS word_pos
+FROM places JOIN (SELECT * FROM p WHERE len(w) >= 4) p ON places.w[i + 1 : i + 4] = p.w[1:4] AND places.w[i + 1 : i + len(p.w)] = p.w
+GROUP BY ALL
+"""
+
+DOCUMENT_KEYWORDS_SQL = rf"""
+WITH entries AS ({WORD_INDEX_SQL}),
+f AS (SELECT filename, word, sum(n_times)::BIGINT AS n_times FROM entries GROUP BY ALL),
+d AS (SELECT word, count(*) AS n_files FROM f GROUP BY word),
+s AS (
+  SELECT filename, word, n_times, n_files, round(n_times * ln((SELECT count(DISTINCT filename) FROM f)::DOUBLE / n_files), 6) AS score
+  FROM f JOIN d USING (word) WHERE n_files < (SELECT count(DISTINCT filename) FROM f))
+SELECT filename, rank, word, n_times, n_files, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY filename ORDER BY score DESC, word) AS rank FROM s) WHERE rank <= 10
+"""
+
+INGEST_SESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT call_id, host, called_at, name_arg, landed_at FROM ingest_calls),
+o AS (
+  SELECT *, called_at - lag(called_at) OVER (PARTITION BY host ORDER BY called_at, call_id) <= INTERVAL 30 MINUTE AS follows FROM c),
+n AS (
+  SELECT *, sum(CASE WHEN follows THEN 0 ELSE 1 END) OVER (PARTITION BY host ORDER BY called_at, call_id) AS nth FROM o)
+SELECT host, min(called_at) AS started_at, max(called_at) AS ended_at, count(*)::BIGINT AS n_calls,
+  count(DISTINCT name_arg)::BIGINT AS n_names, max(landed_at) AS last_landed_at
+FROM n GROUP BY host, nth
+"""
+
+ANSWERS_MISSING_CALLS_SQL = (
+    "WITH " + _valid_requests_cte() + """
+SELECT l.request_id, c.call_id, l.name, l.asked_at, c.called_at, c.landed_at
+FROM lookup_requests l JOIN requests r USING (request_id)
+JOIN (SELECT DISTINCT call_id, name_arg, called_at, landed_at FROM ingest_calls) c
+  ON c.name_arg = l.name AND c.called_at <= l.asked_at AND l.asked_at < c.landed_at
+WHERE r.valid
+"""
+)
+
+RANKED_SEARCH_SQL = rf"""
+WITH r AS (
+  SELECT filename, linenum, line, [lower(w) FOR w IN regexp_extract_all(line, '[\p{{L}}\p{{M}}\p{{N}}]+')] AS words
+  FROM ({INGEST_DOCUMENTS_SQL})),
+rows AS (SELECT * FROM r WHERE len(words) > 0),
+size AS (SELECT count(*) AS total, avg(len(words)) AS mean FROM rows),
+f AS (SELECT filename, linenum, len(words) AS l, word, count(*) AS f FROM (SELECT *, unnest(words) AS word FROM rows) GROUP BY ALL),
+n AS (SELECT word, count(*) AS n FROM f GROUP BY word),
+q AS (SELECT DISTINCT item_id, lower(unnest(regexp_extract_all(text, '[\p{{L}}\p{{M}}\p{{N}}]+'))) AS word FROM benchmark),
+s AS (
+  SELECT item_id, filename, linenum,
+    round(sum(ln(1 + (total - n + 0.5::DOUBLE) / (n + 0.5::DOUBLE)) * 2.2::DOUBLE * f / (f + 1.2::DOUBLE * (0.25::DOUBLE + 0.75::DOUBLE * l / mean))), 6) AS score
+  FROM q JOIN f USING (word) JOIN n USING (word), size GROUP BY ALL)
+SELECT item_id, rank, filename, linenum, line, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, filename, linenum) AS rank FROM s)
+JOIN rows USING (filename, linenum) WHERE rank <= 10
+"""

@@ -20,14 +20,14 @@ def _inputs(spark: SparkSession, tables_dir: str):
     )
 
 
-def replay_ingest_calls(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def replay_ingest_calls(spark: SparkSession, tables_dir: str, store_root: str | None = None, buckets: int | None = None) -> DataFrame:
     """Apply every ingest call in event-time order onto the stored table; the final store.
 
     The replay is written as a new store table and read back, so the result
     is computed once and survives executor loss.
     """
     calls, lines, stored = _inputs(spark, tables_dir)
-    store = SentenceStore(spark, store_root or fresh_dir(spark, "replay-store"))
+    store = SentenceStore(spark, store_root or fresh_dir(spark, "replay-store"), buckets)
     store.write(rp.replay(stored, rp.call_writes(calls, lines)))
     return store.scan()
 
@@ -108,7 +108,7 @@ class IncrementalIngest:
 
 
 def incremental_ingest(
-    spark: SparkSession, tables_dir: str, cut_time=None, work_root: str | None = None
+    spark: SparkSession, tables_dir: str, cut_time=None, work_root: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Two runs split at landing time ``cut_time`` (default: median landing time).
 
@@ -118,7 +118,7 @@ def incremental_ingest(
     if cut_time is None:
         cut_time = distinct_calls(calls).agg(F.percentile_approx("landed_at", 0.5).alias("t")).first()["t"]
     root = work_root or fresh_dir(spark, "incremental")
-    store = SentenceStore(spark, f"{root}/store")
+    store = SentenceStore(spark, f"{root}/store", buckets)
     store.write(stored)
     job = IncrementalIngest(spark, store, f"{root}/progress")
     landed = F.col("landed_at") <= F.lit(cut_time)

@@ -15,11 +15,13 @@ from sentvault.functions.text import render
 from sentvault.operators import lookup
 from sentvault.operators.ingest import document_sentences
 from sentvault.operators.word_index import read_index, write_index
-from sentvault.session import fresh_dir
+from sentvault.session import cut_lineage, fresh_dir
 from sentvault.sources import tables
 from sentvault.sources.store import SentenceStore
 
 PREVIEW_BLOCK_BITS = 12
+#: Orders to delete are joined within blocks of this many bits of numbers first.
+WITHDRAWN_BLOCK_BITS = 16
 
 
 def largest_document(rows: DataFrame) -> str | None:
@@ -37,25 +39,61 @@ def store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.conform(_stored(spark, tables_dir))
 
 
-def store_write(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def store_write(spark: SparkSession, tables_dir: str, store_root: str | None = None, buckets: int | None = None) -> DataFrame:
     """Write the shared documents' sentences as a new bucketed store and read it back."""
-    store = SentenceStore(spark, store_root or fresh_dir(spark, "documents-store"))
+    store = SentenceStore(spark, store_root or fresh_dir(spark, "documents-store"), buckets)
     store.write(document_sentences(tables.documents(spark, tables_dir)))
     return store.scan()
 
 
-def compact_store(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def compact_store(spark: SparkSession, tables_dir: str, store_root: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load the table into a store, rewrite it in sorted bucket layout, read it back.
 
     The rewrite is a new generation committed by one manifest rename, so
     readers see the old table or the new one, never a mix.
     """
-    store = SentenceStore(spark, store_root or fresh_dir(spark, "compact-store"))
+    store = SentenceStore(spark, store_root or fresh_dir(spark, "compact-store"), buckets)
     store.write(_stored(spark, tables_dir))
     store.compact()
     return store.scan()
 
 
+def _joined(passages: DataFrame, *keys: str) -> DataFrame:
+    """``filename, lo, hi``: the passages with those that overlap inside one of ``keys`` joined."""
+    in_order = Window.partitionBy(*keys).orderBy("lo", "hi")
+    reached = F.max("hi").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (reached.isNull() | (F.col("lo") > reached)).cast("bigint")
+    numbered = passages.withColumn("_new", begins).withColumn("_nth", F.sum("_new").over(in_order))
+    return numbered.groupBy(*keys, "_nth").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).select(
+        "filename", "lo", "hi", F.shiftright("lo", WITHDRAWN_BLOCK_BITS).alias("_blk")
+    )
+
+
+def without_passages(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """``rows`` less those that any order (``filename, lo, hi``, both bounds included) covers.
+
+    Orders that overlap are joined first, near ones before all of a document, so a
+    row meets one order at most, however many ask for it.
+    """
+    orders = orders.where("filename is not null and lo <= hi").distinct()
+    near = _joined(orders.withColumn("_blk", F.shiftright("lo", WITHDRAWN_BLOCK_BITS)), "filename", "_blk")
+    passages = _joined(near.drop("_blk"), "filename").withColumn("request_id", F.xxhash64("filename", "lo")).drop("_blk")
+    covered = lookup.passages(cut_lineage(passages), rows).select("filename", "linenum")
+    return rows.join(covered, ["filename", "linenum"], "left_anti")
+
+
+def withdraw_passages(spark: SparkSession, tables_dir: str, store_root: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Write the store anew without the passages ordered to be deleted; all other sentences keep their numbers.
+
+    The new store's files hold none of the deleted text.
+    """
+    bounds = (F.col("start_linenum").alias("lo"), F.col("stop_linenum").alias("hi"))
+    orders = tables.passage_requests(spark, tables_dir).select("filename", *bounds)
+    store = SentenceStore(spark, store_root or fresh_dir(spark, "withdrawn-store"), buckets)
+    store.write(without_passages(_stored(spark, tables_dir), orders))
+    return store.scan()
+
+
 def text_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every stored row, rendered, as one text line to a folder; read the folder back.
 

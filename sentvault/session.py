@@ -77,6 +77,12 @@ class HadoopFS:
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(p))
 
+    def total_size(self, paths: list[str], looked_at: int = 1000) -> int:
+        """Bytes of all files in ``paths``, estimated from every n-th when there are more than ``looked_at``."""
+        some = paths[:: max(1, len(paths) // looked_at)]
+        sizes = [self._fs.getFileStatus(self._path(p)).getLen() for p in some]
+        return sum(sizes) * len(paths) // max(len(some), 1)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

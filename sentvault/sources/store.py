@@ -12,6 +12,11 @@ statistics on the sorted files skip the row groups of other names.  The bucket
 count is saved in every manifest, because a reader using another count would
 silently miss rows.
 
+Unless the caller sets it, the bucket count follows from the size of the first
+rows written, so that a bucket of a large store stays small: an upsert rewrites the
+buckets it touches.  The number of tasks that write follows from the size of each
+write.
+
 Every write produces a new generation folder for the buckets it touches and
 then commits a new manifest naming, for each bucket, the generation to read
 (and, for merge-on-read upserts, the newer delta generations to merge in).
@@ -45,8 +50,13 @@ STORED_SCHEMA = T.StructType(
     SENTENCE_SCHEMA.fields
     + [T.StructField("v_at", T.TimestampType()), T.StructField("v_id", T.LongType())]
 )
-DEFAULT_BUCKETS = 16
-#: Tasks that may write one bucket, and how many numbers of a document stay together (2 to this power).
+#: Fewest and most buckets of a store whose caller sets no number.
+FEWEST_BUCKETS, MOST_BUCKETS = 16, 1 << 15
+#: Input bytes that one bucket and one writing task should hold.
+BUCKET_BYTES, TASK_BYTES = 4 << 30, 256 << 20
+#: Bytes taken for a row of an input that has no files.
+ROW_BYTES = 100
+#: Slices that a bucket is cut into at least, and how many numbers of a document stay together (2 to this power).
 SLICES = 64
 SLICE_BLOCK_BITS = 16
 
@@ -74,14 +84,18 @@ def keep_latest(rows: DataFrame, priority: Column | None = None) -> DataFrame:
 
 
 class SentenceStore:
-    """A sentence table at ``root`` with scan, write, upsert and compaction."""
+    """A sentence table at ``root`` with scan, write, upsert and compaction.
+
+    ``buckets`` counts for a new store only; without it the first rows decide.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = HadoopFS(spark, self.root)
         manifest = self._latest_manifest()
-        self.buckets = manifest["buckets"] if manifest else buckets
+        self.buckets = manifest["buckets"] if manifest else buckets or FEWEST_BUCKETS
+        self._is_sized = bool(manifest or buckets)
 
     # -- manifest -----------------------------------------------------------------
 
@@ -190,14 +204,29 @@ class SentenceStore:
                 df = df.withColumn(c, F.lit(None).cast(t))
         return df.select(*STORED_SCHEMA.fieldNames())
 
+    def _input_bytes(self, rows: DataFrame) -> int:
+        files = rows.inputFiles()
+        return HadoopFS(self.spark, files[0]).total_size(files) if files else ROW_BYTES * rows.count()
+
+    def _set_buckets(self, rows: DataFrame) -> None:
+        """Choose the bucket count of a new store: a power of two, by the size of its first rows."""
+        if not self._is_sized:
+            wanted = max(1, self._input_bytes(rows) // BUCKET_BYTES)
+            self.buckets = min(max(1 << (wanted - 1).bit_length(), FEWEST_BUCKETS), MOST_BUCKETS)
+            self._is_sized = True
+
     def _write_generation(self, rows: DataFrame, gen: int) -> list[int]:
         out = f"{self.root}/data/gen={gen}"
+        tasks = -(-self._input_bytes(rows) // TASK_BYTES)
+        slices = max(SLICES, 4 * tasks // self.buckets)
         # One shuffle: a bucket is cut into slices of whole blocks of numbers, so a
         # small document stays in one file and a large one spreads over tasks.
-        slice_ = F.pmod(F.xxhash64("filename", F.shiftright("linenum", SLICE_BLOCK_BITS)), F.lit(SLICES))
+        slice_ = F.pmod(F.xxhash64("filename", F.shiftright("linenum", SLICE_BLOCK_BITS)), F.lit(slices))
+        # The session's own number of partitions stands for small writes, which Spark may then join.
+        number = [tasks] if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else []
         laid_out = (
             rows.withColumn("bucket", bucket_of(F.col("filename"), self.buckets))
-            .repartition("bucket", slice_)
+            .repartition(*number, "bucket", slice_)
             .sortWithinPartitions("bucket", "filename", "linenum")
         )
         laid_out.write.mode("errorifexists").partitionBy("bucket").parquet(out)
@@ -213,6 +242,7 @@ class SentenceStore:
     def write(self, rows: DataFrame) -> "SentenceStore":
         """Replace the whole table with ``rows`` (one new generation, one commit)."""
         base = self._latest_manifest()
+        self._set_buckets(rows)
         gen = self._next_generation(base)
         written = self._write_generation(self._with_versions(rows), gen)
         self._commit({b: gen for b in written}, base)
@@ -240,6 +270,7 @@ class SentenceStore:
         if not versioned:
             new = new.withColumn("v_at", F.coalesce("v_at", F.current_timestamp()))
         # The new rows feed several passes, which must see the same rows and times.
+        self._set_buckets(new)
         new = cut_lineage(new)
         twice = None if versioned else new.groupBy(*KEY).count().filter("count > 1").head()
         if twice:

@@ -78,6 +78,8 @@ DOCUMENTS_SCHEMA = T.StructType(
     ]
 )
 
+BENCHMARK_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("text", T.StringType())])
+
 SCHEMAS = {
     "stored_sentences": SENTENCE_SCHEMA,
     "ingest_calls": INGEST_CALLS_SCHEMA,
@@ -86,6 +88,7 @@ SCHEMAS = {
     "lookup_requests": LOOKUP_REQUESTS_SCHEMA,
     "passage_requests": PASSAGE_REQUESTS_SCHEMA,
     "documents": DOCUMENTS_SCHEMA,
+    "benchmark": BENCHMARK_SCHEMA,
 }
 
 
@@ -146,3 +149,7 @@ def passage_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
+
+
+def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "benchmark")

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ["documents", "file_lines", "ingest_calls", "lookup_requests", "passage_requests", "stored_sentences", "text_versions"]
+TABLES = ["benchmark", "documents", "file_lines", "ingest_calls", "lookup_requests", "passage_requests", "stored_sentences", "text_versions"]
 
 
 def data_dir(name: str) -> str:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from sentvault.operators import lookup
+from sentvault.sources import store as sentence_store
 from sentvault.sources.store import SentenceStore
 from sentvault.sources.text_files import file_sentences, ingest_files, read_lines
 
@@ -99,6 +100,20 @@ def test_scan_of_one_name_reads_one_bucket(spark, scratch):
     assert "PushedFilters: [IsNotNull(filename), EqualTo(filename,doc7.txt)]" in plan
 
 
+def test_layout_follows_the_size_of_the_data(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sentence_store, "BUCKET_BYTES", 5_000)
+    monkeypatch.setattr(sentence_store, "TASK_BYTES", 2_000)
+    seen = []
+    for n in (50, 5_000):
+        rows = spark.range(n).selectExpr("concat('doc', id % 500) as filename", "id as linenum", "'text' as line")
+        store = SentenceStore(spark, os.path.join(scratch, f"store{n}")).write(rows)
+        assert store.scan().count() == n
+        seen.append((store.buckets, len(store.scan().inputFiles())))
+        one = store.scan("doc7")
+        assert one.count() == n // 500 + (n == 50) and len(one.inputFiles()) < max(3, seen[-1][1] // 50)
+    assert seen[0][0] == 16 and seen[1][0] == 128 and seen[1][1] > 100
+
+
 def test_commits_are_versions_and_readers_see_whole_versions(spark, scratch):
     store = SentenceStore(spark, os.path.join(scratch, "store"), buckets=4)
     first = spark.createDataFrame([("a", 0, "x"), ("b", 0, "y")], "filename string, linenum bigint, line string")
