@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sentvault.functions.text import parse_long, render
 from sentvault.operators.skew import join_per_key
+from sentvault.session import cut_lineage
 
 RANGE_BUCKET_BITS = 10
 REQUESTS_PER_SALT = 32
@@ -123,10 +124,19 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def document_extents(rows: DataFrame) -> DataFrame:
+def stored_buckets(rows: DataFrame) -> DataFrame:
+    """Per bucket of 1,024 numbers that ``rows`` holds: its smallest and largest linenum and its row count.
+
+    Read from the rows once and kept, as all planning of a batch of lookups starts from it.
+    """
+    buckets = rows.groupBy("filename", _bucket("linenum").alias("_bk"))
+    return cut_lineage(buckets.agg(F.min("linenum").alias("min_linenum"), F.max("linenum").alias("max_linenum"), F.count(F.lit(1)).alias("_n")))
+
+
+def _extents(buckets: DataFrame) -> DataFrame:
     """Per stored filename: smallest and largest linenum and row count."""
-    return rows.groupBy("filename").agg(
-        F.min("linenum").alias("min_linenum"), F.max("linenum").alias("max_linenum"), F.count(F.lit(1)).alias("n_rows")
+    return buckets.groupBy("filename").agg(
+        F.min("min_linenum").alias("min_linenum"), F.max("max_linenum").alias("max_linenum"), F.sum("_n").alias("n_rows")
     )
 
 
@@ -137,14 +147,14 @@ def _point_answers(valid: DataFrame, rows: DataFrame) -> DataFrame:
     return reqs.join(rows, ["filename", "linenum"]).select("request_id", "filename", "linenum", "line")
 
 
-def _interval_answers(valid: DataFrame, rows: DataFrame, extents: DataFrame) -> DataFrame:
+def _interval_answers(valid: DataFrame, rows: DataFrame, buckets: DataFrame | None) -> DataFrame:
     reqs = valid.where(F.col("kind").isin("range", "file")).select(
         "request_id",
         F.col("name").alias("filename"),
         F.when(F.col("kind") == "file", _long(LONG_MIN)).otherwise(F.col("start")).alias("lo"),
         F.when(F.col("kind") == "file", _long(LONG_MAX)).otherwise(F.col("stop")).alias("hi"),
     )
-    return passages(reqs, rows, extents)
+    return passages(reqs, rows, buckets)
 
 
 def _bucket(number: str) -> Column:
@@ -201,20 +211,22 @@ def _covering(reqs: DataFrame, first: Column, last: Column) -> DataFrame:
     )
 
 
-def passages(reqs: DataFrame, rows: DataFrame, extents: DataFrame | None = None) -> DataFrame:
+def passages(reqs: DataFrame, rows: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
     """Rows of ``filename`` from ``lo`` to ``hi``, both included, for each of ``reqs`` (with a ``request_id``).
 
     A request with a null name or bound, or with ``lo`` above ``hi``, matches nothing.
+    ``buckets`` are the :func:`stored_buckets` of ``rows``, where they are known already.
+    The rows are read twice at most: for their buckets, and for the answers.
     """
-    if extents is None:
-        extents = document_extents(rows)
+    if buckets is None:
+        buckets = stored_buckets(rows)
+    extents = _extents(buckets)
     clipped = _clipped(reqs, extents)
-    buckets = rows.select("filename", _bucket("linenum").alias("_bk")).distinct()
     # A range of many buckets is dealt over parts, so that no task holds all buckets of a large document.
     parts = F.call_function("shiftleft", F.lit(1), F.least(F.greatest(F.col("_level") - 10, F.lit(0)), F.lit(NODE_PART_BITS)))
-    nodes = _nodes(buckets, extents).withColumn("_part", F.pmod(F.xxhash64("_bk"), parts).cast("int"))
+    nodes = _nodes(buckets.select("filename", "_bk"), extents).withColumn("_part", F.pmod(F.xxhash64("_bk"), parts).cast("int"))
     pieces = _covering(clipped, _bucket("lo"), _bucket("hi")).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    spread = join_per_key(pieces, nodes, [*NODE, "_part"], _request_block()).select("request_id", "filename", "lo", "hi", "_bk")
+    spread = cut_lineage(join_per_key(cut_lineage(pieces), nodes, [*NODE, "_part"], _request_block()).select("request_id", "filename", "lo", "hi", "_bk"))
     # A bucket asked for by many requests is split into salts of at most
     # REQUESTS_PER_SALT requests each, and its rows are copied once per salt,
     # so one task never produces more than that many requests' answers for
@@ -238,41 +250,46 @@ def passages(reqs: DataFrame, rows: DataFrame, extents: DataFrame | None = None)
     )
 
 
-def answer_requests(valid: DataFrame, rows: DataFrame, extents: DataFrame | None = None) -> DataFrame:
-    """One row per (valid request, matching row): ``request_id, filename, linenum, line``."""
+def answer_requests(valid: DataFrame, rows: DataFrame, buckets: DataFrame | None = None, kind: str | None = None) -> DataFrame:
+    """One row per (valid request, matching row): ``request_id, filename, linenum, line``.
+
+    With ``kind`` (point, range or file) only requests of that kind are answered.
+    """
     valid = valid.where("valid")
-    if extents is None:
-        extents = document_extents(rows)
-    return _point_answers(valid, rows).unionByName(_interval_answers(valid, rows, extents))
+    if kind == "point":
+        return _point_answers(valid, rows)
+    if kind:
+        return _interval_answers(valid.where(F.col("kind") == kind), rows, buckets)
+    return _point_answers(valid, rows).unionByName(_interval_answers(valid, rows, buckets))
 
 
 def with_rendered(answers: DataFrame) -> DataFrame:
     return answers.select("request_id", "filename", "linenum", "line", render().alias("rendered"))
 
 
-def answer_counts(valid: DataFrame, rows: DataFrame) -> DataFrame:
+def answer_counts(valid: DataFrame, rows: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
     """Per valid request: how many rows it returns, zero included.
 
     No answers are formed.  Whole-file requests take their document's count.
     Ranges add up the counts of the buckets inside them and look at single
-    numbers only in the first and the last one.
+    numbers only in the first and the last one; a point is a range of one number.
     """
-    valid = valid.where("valid")
-    extents = document_extents(rows)
-    n = F.count(F.lit(1)).alias("_n")
-    buckets = rows.groupBy("filename", _bucket("linenum").alias("_bk")).agg(n, F.collect_list("linenum").alias("_numbers"))
-    ranges = _clipped(
-        valid.where(F.col("kind") == "range").select("request_id", F.col("name").alias("filename"), F.col("start").alias("lo"), F.col("stop").alias("hi")),
-        extents,
+    valid = cut_lineage(valid.where("valid"))
+    if buckets is None:
+        buckets = stored_buckets(rows)
+    extents = _extents(buckets)
+    ranges = valid.where(F.col("kind").isin("point", "range"))
+    ranges = cut_lineage(
+        _clipped(ranges.select("request_id", F.col("name").alias("filename"), F.col("start").alias("lo"), F.col("stop").alias("hi")), extents)
     )
+    numbers = rows.groupBy("filename", _bucket("linenum").alias("_bk")).agg(F.collect_list("linenum").alias("_numbers"))
     ends = ranges.withColumn("_bk", F.explode(F.array_distinct(F.array(_bucket("lo"), _bucket("hi")))))
     inside = F.filter("_numbers", lambda x: x.between(F.col("lo"), F.col("hi")))
-    at_ends = join_per_key(ends, buckets.drop("_n"), ["filename", "_bk"], _request_block()).select("request_id", F.size(inside).alias("_n"))
-    totals = _nodes(buckets.drop("_numbers"), extents).groupBy(*NODE).agg(F.sum("_n").alias("_n"))
+    at_ends = join_per_key(ends, numbers, ["filename", "_bk"], _request_block()).select("request_id", F.size(inside).alias("_n"))
+    totals = _nodes(buckets.select("filename", "_bk", "_n"), extents).groupBy(*NODE).agg(F.sum("_n").alias("_n"))
     between_ends = _covering(ranges, _bucket("lo") + 1, _bucket("hi") - 1)
     whole = join_per_key(between_ends, totals, NODE, _request_block()).select("request_id", "_n")
-    points = _point_answers(valid, rows).select("request_id", F.lit(1).alias("_n"))
-    counted = points.union(at_ends).union(whole).groupBy("request_id").agg(F.sum("_n").alias("_n"))
+    counted = at_ends.union(whole).groupBy("request_id").agg(F.sum("_n").alias("_n"))
     files = join_per_key(
         valid.where(F.col("kind") == "file"),
         extents.select(F.col("filename").alias("name"), F.col("n_rows").alias("_f")),
@@ -290,15 +307,15 @@ def answer_counts(valid: DataFrame, rows: DataFrame) -> DataFrame:
 
 def misses(valid: DataFrame, rows: DataFrame) -> DataFrame:
     """Valid requests with no answer and why: unknown_name, inverted or out_of_range."""
-    valid = valid.where("valid")
-    counts = answer_counts(valid, rows).where(F.col("n_rows") == 0).select("request_id")
-    names = rows.select(F.col("filename").alias("name")).distinct().withColumn("_known", F.lit(True))
+    valid, buckets = cut_lineage(valid.where("valid")), stored_buckets(rows)
+    counts = answer_counts(valid, rows, buckets).where(F.col("n_rows") == 0).select("request_id")
+    names = buckets.select(F.col("filename").alias("name")).distinct().withColumn("_known", F.lit(True))
     reason = (
         F.when(F.col("_known").isNull(), "unknown_name")
         .when((F.col("kind") == "range") & (F.col("start") > F.col("stop")), "inverted")
         .otherwise("out_of_range")
     )
-    unanswered = valid.join(counts, "request_id")
+    unanswered = cut_lineage(valid.join(counts, "request_id"))
     return join_per_key(unanswered, names, ["name"], _request_block(), "left").select(
         "request_id", "kind", "name", reason.alias("reason")
     )

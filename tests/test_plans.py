@@ -79,3 +79,20 @@ def test_numbering_reads_the_text_once(spark):
     plan = _plan(ingest_jobs.read_text_lines(spark, data_dir("sf0.001")))
     # only one scan reads the line text; block totals come from a materialised table
     assert plan.count("ReadSchema: struct<call_id:bigint,file_path:string,line_start:bigint,value:string>") == 1
+
+
+@pytest.mark.parametrize(
+    "job, scans",
+    [
+        (request_jobs.batch_point_lookups, 1),
+        (request_jobs.batch_range_lookups, 1),
+        (request_jobs.batch_file_fetch, 1),
+        (request_jobs.run_requests, 2),
+        (request_jobs.lookup_answer_counts, 1),
+        (request_jobs.lookup_miss_report, 0),  # kept before the reasons are looked up
+    ],
+)
+def test_batch_lookups_read_the_store_a_fixed_number_of_times(spark, job, scans):
+    plan = _plan(job(spark, data_dir("sf0.001"))).split("== Initial Plan ==")[0]
+    # Buckets are read from the store once before; range requests then need its rows once, point requests once.
+    assert sum("FileScan" in line and "stored_sentences" in line for line in plan.splitlines()) == scans
