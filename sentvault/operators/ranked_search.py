@@ -1,10 +1,11 @@
 """The most relevant rows for each of many searches, scored by how rare and how dense the searched words are.
 
 A word adds at most 2.2 times its weight to a row's score, and words that very many
-rows hold weigh little.  So the rows that hold one of a search's rarest words are
-scored first.  Their tenth best score is then a bar: words that together cannot reach
-it need not be looked up, and rows that hold only such words are never touched.  The
-result is the same as if every row were scored.
+rows hold weigh little.  So rows are scored by a search's rarest words first.  The
+tenth best score is then a bar: words that together cannot reach it need not be looked
+up, and rows that hold only such words are never touched.  Of the rows found, those
+that could still reach the bar are scored by all words.  The result is the same as if
+every row were scored so.
 """
 
 from __future__ import annotations
@@ -12,19 +13,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentvault.operators.word_index import words_in
+from sentvault.operators.word_index import word_entries, words_in
 from sentvault.session import cut_lineage
 
 #: How fast repeats of a word stop counting, and how much a row's length matters.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-#: Rarest words of each search whose rows are scored first.
-FIRST_WORDS = 3
+#: Rarest words of each search by which rows are scored first.
+FIRST_WORDS = 8
+#: More than scores can differ by rounding.
+SLACK = 1e-5
 
 
-def _rows_with(words: DataFrame, rows: DataFrame) -> DataFrame:
-    """``item_id, filename, linenum`` of the rows that hold any of a search's ``words``."""
-    held = rows.select("filename", "linenum", F.explode(F.array_distinct("words")).alias("word"))
-    return held.join(words.select("item_id", "word"), "word").select("item_id", "filename", "linenum").distinct()
+def _gain(weight: Column, times: Column, n_words: Column, mean_words: float) -> Column:
+    """What a word adds to the score of a row that holds it ``times`` times."""
+    damped = times + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * n_words / F.lit(mean_words))
+    return weight * (SATURATION + 1) * times / damped
+
+
+def _part_scores(words: DataFrame, rows: DataFrame, mean_words: float) -> DataFrame:
+    """``item_id, filename, linenum, part``: the scores of all rows by the given words alone."""
+    held = word_entries(rows, with_size=True).join(words.select("item_id", "word", "weight"), "word")
+    gain = _gain(F.col("weight"), F.col("n_times"), F.col("n_words"), mean_words)
+    return held.groupBy("item_id", "filename", "linenum").agg(F.sum(gain).alias("part"))
+
+
+def _bar(parts: DataFrame, k: int) -> DataFrame:
+    """``item_id, bar``: the ``k``-th best part score of each search that has as many."""
+    nth = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("part")))
+    return parts.select("item_id", "part", nth.alias("nth")).where(F.col("nth") == k).select("item_id", F.col("part").alias("bar"))
 
 
 def _scored(found: DataFrame, rows: DataFrame, searches: DataFrame, mean_words: float) -> DataFrame:
@@ -32,9 +48,7 @@ def _scored(found: DataFrame, rows: DataFrame, searches: DataFrame, mean_words:
     n_words = F.size("words")
 
     def added(total: Column, asked: Column) -> Column:
-        times = F.size(F.filter("words", lambda w: w == asked["word"]))
-        damped = times + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * n_words / F.lit(mean_words))
-        return total + asked["weight"] * (SATURATION + 1) * times / damped
+        return total + _gain(asked["weight"], F.size(F.filter("words", lambda w: w == asked["word"])), n_words, mean_words)
 
     score = F.round(F.aggregate("asked", F.lit(0.0), added), 6)
     return found.join(rows.select("filename", "linenum", "words"), ["filename", "linenum"]).join(searches, "item_id").select(
@@ -66,8 +80,11 @@ def ranked_rows(searches: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     words = cut_lineage(words.withColumn("nth", F.row_number().over(rarest)).withColumn("reach", most))
     whole = cut_lineage(words.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("asked")))
     mean = float(size["mean"] or 1.0)
-    first = _best(_scored(_rows_with(words.where(F.col("nth") <= FIRST_WORDS), rows), rows, whole, mean), k)
-    bar = first.where(F.col("rank") == k).select("item_id", F.col("score").alias("bar"))
-    needed = words.join(bar, "item_id", "left").where(F.col("reach") >= F.coalesce("bar", F.lit(0.0)) - 1e-5)
-    best = _best(_scored(_rows_with(cut_lineage(needed), rows), rows, whole, mean), k)
+    bar = _bar(_part_scores(words.where(F.col("nth") <= FIRST_WORDS), rows, mean), k)
+    judged = cut_lineage(words.join(bar, "item_id", "left").withColumn("is_needed", F.col("reach") >= F.coalesce("bar", F.lit(0.0)) - SLACK))
+    parts = cut_lineage(_part_scores(judged.where("is_needed"), rows, mean))
+    rest = judged.groupBy("item_id").agg(F.coalesce(F.max(F.when(~F.col("is_needed"), F.col("reach"))), F.lit(0.0)).alias("rest"))
+    limits = rest.join(_bar(parts, k), "item_id", "left")
+    hopeful = parts.join(limits, "item_id").where(F.col("part") + F.col("rest") >= F.coalesce("bar", F.lit(0.0)) - SLACK)
+    best = _best(_scored(hopeful.select("item_id", "filename", "linenum"), rows, whole, mean), k)
     return best.join(rows.select("filename", "linenum", "line"), ["filename", "linenum"]).select("item_id", "rank", "filename", "linenum", "line", "score")

@@ -25,9 +25,11 @@ def words_in(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), F.lower)
 
 
-def word_entries(rows: DataFrame) -> DataFrame:
+def word_entries(rows: DataFrame, with_size: bool = False) -> DataFrame:
     """``word, filename, linenum, n_times``: one row per word of each row; rows without words give none.
 
+    ``with_size`` adds ``n_words``, the number of all words of the row.
+
     Words are counted inside their row: sorted, equal ones stand together, and
     the distance from one word's first place to the next word's is its count.
     """
@@ -36,7 +38,9 @@ def word_entries(rows: DataFrame) -> DataFrame:
     firsts = sorted_words.withColumn("_at", F.filter(F.sequence(F.lit(0), F.size("_w") - 1), is_first))
     nexts = F.concat(F.slice("_at", F.lit(2), F.size("_at")), F.array(F.size("_w")))
     counted = F.zip_with("_at", nexts, lambda i, j: F.struct(F.get("_w", i).alias("word"), (j - i).cast("bigint").alias("n_times")))
-    return firsts.select("filename", "linenum", F.explode(counted).alias("_e")).select("_e.word", "filename", "linenum", "_e.n_times")
+    return firsts.select("filename", "linenum", F.size("_w").alias("n_words"), F.explode(counted).alias("_e")).select(
+        "_e.word", "filename", "linenum", "_e.n_times", *(["n_words"] if with_size else [])
+    )
 
 
 def write_index(rows: DataFrame, path: str, parts: int = PARTS) -> None:
