@@ -45,8 +45,9 @@ def dialogue_views(messages: DataFrame) -> DataFrame:
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     ).distinct()
     speakers = said.filter("role != 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
-    system = said.filter("role = 'system' and turn is not null").groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text")).alias("system"))
-    speakers = speakers.join(system, speakers.conv_id.eqNullSafe(system.conv_id), "left").drop(system.conv_id)
+    system = said.filter("role = 'system' and turn is not null").groupBy(F.col("conv_id").alias("system_of")).agg(F.min(F.struct("turn", "role", "text")).alias("system"))
+    speakers = speakers.withColumnRenamed("conv_id", "spoken_in")
+    speakers = speakers.join(system, F.col("spoken_in").eqNullSafe(F.col("system_of")), "left").drop("system_of")
     unnumbered = -1 - F.shiftrightunsigned(F.xxhash64("role", "text"), 1)
     part = F.coalesce(F.floor(F.col("turn") / TURNS), unnumbered).alias("part")
     parts = said.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
@@ -63,7 +64,7 @@ def dialogue_views(messages: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("size"), F.array().cast("array<struct<start:int,end:int>>").alias("learn"))
     lines = F.transform("turns", lambda t: F.concat(_header(F.col("speaker"), t["role"]), t["text"], F.lit("\n")))
-    views = parts.join(speakers, parts.conv_id.eqNullSafe(speakers.conv_id)).select(parts.conv_id, "speaker", "part", "turns", "system")
+    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("spoken_in"))).select("conv_id", "speaker", "part", "turns", "system")
     is_missing = F.col("system").isNotNull() & ~F.array_contains("turns", F.col("system"))
     views = views.withColumn("turns", F.when(is_missing, F.concat(F.array("system"), "turns")).otherwise(F.col("turns")))
     return views.select(

@@ -276,6 +276,13 @@ def test_long_credentials_are_found():
     assert [(s["kind"], s["start"], s["end"]) for s in spans] == [(personal_data.KINDS.index("secret"), 8, 350)]
 
 
+def test_dialogues_without_system_turn_have_views(spark):
+    # Invented exchanges; every third has a system turn.
+    rows = [(i, t, who, f"line {i}") for i in range(30) for t, who in enumerate(("ann", "bob"), 1)] + [(i, 0, "system", f"Rule {i}") for i in range(0, 30, 3)]
+    views = dialogue_views.dialogue_views(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert len(views) == 60 and all(r.text.startswith(f"<|system|>\nRule {r.conv_id}\n") == (r.conv_id % 3 == 0) for r in views)
+
+
 def test_long_dialogues_keep_their_system_turn(spark):
     # An invented exchange.
     n = 2 * dialogue_views.TURNS + 3
