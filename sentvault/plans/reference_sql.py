@@ -629,3 +629,14 @@ SELECT item_id, rank, filename, linenum, line, score FROM (
   SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, filename, linenum) AS rank FROM s)
 JOIN rows USING (filename, linenum) WHERE rank <= 10
 """
+
+FRAGMENT_SEARCH_SQL = rf"""
+WITH entries AS ({WORD_INDEX_SQL}),
+v AS (SELECT DISTINCT word FROM entries),
+f AS (
+  SELECT DISTINCT lower(w) AS fragment FROM (SELECT unnest(regexp_extract_all(body, '[\p{{L}}\p{{M}}\p{{N}}]+')) AS w FROM text_versions)
+  WHERE lower(w) NOT IN (SELECT word FROM v)),
+held AS (SELECT DISTINCT fragment, filename, linenum FROM f JOIN v ON contains(word, fragment) JOIN entries USING (word))
+SELECT fragment, count(*) AS n_rows, min((filename, linenum))[1] AS first_filename, min((filename, linenum))[2] AS first_linenum
+FROM held GROUP BY fragment
+"""
