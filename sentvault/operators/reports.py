@@ -196,25 +196,45 @@ def _hour(ts: str) -> F.Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000)).cast("bigint")
 
 
+def _with_places(c: DataFrame) -> DataFrame:
+    """``c`` with ``place``, the number of calls up to and with ``called``'s first, and ``n_bits``, enough for all places.
+
+    Equal times share a place.  Calls are ranked within about an hour each; only
+    the hours themselves are added up in one window.
+    """
+    timed = c.where("called is not null and landed is not null").withColumn("called_hour", F.shiftright("called", 32))
+    by_hour = Window.orderBy("called_hour")
+    hours = timed.groupBy("called_hour").agg(F.count(F.lit(1)).alias("n")).select(
+        "called_hour",
+        F.coalesce(F.sum("n").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("n_before"),
+        F.length(F.bin(F.sum("n").over(by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))).alias("n_bits"),
+    )
+    within = F.rank().over(Window.partitionBy("called_hour").orderBy("called"))
+    return timed.withColumn("within", within).join(hours, "called_hour").select(
+        "call_id", "landed", (F.col("n_before") + F.col("within")).alias("place"), "n_bits"
+    )
+
+
 def _landed_before(c: DataFrame) -> DataFrame:
     """Per call_id with any: n, the calls with a greater ``called`` and a smaller ``landed``.
 
-    Two call times first differ at one highest bit.  So for each bit the calls are
-    grouped by the bits above it, and each call with a 0 there counts those with a 1
-    that landed before it.  These are running sums over landing time: within about
-    a second, over the seconds of about an hour, and over hours, so that no window
-    holds all calls of a group.
+    Calls are placed by their call time, and two places first differ at one highest
+    bit.  So for each bit the calls are grouped by the bits above it, and each call
+    with a 0 there counts those with a 1 that landed before it.  These are running
+    sums over landing time: within about a second, over the seconds of about an hour,
+    and over hours, so that no window holds all calls of a group.
+
+    The rows for each bit are many times the calls, which Spark's size estimates do
+    not see; the merge hints keep it from sending them to every task by way of the driver.
     """
-    # The offset makes every timestamp positive.
-    timed = c.where("called is not null and landed is not null").withColumn("called", F.col("called") + F.lit(1 << 60))
-    bit = F.explode(F.sequence(F.lit(0), F.lit(60))).alias("bit")
-    points = timed.select("call_id", "called", "landed", F.shiftright("landed", 20).alias("second"), bit).select(
+    bit = F.explode(F.sequence(F.lit(0), F.col("n_bits") - 1)).alias("bit")
+    points = _with_places(c).select("call_id", "place", "landed", F.shiftright("landed", 20).alias("second"), bit).select(
         "call_id",
         "landed",
         "second",
         "bit",
-        F.call_function("shiftright", F.col("called"), F.col("bit") + 1).alias("above"),
-        F.call_function("shiftright", F.col("called"), F.col("bit")).bitwiseAND(F.lit(1).cast("bigint")).alias("later"),
+        F.call_function("shiftright", F.col("place"), F.col("bit") + 1).alias("above"),
+        F.call_function("shiftright", F.col("place"), F.col("bit")).bitwiseAND(F.lit(1).cast("bigint")).alias("later"),
     )
     group = ["bit", "above"]
 
@@ -224,11 +244,11 @@ def _landed_before(c: DataFrame) -> DataFrame:
 
     seconds = points.groupBy(*group, "second").agg(F.sum("later").alias("later")).withColumn("hour", F.shiftright("second", 12))
     hours = seconds.groupBy(*group, "hour").agg(F.sum("later").alias("later")).select(*group, "hour", before("later", [], "hour").alias("in_hours"))
-    seconds = seconds.withColumn("in_seconds", before("later", ["hour"], "second")).join(hours, [*group, "hour"])
+    seconds = seconds.withColumn("in_seconds", before("later", ["hour"], "second")).join(hours.hint("merge"), [*group, "hour"])
     counted = (
         points.withColumn("within", before("later", ["second"], "landed"))
         .where("later = 0")
-        .join(seconds.select(*group, "second", "in_seconds", "in_hours"), [*group, "second"])
+        .join(seconds.select(*group, "second", "in_seconds", "in_hours").hint("merge"), [*group, "second"])
     )
     return counted.groupBy("call_id").agg(F.sum(F.col("within") + F.col("in_seconds") + F.col("in_hours")).alias("n")).where("n > 0")
 
@@ -257,11 +277,11 @@ def overtaken_calls(calls: DataFrame) -> DataFrame:
     first_after = F.least(F.col("_in_hour"), F.col("_later_hours"))
     named = (
         c.withColumn("_in_hour", F.min("landed_at").over(later_in_hour))
-        .join(hours, ["name_arg", "ch"])
+        .join(hours.hint("merge"), ["name_arg", "ch"])
         .select("call_id", F.coalesce(first_after < F.col("landed_at"), F.lit(False)).alias("same_name"))
     )
     return (
-        c.join(overtaking, "call_id")
-        .join(named, "call_id", "left")
+        c.join(overtaking.hint("merge"), "call_id")
+        .join(named.hint("merge"), "call_id", "left")
         .select("call_id", "name_arg", "called_at", "landed_at", F.col("n").cast("bigint").alias("n_overtaking"), "same_name")
     )

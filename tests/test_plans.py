@@ -2,7 +2,7 @@
 
 import pytest
 
-from sentvault.plans import ingest_jobs, replay_jobs, report_jobs, request_jobs, store_jobs
+from sentvault.plans import ingest_jobs, replay_jobs, report_jobs, request_jobs, search_jobs, store_jobs
 from sentvault.sources import tables
 
 from tablecheck import data_dir
@@ -47,6 +47,13 @@ def test_overtaken_calls_use_no_python(spark):
     assert "Pandas" not in plan and "Python" not in plan and "CartesianProduct" not in plan
 
 
+def test_many_rows_made_of_few_are_not_broadcast(spark):
+    """Rows for each bit of a call and each shortened name outgrow Spark's estimates by far."""
+    plans = _plan(report_jobs.out_of_order_calls(spark, data_dir("sf0.001"))) + _plan(search_jobs.name_suggestions(spark, data_dir("sf0.001")))
+    joins = [line for line in plans.split("== Initial Plan ==")[0].splitlines() if "BroadcastHashJoin" in line]
+    assert not [line for line in joins if "bit#" in line or "form#" in line]
+
+
 def test_file_rows_filter_is_pushed_to_the_scan(spark):
     plan = _plan(store_jobs.file_rows(spark, data_dir("sf0.001"), filename="some/name.txt"))
     assert "PushedFilters: [IsNotNull(filename), EqualTo(filename,some/name.txt)]" in plan
