@@ -32,10 +32,15 @@ def suggestions(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """
     known = known.where("name is not null").distinct()
     unknown = wanted.where("name is not null").distinct().join(known, "name", "left_anti")
-    asked = unknown.select("name", F.lower("name").alias("low"))
-    stored = known.select(F.col("name").alias("suggestion"), F.lower("name").alias("stored_low"))
-    forms = lambda df, c: df.select(c).distinct().select(c, F.explode(shortened(F.col(c))).alias("form"))
-    near = forms(asked, "low").join(forms(stored, "stored_low"), "form").select("low", "stored_low").distinct()
+    with_id = lambda df, low, id: df.withColumn(id, F.xxhash64(low))
+    asked = with_id(unknown.select("name", F.lower("name").alias("low")), "low", "asked_id")
+    stored = with_id(known.select(F.col("name").alias("suggestion"), F.lower("name").alias("stored_low")), "stored_low", "stored_id")
+    # Names are small and their forms many, so names are dealt out by number: by their size they would go to few tasks.
+    n_tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forms = lambda df, low, id: df.select(low, id).distinct().repartition(n_tasks, id).select(id, F.explode(shortened(F.col(low))).alias("form"))
+    # The forms are hundreds of times the names, which Spark's size estimates do not see, so they must not be broadcast.
+    met = forms(asked, "low", "asked_id").join(forms(stored, "stored_low", "stored_id").hint("merge"), "form").select("asked_id", "stored_id").distinct()
+    near = met.join(asked, "asked_id").join(stored, "stored_id")
     near = near.withColumn("distance", F.levenshtein("low", "stored_low").cast("bigint")).where(F.col("distance") <= MOST_EDITS)
-    nearest = near.groupBy("low").agg(F.min("distance").alias("distance"))
-    return asked.join(near.join(nearest, ["low", "distance"]), "low").join(stored, "stored_low").select("name", "suggestion", "distance")
+    nearest = near.groupBy("name").agg(F.min("distance").alias("distance"))
+    return near.join(nearest, ["name", "distance"]).select("name", "suggestion", "distance")
