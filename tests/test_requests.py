@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from sentvault.operators import lookup
 
 T0 = datetime.datetime(2026, 3, 5, 12, 0)
@@ -51,7 +53,7 @@ def test_batch_answers_against_brute_force(spark):
         ("4", "doc", None, None),  # the same file twice gets two full answers
         ("4", "nobody", None, None),
     ] + [("3", "doc", str(i), str(i + 40)) for i in range(0, 3000, 97)] + [("4", "doc", None, None)] * 70
-    # seventy whole-file requests put well over 32 requests on every bucket, so buckets are salted
+    # seventy whole-file requests share every bucket
     df = _requests(spark, reqs)
     valid = lookup.validate_requests(df)
     got = sorted(tuple(r) for r in lookup.answer_requests(valid, rows).collect())
@@ -82,3 +84,21 @@ def test_ranges_over_far_apart_numbers(spark):
     assert sorted(got) == sorted(expected)
     counts = {r["request_id"]: r["n_rows"] for r in lookup.answer_counts(valid, rows).collect()}
     assert counts == {i: sum(1 for e in expected if e[0] == i) for i in range(len(bounds) + 2)}
+
+
+@pytest.mark.parametrize("kind, command", [("file", "4"), ("range", "3")])
+def test_answers_come_in_order_and_are_not_shuffled(spark, monkeypatch, kind, command):
+    monkeypatch.setattr(lookup, "REQUESTS_PER_GROUP", 4)  # so that even few requests make several groups
+    rows = spark.createDataFrame([("doc", n, f"s{n}") for n in range(5000, -1, -1)] + [("x", 3, None)], ROWS)
+    reqs = [(command, "doc", str(100 * i), str(5000 - 70 * i)) for i in range(30)] + [(command, "x", "0", "9")]
+    answers = lookup.answer_requests(lookup.validate_requests(_requests(spark, reqs)), rows, kind=kind)
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    # nothing is sorted or dealt out above the step that forms the answers
+    above = plan[: plan.index("Generate inline(_asked")]
+    assert "Exchange" not in above and "Sort" not in above
+    got = {}
+    for r in answers.collect():
+        got.setdefault(r["request_id"], []).append(r["linenum"])
+    whole = kind == "file"
+    expected = {i: list(range(0 if whole else 100 * i, 5001 if whole else 5001 - 70 * i)) for i in range(30)} | {30: [3]}
+    assert got == expected
