@@ -1,64 +1,63 @@
 """The most relevant rows for each of many searches, scored by how rare and how dense the searched words are.
 
-A word adds at most 2.2 times its weight to a row's score, and words that very many
-rows hold weigh little.  So rows are scored by a search's rarest words first.  The
-tenth best score is then a bar: words that together cannot reach it need not be looked
-up, and rows that hold only such words are never touched.  Of the rows found, those
-that could still reach the bar are scored by all words.  The result is the same as if
-every row were scored so.
+Rows are dealt into blocks, and each block meets every batch of searches once.  There
+all its rows are scored, and only the best few for each search leave it.  So a row is
+moved once for a batch of searches, however many of them share a word with it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentvault.operators.word_index import word_entries, words_in
+from sentvault.operators.word_index import words_in
 from sentvault.session import cut_lineage
 
 #: How fast repeats of a word stop counting, and how much a row's length matters.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-#: Rarest words of each search by which rows are scored first.
-FIRST_WORDS = 8
-#: More than scores can differ by rounding.
-SLACK = 1e-5
+ROWS_PER_BLOCK = 2**15
+SEARCHES_PER_BATCH = 1024
+BEST_SCHEMA = "item_id bigint, filename string, linenum bigint, line string, score double"
 
 
-def _gain(weight: Column, times: Column, n_words: Column, mean_words: float) -> Column:
-    """What a word adds to the score of a row that holds it ``times`` times."""
-    damped = times + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * n_words / F.lit(mean_words))
-    return weight * (SATURATION + 1) * times / damped
+def _best_of_block(rows: pd.DataFrame, asked: pd.DataFrame, mean_words: float, k: int) -> pd.DataFrame:
+    """The ``k`` best of ``rows`` for each search of ``asked`` (``item_id, word, weight``).
 
-
-def _part_scores(words: DataFrame, rows: DataFrame, mean_words: float) -> DataFrame:
-    """``item_id, filename, linenum, part``: the scores of all rows by the given words alone."""
-    held = word_entries(rows, with_size=True).join(words.select("item_id", "word", "weight"), "word")
-    gain = _gain(F.col("weight"), F.col("n_times"), F.col("n_words"), mean_words)
-    return held.groupBy("item_id", "filename", "linenum").agg(F.sum(gain).alias("part"))
-
-
-def _bar(parts: DataFrame, k: int) -> DataFrame:
-    """``item_id, bar``: the ``k``-th best part score of each search that has as many."""
-    nth = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("part")))
-    return parts.select("item_id", "part", nth.alias("nth")).where(F.col("nth") == k).select("item_id", F.col("part").alias("bar"))
-
-
-def _scored(found: DataFrame, rows: DataFrame, searches: DataFrame, mean_words: float) -> DataFrame:
-    """``found`` with the score of each row for its search, over all words of the search."""
-    n_words = F.size("words")
-
-    def added(total: Column, asked: Column) -> Column:
-        return total + _gain(asked["weight"], F.size(F.filter("words", lambda w: w == asked["word"])), n_words, mean_words)
-
-    score = F.round(F.aggregate("asked", F.lit(0.0), added), 6)
-    return found.join(rows.select("filename", "linenum", "words"), ["filename", "linenum"]).join(searches, "item_id").select(
-        "item_id", "filename", "linenum", score.alias("score")
-    )
-
-
-def _best(scored: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("item_id").orderBy(F.desc("score"), "filename", "linenum")
-    return scored.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= k)
+    Words are given by their hashes, sorted inside each row.
+    """
+    if rows.empty or asked.empty:
+        return pd.DataFrame({"item_id": [], "filename": [], "linenum": [], "line": [], "score": []})
+    rows = rows.sort_values(["filename", "linenum"])
+    n_words = rows["words"].map(len).to_numpy()
+    word, row = np.concatenate(rows["words"].to_numpy()), np.repeat(np.arange(len(rows)), n_words)
+    # Equal words of a row stand together: the distance to the next word is their number.
+    first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (row[1:] != row[:-1])])
+    times, word, row = np.diff(np.r_[first, len(word)]), word[first], row[first]
+    known, place = np.unique(asked["word"].to_numpy(), return_inverse=True)
+    at = np.minimum(np.searchsorted(known, word), len(known) - 1)
+    is_asked = known[at] == word
+    times, at, row = times[is_asked], at[is_asked], row[is_asked]
+    gain = (SATURATION + 1) * times / (times + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * n_words[row] / mean_words))
+    best = []
+    for item_id, own in asked.assign(place=place).groupby("item_id"):
+        weight = np.bincount(own["place"], own["weight"], len(known))
+        total = np.bincount(row, gain * weight[at], len(rows))
+        score = np.where(total > 0, np.round(total, 6), -1.0)
+        bar = np.partition(score, -k)[-k] if len(score) > k else 0.0
+        found = np.flatnonzero(score >= max(bar, 0.0))
+        found = found[np.argsort(-score[found], kind="stable")[:k]]
+        best.append(rows.iloc[found][["filename", "linenum", "line"]].assign(item_id=item_id, score=score[found]))
+    return pd.concat(best)[["item_id", "filename", "linenum", "line", "score"]]
+
+
+def _weighted_words(searches: DataFrame, rows: DataFrame, n_rows: int) -> DataFrame:
+    """``item_id, word, weight``: the words of each search that any row holds; the fewer rows hold one, the more it weighs."""
+    asked = searches.select("item_id", F.explode(F.array_distinct(words_in(F.col("text")))).alias("word")).where("item_id is not null")
+    spread = rows.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.log(1 + (F.lit(n_rows) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    return asked.join(spread, "word").select("item_id", "word", weight.alias("weight"))
 
 
 def ranked_rows(searches: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
@@ -66,25 +65,34 @@ def ranked_rows(searches: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
 
     ``searches`` has ``item_id`` and ``text``.  Of equal scores the smaller filename,
     then the smaller number counts; rows that share no word with a search are not listed.
+    ``rows`` is read three times: for its size, for how many rows hold a word, and for the scores.
     """
-    rows = cut_lineage(rows.select("filename", "linenum", "line", words_in(F.col("line")).alias("words")).where(F.size("words") > 0))
+    rows = rows.select("filename", "linenum", "line", words_in(F.col("line")).alias("words")).where(F.size("words") > 0)
     size = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("words")).alias("mean")).first()
-    asked = searches.select("item_id", F.explode(F.array_distinct(words_in(F.col("text")))).alias("word"))
-    held = rows.select(F.explode(F.array_distinct("words")).alias("word")).join(asked.select("word").distinct(), "word")
-    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    weight = F.log(1 + (F.lit(size["n"]) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    rarest = Window.partitionBy("item_id").orderBy("n", "word")
-    most = F.sum(F.col("weight") * (SATURATION + 1)).over(rarest.rowsBetween(0, Window.unboundedFollowing))
-    words = asked.join(spread, "word").withColumn("weight", weight)
-    # reach: what a row can score at most that holds no rarer word of the search
-    words = cut_lineage(words.withColumn("nth", F.row_number().over(rarest)).withColumn("reach", most))
-    whole = cut_lineage(words.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("asked")))
+    words = cut_lineage(_weighted_words(searches, rows, size["n"]))
+    n_blocks = size["n"] // ROWS_PER_BLOCK + 1
+    n_batches = words.select("item_id").distinct().count() // SEARCHES_PER_BATCH + 1
+    blocks = rows.select(
+        "filename",
+        "linenum",
+        "line",
+        F.array_sort(F.transform("words", lambda w: F.xxhash64(w))).alias("words"),
+        F.pmod(F.xxhash64("filename", "linenum"), F.lit(n_blocks)).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))).alias("batch"),
+    )
+    asked = words.select(
+        "item_id",
+        F.xxhash64("word").alias("word"),
+        "weight",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))).alias("block"),
+        F.pmod(F.xxhash64("item_id"), F.lit(n_batches)).cast("int").alias("batch"),
+    )
     mean = float(size["mean"] or 1.0)
-    bar = _bar(_part_scores(words.where(F.col("nth") <= FIRST_WORDS), rows, mean), k)
-    judged = cut_lineage(words.join(bar, "item_id", "left").withColumn("is_needed", F.col("reach") >= F.coalesce("bar", F.lit(0.0)) - SLACK))
-    parts = cut_lineage(_part_scores(judged.where("is_needed"), rows, mean))
-    rest = judged.groupBy("item_id").agg(F.coalesce(F.max(F.when(~F.col("is_needed"), F.col("reach"))), F.lit(0.0)).alias("rest"))
-    limits = rest.join(_bar(parts, k), "item_id", "left")
-    hopeful = parts.join(limits, "item_id").where(F.col("part") + F.col("rest") >= F.coalesce("bar", F.lit(0.0)) - SLACK)
-    best = _best(_scored(hopeful.select("item_id", "filename", "linenum"), rows, whole, mean), k)
-    return best.join(rows.select("filename", "linenum", "line"), ["filename", "linenum"]).select("item_id", "rank", "filename", "linenum", "line", "score")
+
+    def best_of_block(some_rows: pd.DataFrame, some_searches: pd.DataFrame) -> pd.DataFrame:
+        return _best_of_block(some_rows, some_searches, mean, k)
+
+    best = blocks.groupBy("block", "batch").cogroup(asked.groupBy("block", "batch")).applyInPandas(best_of_block, BEST_SCHEMA)
+    order = Window.partitionBy("item_id").orderBy(F.desc("score"), "filename", "linenum")
+    ranked = best.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= k)
+    return ranked.select("item_id", "rank", "filename", "linenum", "line", "score")
