@@ -195,3 +195,16 @@ def test_stream_lookups_against_a_store(spark, scratch):
         _land(part, folder, f"part-{i}.parquet")
         _run(job.start(folder, os.path.join(scratch, "checkpoint")))
     assert rows_of(job.answers.read()) == sql_rows(duck(ODD), sql.RUN_REQUESTS_SQL)[1]
+
+
+def test_streamed_answers_are_stored_once_for_many_requests(spark, scratch):
+    rows = spark.createDataFrame([("doc", n, f"s{n}") for n in range(300)], "filename string, linenum bigint, line string")
+    asked = [(i, "4", "doc", None, None) for i in range(200)] + [(200, "2", "doc", "7", None), (201, "3", "doc", "5", "6")]
+    requests = spark.createDataFrame(asked, "request_id bigint, command string, name string, arg1 string, arg2 string")
+    job = StreamingLookupAnswers(spark, rows, os.path.join(scratch, "out"))
+    job.process(requests.selectExpr("*", "timestamp '2026-03-02 10:00:00' as asked_at"), 0)
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(scratch, "out", "answers"))
+    assert stored.count() < 10
+    got = sorted((r["request_id"], r["linenum"], r["rendered"]) for r in job.answers.read_batch(0).collect())
+    pairs = [(i, n) for i in range(200) for n in range(300)] + [(200, 7), (201, 5), (201, 6)]
+    assert got == [(i, n, f"doc {n} s{n}") for i, n in pairs]
