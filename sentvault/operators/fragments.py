@@ -3,6 +3,8 @@
 Stored words are indexed by every one, two and three characters in a row.  A fragment is
 looked up by the part of it that fewest stored words hold, and the words found are then
 compared in full.  Only the list of distinct words is searched; rows come in at the end.
+A row's fragments are gathered as one list before they are counted, so what is shuffled
+grows with the rows, not with the fragments that each of them holds.
 """
 
 from __future__ import annotations
@@ -11,8 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentvault.operators.skew import join_per_key
-from sentvault.operators.word_index import word_entries, words_in
-from sentvault.session import cut_lineage
+from sentvault.operators.word_index import words_in
+from sentvault.session import cut_lineage, fresh_dir
+
+#: A word that very many rows hold is joined in as many parts.
+WORD_PARTS = 16
+#: Rows of a document are gathered in blocks of 1,024 numbers.
+BLOCK_BITS = 10
 
 
 def _parts(word: Column, size: int) -> Column:
@@ -27,8 +34,9 @@ def fragments(texts: DataFrame, rows: DataFrame) -> DataFrame:
     fragment.  ``n_rows`` counts the rows that hold the fragment, and the first of
     them by filename and number is named.  Null texts and lines have no words.
     """
-    entries = cut_lineage(word_entries(rows).select("word", "filename", "linenum"))
-    stored = cut_lineage(entries.select("word").distinct())
+    words = F.array_distinct(words_in(F.col("line"))).alias("words")
+    in_rows = cut_lineage(rows.select("filename", "linenum", words).where(F.size("words") > 0))
+    stored = cut_lineage(in_rows.select(F.explode("words").alias("word")).distinct())
     asked = texts.select(F.explode(words_in(F.col("body"))).alias("word")).distinct()
     asked = cut_lineage(asked.join(stored, "word", "left_anti").withColumnRenamed("word", "fragment"))
     size = F.length("fragment")
@@ -39,9 +47,26 @@ def fragments(texts: DataFrame, rows: DataFrame) -> DataFrame:
     counts = held.groupBy("part").agg(F.count(F.lit(1)).alias("n_words"))
     rarest = wanted.join(counts, "part").groupBy("fragment").agg(F.min_by("part", F.struct("n_words", "part")).alias("part"))
     inside = join_per_key(held, rarest, ["part"], F.pmod(F.xxhash64("word"), F.lit(256))).where(F.contains("word", "fragment"))
-    found = join_per_key(entries, cut_lineage(inside.select("word", "fragment")), ["word"], F.pmod(F.xxhash64("filename", "linenum"), F.lit(256)))
+    held_by_rows = _fragments_of_rows(in_rows, inside.groupBy("word").agg(F.collect_set("fragment").alias("fragments")))
+    found = held_by_rows.select(F.explode("fragments").alias("fragment"), "filename", "block", "linenum")
+    # Counted by block of a document first: numbers are summed up without sorting every row of every fragment.
+    in_blocks = found.groupBy("fragment", "filename", "block").agg(F.count(F.lit(1)).alias("n_rows"), F.min("linenum").alias("linenum"))
     first = F.min(F.struct("filename", "linenum"))
-    per_row = found.select("fragment", "filename", "linenum").distinct()
-    return per_row.groupBy("fragment").agg(F.count(F.lit(1)).alias("n_rows"), first.alias("first")).select(
+    return in_blocks.groupBy("fragment").agg(F.sum("n_rows").alias("n_rows"), first.alias("first")).select(
         "fragment", "n_rows", F.col("first.filename").alias("first_filename"), F.col("first.linenum").alias("first_linenum")
     )
+
+
+def _fragments_of_rows(in_rows: DataFrame, by_word: DataFrame) -> DataFrame:
+    """``filename, block, linenum, fragments``: each fragment once for a row, however many of its words hold it."""
+    # Written as a table, so that its size is known: a small one is joined where the rows are.
+    path = fresh_dir(in_rows.sparkSession, "fragments-by-word")
+    by_word.write.parquet(path)
+    by_word = in_rows.sparkSession.read.schema(by_word.schema).parquet(path)
+    by_word = by_word.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(WORD_PARTS - 1))))
+    part = F.pmod(F.xxhash64("filename", "linenum"), F.lit(WORD_PARTS)).cast("int").alias("part")
+    row = ["filename", "block", "linenum"]
+    placed = in_rows.withColumn("block", F.shiftright("linenum", BLOCK_BITS)).repartition("filename", "block")
+    entries = placed.select(*row, F.explode("words").alias("word"), part)
+    met = entries.join(by_word, ["word", "part"]).groupBy(*row).agg(F.collect_list("fragments").alias("lists"))
+    return met.select(*row, F.array_distinct(F.flatten("lists")).alias("fragments"))
