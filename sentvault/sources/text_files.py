@@ -34,7 +34,8 @@ def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = Fa
     """Physical lines of text files: ``file_path`` (decoded), ``line_start``, ``value``.
 
     ``paths`` may name files, folders or globs, several in one string with commas between them.  Invalid UTF-8 is replaced
-    by U+FFFD, as a Java line reader would.
+    by U+FFFD, as a Java line reader would.  The files are opened once, here: numbering goes over the lines
+    several times, and opening many small files takes longer than all else.
     """
     reader = spark.read
     if recursive:
@@ -48,11 +49,12 @@ def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = Fa
     # the block's first id, by a window over the block (bounded by the block size)
     first = F.min("_id").over(Window.partitionBy("_uri", "_blk"))
     decoded = F.url_decode(F.regexp_replace(F.regexp_replace("_uri", "^file:(//)?", ""), "\\+", "%2B"))
-    return raw.select(
+    lines = raw.select(
         decoded.alias("file_path"),
         (F.col("_blk") * 2 + (F.col("_id") - first)).alias("line_start"),
         "value",
     )
+    return cut_lineage(lines)
 
 
 def _lines_in_listed_order(spark: SparkSession, paths: str) -> DataFrame:

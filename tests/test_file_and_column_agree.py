@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sentvault.operators.ingest import text_rows
-from sentvault.sources.text_files import file_sentences
+from sentvault.sources.text_files import file_sentences, read_lines
 
 TEXTS = st.lists(st.text(alphabet=["a", "b", ".", " ", "\n", "\r", "é"], max_size=30), min_size=1, max_size=5)
 
@@ -26,3 +26,12 @@ def test_file_and_column_input_agree(spark, texts):
     df = spark.createDataFrame([(f"t{i}.txt", t) for i, t in enumerate(texts)], "name string, body string")
     from_column = {(r["name"], r["linenum"], r["line"]) for r in text_rows(df, "body", "name").collect()}
     assert from_files == from_column
+
+
+def test_files_are_opened_once_however_often_their_lines_are_used(spark, scratch):
+    for i in range(3):
+        with open(os.path.join(scratch, f"t{i}.txt"), "w", encoding="utf-8") as f:
+            f.write(f"a{i}.b\nc")
+    lines, sentences = read_lines(spark, scratch), file_sentences(spark, scratch, per_file=True)
+    assert lines.count() == 6 and sentences.count() == 9
+    assert not any("FileScan text" in df._jdf.queryExecution().executedPlan().toString() for df in (lines, sentences))
