@@ -47,17 +47,28 @@ def call_sentences(calls: DataFrame, lines: DataFrame, per_file: bool = False) -
     Columns: ``call_id, name_arg, called_at, file_path, filename, linenum, line``.
     ``filename`` is the call's argument exactly as given, or the file path when
     ``per_file`` makes each file its own document.  Lines of calls missing from
-    ``calls`` are ignored; calls without lines give no rows.
+    ``calls`` are ignored; calls without lines give no rows.  A column ``n_before`` of
+    ``calls`` says how many sentences of the call came before these lines (0 without it).
     """
-    known = distinct_calls(calls).select("call_id", "name_arg", "called_at")
+    n_before = F.col("n_before") if "n_before" in calls.columns else F.lit(0)
+    known = distinct_calls(calls).select("call_id", "name_arg", "called_at", n_before.cast("bigint").alias("n_before"))
     numbered = number_lines(lines, per_file=per_file, calls=known).lines
-    rows = explode_sentences(numbered, "call_id", "name_arg", "called_at", "file_path")
+    rows = explode_sentences(numbered, "call_id", "name_arg", "called_at", "file_path", "n_before")
     name = F.col("file_path") if per_file else F.col("name_arg")
     return rows.select(
-        "call_id", "name_arg", "called_at", "file_path", name.alias("filename"), "linenum", "line"
+        "call_id", "name_arg", "called_at", "file_path", name.alias("filename"), (F.col("linenum") + F.col("n_before")).alias("linenum"), "line"
     )
 
 
+def line_sizes(lines: DataFrame) -> DataFrame:
+    """``LINE_KEY`` and ``n_sentences`` of every distinct landed line, without its text.
+
+    Repeated landed rows are copies, so each line's count is taken before
+    de-duplication and only keys and counts are shuffled.
+    """
+    return lines.select(*LINE_KEY, F.size(split_sentences(F.col("value"))).alias("n_sentences")).dropDuplicates(LINE_KEY)
+
+
 def call_sentence_counts(calls: DataFrame, lines: DataFrame, *extra: str) -> DataFrame:
     """``call_id, name_arg, n_sentences`` (and ``extra`` call columns) per distinct call, 0 without lines.
 
@@ -65,12 +76,7 @@ def call_sentence_counts(calls: DataFrame, lines: DataFrame, *extra: str) -> Dat
     aggregated partially before the shuffle, so a call holding many lines
     costs no more than many small calls.
     """
-    # repeated landed rows are copies, so each line's count is taken before
-    # de-duplication and only keys and counts are shuffled, not the text
-    per_line = lines.select(*LINE_KEY, F.size(split_sentences(F.col("value"))).alias("_k"))
-    per_call = (
-        per_line.dropDuplicates(LINE_KEY).groupBy("call_id").agg(F.sum("_k").cast("bigint").alias("n"))
-    )
+    per_call = line_sizes(lines).groupBy("call_id").agg(F.sum("n_sentences").cast("bigint").alias("n"))
     return (
         distinct_calls(calls)
         .join(per_call, "call_id", "left")

@@ -65,21 +65,22 @@ def bucket_of(filename: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(filename), F.lit(buckets)).cast("int")
 
 
-def version_order(v_at: Column, v_id: Column, priority: Column | None = None) -> Column:
+def version_order(v_at: Column, v_id: Column) -> Column:
     """Sortable version of a row: unversioned rows (never written by a call) are lowest."""
-    fields = [
+    return F.struct(
         F.coalesce(v_at, F.lit("0001-01-01 00:00:00").cast("timestamp")).alias("at"),
         F.coalesce(v_id, F.lit(-(2**63)).cast("bigint")).alias("id"),
-    ]
-    if priority is not None:
-        fields.append(priority.alias("p"))
-    return F.struct(*fields)
+    )
 
 
 def keep_latest(rows: DataFrame, priority: Column | None = None) -> DataFrame:
-    """One row per key: the row with the greatest version (then ``priority``)."""
-    order = version_order(F.col("v_at"), F.col("v_id"), priority)
-    best = F.max_by(F.struct("line", "v_at", "v_id"), order).alias("best")
+    """One row per key: the row with the greatest version (then ``priority``).
+
+    The version stands before the line, so the greatest struct is the latest row and
+    no second copy of the version is shuffled.  Nulls, as in unversioned rows, are lowest.
+    """
+    ranks = ["v_at", "v_id"] + ([] if priority is None else [priority.alias("_priority")])
+    best = F.max(F.struct(*ranks, "line")).alias("best")
     return rows.groupBy(*KEY).agg(best).select(*KEY, "best.line", "best.v_at", "best.v_id")
 
 
@@ -269,8 +270,11 @@ class SentenceStore:
         new = self._with_versions(rows)
         if not versioned:
             new = new.withColumn("v_at", F.coalesce("v_at", F.current_timestamp()))
-        # The new rows feed several passes, which must see the same rows and times.
         self._set_buckets(new)
+        if merge_on_read and versioned and new.inputFiles():
+            # Written in one pass, so they need not be kept before.
+            return self._append_delta(base, new, max_deltas)
+        # The new rows feed several passes, which must see the same rows and times.
         new = cut_lineage(new)
         twice = None if versioned else new.groupBy(*KEY).count().filter("count > 1").head()
         if twice:
@@ -285,11 +289,10 @@ class SentenceStore:
         )
 
     def _append_delta(self, base: dict | None, new: DataFrame, max_deltas: int) -> "SentenceStore":
-        touched = self._touched(new)
+        gen = self._next_generation(base)
+        touched = self._write_generation(new, gen)
         if not touched:
             return self
-        gen = self._next_generation(base)
-        self._write_generation(new, gen)
         gens = {int(b): g for b, g in (base or {}).get("generations", {}).items()}
         deltas = self._deltas(base)
         for b in touched:

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentvault.functions.text import split_sentences
-from sentvault.operators.ingest import distinct_calls, distinct_lines, lines_of
+from sentvault.operators.ingest import distinct_calls, line_sizes, lines_of
 from sentvault.operators.replay import call_writes
 from sentvault.plans.ingest_jobs import version_writes
 from sentvault.session import cut_lineage
@@ -124,18 +123,18 @@ class CallTracker:
         """Land ``batch`` and return the sentence writes it causes (versioned by call)."""
         self.landed.land(batch, batch_id)
         b_calls = distinct_calls(self.landed.calls.read_batch(batch_id))
-        b_lines = distinct_lines(self.landed.lines.read_batch(batch_id))
+        b_lines = self.landed.lines.read_batch(batch_id)
         prior = self.progress.latest(before=batch_id)
         ids = b_calls.select("call_id").unionByName(b_lines.select("call_id")).distinct()
         known = distinct_calls(self.landed.calls.read(batch_id).join(ids, "call_id", "left_semi")).select(
             "call_id", "name_arg", "called_at", "landed_at"
         )
         key = F.struct("file_path", "line_start")
-        stats = b_lines.groupBy("call_id").agg(
+        stats = line_sizes(b_lines).groupBy("call_id").agg(
             F.min(key).alias("first_key"),
             F.max(key).alias("batch_last"),
             F.count(F.lit(1)).alias("b_lines"),
-            F.sum(F.size(split_sentences(F.col("value")))).cast("bigint").alias("b_sent"),
+            F.sum("n_sentences").cast("bigint").alias("b_sent"),
         )
         before = prior.select(
             "call_id",
@@ -159,17 +158,10 @@ class CallTracker:
             .withColumn("mode", mode)
         )
 
-        # fresh and append calls: number this batch's lines, shifted by what was there
+        # fresh and append calls: number this batch's lines, shifted by what was there;
+        # numbering leaves out the lines of other calls, and moves each text once
         quick = plan.where(F.col("mode").isin("fresh", "append"))
-        quick_calls = quick.select("call_id", "name_arg", "called_at", "landed_at")
-        quick_lines = lines_of(b_lines, quick)
-        shift = quick.select(F.col("call_id").alias("v_id"), F.coalesce("p_sent", F.lit(0)).alias("_shift"))
-        writes = (
-            call_writes(quick_calls, quick_lines)
-            .join(shift, "v_id")
-            .withColumn("linenum", F.col("linenum") + F.col("_shift"))
-            .drop("_shift")
-        )
+        writes = call_writes(quick.withColumn("n_before", F.coalesce("p_sent", F.lit(0))), b_lines)
         updated = quick.select(
             "call_id",
             F.lit(True).alias("applied"),
@@ -193,11 +185,11 @@ class CallTracker:
         # recompute calls: read all of their landed lines again
         redo = plan.where(F.col("mode") == "recompute")
         if redo.limit(1).count() > 0:
-            redo_lines = distinct_lines(lines_of(self.landed.lines.read(batch_id), redo))
+            redo_lines = lines_of(self.landed.lines.read(batch_id), redo)
             writes = writes.unionByName(call_writes(redo.select("call_id", "name_arg", "called_at", "landed_at"), redo_lines))
-            totals = redo_lines.groupBy("call_id").agg(
+            totals = line_sizes(redo_lines).groupBy("call_id").agg(
                 F.count(F.lit(1)).alias("n_lines"),
-                F.sum(F.size(split_sentences(F.col("value")))).cast("bigint").alias("n_sentences"),
+                F.sum("n_sentences").cast("bigint").alias("n_sentences"),
                 F.max(key).alias("last_key"),
             )
             updated = updated.unionByName(

@@ -208,3 +208,14 @@ def test_streamed_answers_are_stored_once_for_many_requests(spark, scratch):
     got = sorted((r["request_id"], r["linenum"], r["rendered"]) for r in job.answers.read_batch(0).collect())
     pairs = [(i, n) for i in range(200) for n in range(300)] + [(200, 7), (201, 5), (201, 6)]
     assert got == [(i, n, f"doc {n} s{n}") for i, n in pairs]
+
+
+def test_a_batch_is_written_without_a_copy_of_its_rows(spark, scratch, monkeypatch):
+    calls, lines = f"{scratch}/calls", f"{scratch}/lines"
+    _land(pq.read_table(f"{ODD}/ingest_calls.parquet"), calls, "a.parquet")
+    _land(pq.read_table(f"{ODD}/file_lines.parquet"), lines, "a.parquet")
+    store = SentenceStore(spark, f"{scratch}/store", buckets=4)
+    copied = []
+    monkeypatch.setattr("sentvault.sources.store.cut_lineage", lambda df: copied.append(df) or df)
+    _run(StreamingCallIngest(spark, store, f"{scratch}/state").start(calls, lines, f"{scratch}/checkpoint"))
+    assert store.scan().count() > 0 and not copied
