@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentvault.operators import replay as rp
-from sentvault.operators.ingest import distinct_calls, lines_of
+from sentvault.operators.ingest import distinct_calls
 from sentvault.session import HadoopFS, cut_lineage, fresh_dir
 from sentvault.sources import tables
 from sentvault.sources.store import KEY, SentenceStore
@@ -74,7 +74,7 @@ class IncrementalIngest:
     Each run takes the calls not applied yet, writes their sentences into the
     store as a versioned upsert (the call's (called_at, call_id) wins over
     older versions only), commits the store, and records the applied call ids
-    in a progress table.  A late call therefore never overrides a key written
+    in a progress table.  A run adds its own rows to the store and rewrites no others.  A late call therefore never overrides a key written
     by a later-issued call of an earlier run, a repeated run finds nothing to
     do, and a run resumed after a crash re-applies at most calls whose upsert
     is idempotent.
@@ -97,8 +97,8 @@ class IncrementalIngest:
         n = todo.count()
         if n == 0:
             return 0
-        writes = rp.call_writes(todo, lines_of(lines, todo))
-        self.store.upsert(cut_lineage(writes), versioned=True)
+        # Numbering leaves out the lines of other calls.
+        self.store.upsert(rp.call_writes(todo, lines), versioned=True, merge_on_read=True)
         # A run of calls without lines leaves the store's version as it was, so runs have numbers of their own.
         run_id = sum(name.startswith("run=") for name in self._fs.list_names(self.progress_dir)) + 1
         todo.select("call_id", F.lit(self.store.version()).alias("store_version")).write.mode("errorifexists").parquet(

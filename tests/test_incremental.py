@@ -41,3 +41,16 @@ def test_runs_apply_each_call_once_in_event_order(spark, scratch):
         ("notes.txt", 2, " old three"),
         ("notes.txt", 5, "kept"),
     ]
+
+
+def test_a_run_writes_its_own_rows_only(spark, scratch):
+    stored = spark.createDataFrame([("notes.txt", n, "kept") for n in range(50)], "filename string, linenum bigint, line string")
+    store = SentenceStore(spark, os.path.join(scratch, "store")).write(stored)
+    calls = spark.createDataFrame([(1, "notes.txt", _at(0), _at(1), None), (2, "notes.txt", _at(5), _at(60), None)], CALLS)
+    lines = spark.createDataFrame([(1, "n.txt", 0, "one. two"), (2, "n.txt", 0, "three")], LINES)
+    job = IncrementalIngest(spark, store, os.path.join(scratch, "progress"))
+    job.run(calls.where("call_id = 1"), lines)
+    job.run(calls, lines)
+    sizes = [spark.read.parquet(os.path.join(scratch, "store", "data", f"gen={gen}")).count() for gen in (1, 2, 3)]
+    assert sizes == [50, 2, 1]
+    assert [r.line for r in store.scan("notes.txt").orderBy("linenum").take(3)] == ["three", " two", "kept"]
