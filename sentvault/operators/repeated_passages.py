@@ -1,7 +1,7 @@
 """Passages of several sentences that stand in more than one place, each at its full length.
 
 First, passages of 1, 2, 4, 8, ... rows are named by a hash, each built from two of half
-its length, and only those found in several places are kept.  Then every row's repeat is
+its length, and only those found in several places are kept.  Then the repeat of every row where one may start is
 measured from the longest such length down: rows that share all they have matched so far
 are a group, and those that also share the next piece move on together.  Whoever moves on
 leaves one row behind, as a partner for rows whose repeat ends within that piece.  So no
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentvault.operators.skew import join_per_key, keep_keys
-from sentvault.session import cut_lineage
+from sentvault.session import fresh_dir
 
 
 def _name(*parts: Column | str) -> Column:
@@ -27,10 +27,17 @@ def _block() -> Column:
     return F.pmod(F.xxhash64("filename", "linenum"), F.lit(256))
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` written to a table of the shared folder and read back: compressed, unlike a checkpoint."""
+    path = fresh_dir(df.sparkSession, "repeated-passages")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _in_several_places(passages: DataFrame) -> DataFrame:
-    passages = cut_lineage(passages)
+    passages = _kept(passages)
     several = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return cut_lineage(keep_keys(passages, several, ["passage"], _block()))
+    return _kept(keep_keys(passages, several, ["passage"], _block()))
 
 
 def _repeated_by_length(rows: DataFrame) -> list[DataFrame]:
@@ -45,13 +52,25 @@ def _repeated_by_length(rows: DataFrame) -> list[DataFrame]:
     return levels[:-1]
 
 
+def _possible_starts(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` without those that follow the same line everywhere.
+
+    A repeat that starts at such a pair always goes on from the row before it.
+    """
+    before = lines.select("filename", (F.col("linenum") + 1).alias("linenum"), F.col("passage").alias("before"))
+    groups = pairs.join(before, ["filename", "linenum"], "left").groupBy("passage").agg(
+        F.count(F.lit(1)).alias("n"), F.count("before").alias("n_before"), F.min("before").alias("least"), F.max("before").alias("most")
+    )
+    return keep_keys(pairs, groups.where("n_before < n or least != most"), ["passage"], _block())
+
+
 def _match_next(open_rows: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     """One step: rows of a group that also share the next ``length`` rows move on to a group of their own."""
     at = pieces.select("filename", F.col("linenum").alias("at"), "passage")
     asked = open_rows.withColumn("at", F.col("linenum") + F.col("n_sentences")).join(at, ["filename", "at"], "left")
     # A row without a repeated piece there stays by itself.
     alone = _name("group", "filename", "linenum")
-    asked = cut_lineage(asked.withColumn("next", F.when(F.col("passage").isNull(), alone).otherwise(_name("group", "passage"))).drop("at", "passage"))
+    asked = _kept(asked.withColumn("next", F.when(F.col("passage").isNull(), alone).otherwise(_name("group", "passage"))).drop("at", "passage"))
     place = F.struct("filename", "linenum")
     shared = asked.groupBy("next").agg(
         F.count(F.lit(1)).alias("n"), F.max("is_open").alias("any_open"), F.min(place).alias("first"), F.max(place).alias("last")
@@ -63,7 +82,7 @@ def _match_next(open_rows: DataFrame, pieces: DataFrame, length: int) -> DataFra
     )
     stayed = F.struct("group", "n_sentences", (F.col("is_open") & F.col("n").isNull()).alias("is_open"), "other")
     after = F.array_compact(F.array(F.when(moves, moved), F.when(F.col("n").isNull() | is_first, stayed)))
-    return cut_lineage(met.select("filename", "linenum", F.inline(after)))
+    return _kept(met.select("filename", "linenum", F.inline(after)))
 
 
 def repeated_passages(rows: DataFrame) -> DataFrame:
@@ -75,15 +94,16 @@ def repeated_passages(rows: DataFrame) -> DataFrame:
     out.  ``rows`` holds each (filename, linenum) once; an empty table gives no rows.
     """
     levels = _repeated_by_length(rows)
-    start = levels[1] if len(levels) > 1 else rows.limit(0)
+    start = _possible_starts(*levels[:2]) if len(levels) > 1 else rows.limit(0)
     other = F.lit(None).cast("struct<filename: string, linenum: bigint>")
     found = start.select(
         "filename", "linenum", _name(F.lit("")).alias("group"), F.lit(0).cast("bigint").alias("n_sentences"), F.lit(True).alias("is_open"), other.alias("other")
     )
     for k in reversed(range(len(levels))):
         found = _match_next(found, levels[k], 2**k)
-    found = found.where("is_open")
-    before = found.select("filename", (F.col("linenum") + 1).alias("linenum"), (F.col("n_sentences") - 1).alias("n_sentences"))
-    return found.join(before, ["filename", "linenum", "n_sentences"], "left_anti").select(
-        "filename", "linenum", "n_sentences", F.col("other.filename").alias("other_filename"), F.col("other.linenum").alias("other_linenum")
+    # Of rows whose repeats end at the same place, the first one's contains the others.
+    end = (F.col("linenum") + F.col("n_sentences")).alias("end")
+    first = found.where("is_open").groupBy("filename", end).agg(F.min(F.struct("linenum", "n_sentences", "other")).alias("r"))
+    return first.select(
+        "filename", "r.linenum", "r.n_sentences", F.col("r.other.filename").alias("other_filename"), F.col("r.other.linenum").alias("other_linenum")
     )

@@ -2,7 +2,7 @@
 
 import random
 
-from sentvault.operators.repeated_passages import repeated_passages
+from sentvault.operators.repeated_passages import _possible_starts, _repeated_by_length, repeated_passages
 from sentvault.plans import ingest_jobs, search_jobs
 from sentvault.sources import tables
 
@@ -59,3 +59,10 @@ def test_repeats_of_the_store_with_documents(spark):
         rows = {(r.filename, r.linenum): r.line for r in tables.stored_sentences(spark, folder).collect()}
         rows |= {(r.filename, r.linenum): r.line for r in ingest_jobs.ingest_documents(spark, folder).collect()}
         _check(search_jobs.repeated_passages(spark, folder), [(*k, v) for k, v in rows.items()])
+
+
+def test_copies_are_measured_from_their_first_row_only(spark):
+    rows = spark.createDataFrame([(name, n, f"line {n}") for name in "ab" for n in range(9)], tables.SENTENCE_SCHEMA)
+    lines, pairs = _repeated_by_length(rows)[:2]
+    assert pairs.count() == 16
+    assert sorted((r.filename, r.linenum) for r in _possible_starts(lines, pairs).collect()) == [("a", 0), ("b", 0)]
