@@ -1,8 +1,11 @@
 """Request validation and batch answering on hand-made requests and rows."""
 
 import datetime
+from glob import glob
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sentvault.operators import lookup
 
@@ -102,3 +105,26 @@ def test_answers_come_in_order_and_are_not_shuffled(spark, monkeypatch, kind, co
     whole = kind == "file"
     expected = {i: list(range(0 if whole else 100 * i, 5001 if whole else 5001 - 70 * i)) for i in range(30)} | {30: [3]}
     assert got == expected
+
+
+def test_answers_store_each_text_about_once(spark, scratch):
+    # Many ranges over one large document, and single requests for many small ones.
+    text = lambda *of: F.concat_ws("", *(F.sha2(F.concat_ws(" ", F.lit(i), *of), 256) for i in range(5)))
+    large = spark.range(4096).select(F.lit("large").alias("filename"), F.col("id").alias("linenum"))
+    small = spark.range(40000).select(F.format_string("small %d", F.expr("id div 4")).alias("filename"), (F.col("id") % 4).alias("linenum"))
+    rows = large.union(small).withColumn("line", text("filename", "linenum"))
+    asks = spark.range(64).select("id", F.lit("large").alias("name")).union(
+        spark.range(10000).select(F.col("id") + 64, F.format_string("small %d", "id"))
+    )
+    valid = asks.select(
+        F.col("id").alias("request_id"), "name", F.lit("range").alias("kind"), F.lit(0).cast("bigint").alias("start"),
+        F.lit(4095).cast("bigint").alias("stop"), F.lit(True).alias("valid"),
+    )
+    lookup.answer_requests(valid, rows, kind="range").write.parquet(f"{scratch}/answers")
+    answers = spark.read.parquet(f"{scratch}/answers")
+    assert answers.count() == answers.distinct().count() == 64 * 4096 + 40000
+    files = [pq.ParquetFile(f).metadata for f in glob(f"{scratch}/answers/*.parquet")]
+    groups = [m.row_group(i) for m in files for i in range(m.num_row_groups)]
+    columns = [g.column(k) for g in groups for k in range(g.num_columns)]
+    stored = sum(c.total_uncompressed_size for c in columns if c.path_in_schema == "line")
+    assert stored < 1.5 * 320 * (4096 + 40000)
