@@ -53,6 +53,13 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def compressed_suffixes(spark: SparkSession) -> list[str]:
+    """Endings of the file names that this session's readers decompress."""
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory.getCodecClasses(conf)
+    return [hadoop.util.ReflectionUtils.newInstance(codec, conf).getDefaultExtension() for codec in codecs]
+
+
 class HadoopFS:
     """Tiny wrapper over Hadoop's FileSystem for the few calls a commit needs."""
 

@@ -1,6 +1,7 @@
 """Text files as input: read physical lines with their file and reading order.
 
-``spark.read.text`` splits files into blocks read by different tasks and
+Small files are read whole, and a line's position is its number in the file.
+For large ones ``spark.read.text`` splits files into blocks read by different tasks and
 ends lines at LF, CR LF or CR.  To number sentences in reading order each
 line needs a position that grows through its file.  Within one block the
 scan emits lines in file order, and ``monotonically_increasing_id`` counts
@@ -21,14 +22,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentvault.functions.text import split_lines
 from sentvault.operators.ingest import call_sentences
-from sentvault.session import cut_lineage
+from sentvault.session import compressed_suffixes, cut_lineage
 from sentvault.sources.store import SentenceStore
 
 
 #: A comma between paths, not one inside the braces of a glob.
 _COMMA = re.compile(r",(?![^{}]*\})")
 
+#: Files up to this size are read whole, which takes far less time a file than Spark's line reader.
+SMALL_FILE_BYTES = 4 << 20
+#: Bytes of small files that one task cuts, about.
+TASK_BYTES = 64 << 20
+
 
 def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = False) -> DataFrame:
     """Physical lines of text files: ``file_path`` (decoded), ``line_start``, ``value``.
@@ -37,10 +44,47 @@ def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = Fa
     by U+FFFD, as a Java line reader would.  The files are opened once, here: numbering goes over the lines
     several times, and opening many small files takes longer than all else.
     """
-    reader = spark.read
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.text(paths if isinstance(paths, list) else _COMMA.split(paths)).select(
+    listed = paths if isinstance(paths, list) else _COMMA.split(paths)
+    if len(listed) == 1:
+        lines = _lines_of_path(spark, listed[0], recursive)
+    else:  # a file named by several of the paths is read as often, which only the line reader keeps apart
+        lines = _lines_of_blocks(spark.read.option("recursiveFileLookup", str(recursive).lower()).text(listed))
+    decoded = F.url_decode(F.regexp_replace(F.regexp_replace("_uri", "^file:(//)?", ""), "\\+", "%2B"))
+    return cut_lineage(lines.select(decoded.alias("file_path"), "line_start", "value"))
+
+
+def _lines_of_path(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+    """``_uri, line_start, value`` of the files that one path names.
+
+    Large and compressed files go through Spark's line reader, all others are read whole and cut.
+    """
+    options = {"recursiveFileLookup": str(recursive).lower()}
+    files = spark.read.format("binaryFile").options(**options).load(path)
+    size = F.col("_metadata.file_size")
+    is_small = size <= SMALL_FILE_BYTES
+    for suffix in compressed_suffixes(spark):
+        is_small &= ~F.col("_metadata.file_name").endswith(suffix)
+    n_files, n_small, n_bytes = files.agg(F.count(F.lit(1)), F.count_if(is_small), F.sum(F.when(is_small, size))).first()
+    parts = []
+    if n_small:
+        n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // TASK_BYTES)
+        parts.append(_lines_of_whole_files(files.where(is_small)).coalesce(n_tasks))
+    if n_small < n_files or not n_files:  # without any file, the line reader says what is wrong with the path
+        parts.append(_lines_of_blocks(spark.read.options(**options).text(path).where(~is_small)))
+    return reduce(DataFrame.union, parts)
+
+
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+    """``_uri, line_start, value`` of files read whole; a byte order mark at the start is dropped, as line readers do."""
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\\A\ufeff", "")
+    return files.select(F.col("_metadata.file_path").alias("_uri"), F.posexplode(split_lines(text)).alias("line_start", "value")).select(
+        "_uri", F.col("line_start").cast("bigint").alias("line_start"), "value"
+    )
+
+
+def _lines_of_blocks(raw: DataFrame) -> DataFrame:
+    """``_uri, line_start, value`` of files that Spark's line reader reads in blocks."""
+    raw = raw.select(
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_blk"),
         F.monotonically_increasing_id().alias("_id"),
@@ -48,13 +92,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = Fa
     )
     # the block's first id, by a window over the block (bounded by the block size)
     first = F.min("_id").over(Window.partitionBy("_uri", "_blk"))
-    decoded = F.url_decode(F.regexp_replace(F.regexp_replace("_uri", "^file:(//)?", ""), "\\+", "%2B"))
-    lines = raw.select(
-        decoded.alias("file_path"),
-        (F.col("_blk") * 2 + (F.col("_id") - first)).alias("line_start"),
-        "value",
-    )
-    return cut_lineage(lines)
+    return raw.select("_uri", (F.col("_blk") * 2 + (F.col("_id") - first)).alias("line_start"), "value")
 
 
 def _lines_in_listed_order(spark: SparkSession, paths: str) -> DataFrame:

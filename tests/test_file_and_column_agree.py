@@ -1,5 +1,6 @@
 """File input and text-column input give the same sentences for the same text."""
 
+import gzip
 import os
 import tempfile
 
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sentvault.operators.ingest import text_rows
+from sentvault.sources import text_files
 from sentvault.sources.text_files import file_sentences, read_lines
 
 TEXTS = st.lists(st.text(alphabet=["a", "b", ".", " ", "\n", "\r", "é"], max_size=30), min_size=1, max_size=5)
@@ -35,3 +37,18 @@ def test_files_are_opened_once_however_often_their_lines_are_used(spark, scratch
     lines, sentences = read_lines(spark, scratch), file_sentences(spark, scratch, per_file=True)
     assert lines.count() == 6 and sentences.count() == 9
     assert not any("FileScan text" in df._jdf.queryExecution().executedPlan().toString() for df in (lines, sentences))
+
+
+def test_files_read_whole_and_in_blocks_agree(spark, scratch, monkeypatch):
+    # made-up contents with byte order marks, broken UTF-8 and all line breaks
+    contents = [b"", b"\xef\xbb\xbf", b"\xef\xbb\xbfa\r\nb\rc\n\n", b"\xe2\x82\n\xff.\xf0\x9f", b"\xef\xbb\xbf\xef\xbb\xbfx", b"\n"]
+    for i, content in enumerate(contents):
+        with open(os.path.join(scratch, f"t{i}.txt"), "wb") as f:
+            f.write(content)
+    with open(os.path.join(scratch, "packed.txt.gz"), "wb") as f:
+        f.write(gzip.compress(b"p\nq"))
+    whole = sorted(map(tuple, read_lines(spark, scratch).collect()))
+    monkeypatch.setattr(text_files, "SMALL_FILE_BYTES", -1)
+    assert whole == sorted(map(tuple, read_lines(spark, scratch).collect()))
+    assert [r[2] for r in whole if r[0].endswith("t2.txt")] == ["a", "b", "c", ""]
+    assert [r[2] for r in whole if r[0].endswith(".gz")] == ["p", "q"]
