@@ -84,6 +84,13 @@ class HadoopFS:
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(p))
 
+    def any_match(self, pattern: str) -> bool:
+        return len(self._fs.globStatus(self._path(pattern)) or []) > 0
+
+    def folders(self, pattern: str) -> list[str]:
+        """The folders that ``pattern`` matches."""
+        return [str(s.getPath().toString()) for s in self._fs.globStatus(self._path(pattern)) or [] if s.isDirectory()]
+
     def total_size(self, paths: list[str], looked_at: int = 1000) -> int:
         """Bytes of all files in ``paths``, estimated from every n-th when there are more than ``looked_at``."""
         some = paths[:: max(1, len(paths) // looked_at)]

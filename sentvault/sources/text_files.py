@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 
 from sentvault.functions.text import split_lines
 from sentvault.operators.ingest import call_sentences
-from sentvault.session import compressed_suffixes, cut_lineage
+from sentvault.session import HadoopFS, compressed_suffixes, cut_lineage
 from sentvault.sources.store import SentenceStore
 
 
 #: A comma between paths, not one inside the braces of a glob.
 _COMMA = re.compile(r",(?![^{}]*\})")
 
+#: A name pattern without alternatives, so that it holds for one level of folders only.
+_NAMES = re.compile(r"[^][{}\\]*[*?][^][{}\\]*")
 #: Files up to this size are read whole, which takes far less time a file than Spark's line reader.
 SMALL_FILE_BYTES = 4 << 20
 #: Bytes of small files that one task cuts, about.
@@ -59,7 +61,8 @@ def _lines_of_path(spark: SparkSession, path: str, recursive: bool) -> DataFrame
     Large and compressed files go through Spark's line reader, all others are read whole and cut.
     """
     options = {"recursiveFileLookup": str(recursive).lower()}
-    files = spark.read.format("binaryFile").options(**options).load(path)
+    places, names = ([path], {}) if recursive else _folders_and_names(spark, path)
+    files = spark.read.format("binaryFile").options(**options, **names).load(places)
     size = F.col("_metadata.file_size")
     is_small = size <= SMALL_FILE_BYTES
     for suffix in compressed_suffixes(spark):
@@ -74,6 +77,20 @@ def _lines_of_path(spark: SparkSession, path: str, recursive: bool) -> DataFrame
     return reduce(DataFrame.union, parts)
 
 
+def _folders_and_names(spark: SparkSession, path: str) -> tuple[list[str], dict[str, str]]:
+    """``path`` as folders and a filter for the names in them, where it is a pattern of file names.
+
+    Spark lists a folder at once, but looks up each file that a pattern matches.  Where
+    the folders hold filled folders themselves, the pattern stays as it is.
+    """
+    parent, _, name = path.rpartition("/")
+    fs = HadoopFS(spark, path)
+    if not (parent and _NAMES.fullmatch(name)) or fs.any_match(f"{parent}/*/*"):
+        return [path], {}
+    folders = [re.sub(r"([][{}*?\\])", r"\\\1", folder) for folder in fs.folders(parent)]
+    return (folders, {"pathGlobFilter": name}) if folders else ([path], {})
+
+
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
     """``_uri, line_start, value`` of files read whole; a byte order mark at the start is dropped, as line readers do."""
     text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\\A\ufeff", "")

@@ -52,3 +52,20 @@ def test_files_read_whole_and_in_blocks_agree(spark, scratch, monkeypatch):
     assert whole == sorted(map(tuple, read_lines(spark, scratch).collect()))
     assert [r[2] for r in whole if r[0].endswith("t2.txt")] == ["a", "b", "c", ""]
     assert [r[2] for r in whole if r[0].endswith(".gz")] == ["p", "q"]
+
+
+def test_a_pattern_of_names_is_not_looked_up_file_by_file(spark, scratch):
+    for folder in ("a", "b [1]"):
+        os.makedirs(f"{scratch}/in/{folder}")
+        for i in range(50):
+            with open(f"{scratch}/in/{folder}/{i}.{'txt' if i else 'md'}", "w") as f:
+                f.write(f"{i}")
+    with open(f"{scratch}/in/beside.txt", "w") as f:
+        f.write("not in a folder")
+    spark.sparkContext.setJobGroup("pattern", "")
+    lines = read_lines(spark, f"{scratch}/in/*/*.txt")
+    spark.sparkContext.setJobGroup("others", "")
+    assert sorted(int(r["value"]) for r in lines.collect()) == sorted([*range(1, 50)] * 2)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("pattern") for s in status.getJobInfo(job).stageIds]
+    assert stages and all(stage.numTasks < 98 for stage in stages if stage)
