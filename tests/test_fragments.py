@@ -2,6 +2,7 @@
 
 import re
 
+from sentvault.operators import fragments as operator
 from sentvault.operators.fragments import fragments
 
 
@@ -23,3 +24,14 @@ def test_a_row_counts_once_and_is_not_moved_for_each_fragment(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning(fragment" in line]
     assert moved and not [line for line in moved if "linenum" in line]
+
+
+def test_tasks_follow_from_the_fragments_to_be_gathered(spark, monkeypatch):
+    monkeypatch.setattr(operator, "TASK_FRAGMENTS", 10)
+    rows = spark.createDataFrame([(f"f{i}", 0, "abc abd") for i in range(400)], "filename string, linenum bigint, line string")
+    found = fragments(spark.createDataFrame([("a ab b",)], "body string"), rows)
+    assert sorted(map(tuple, found.collect())) == [(word, 400, "f0", 0) for word in ("a", "ab", "b")]
+    # Both words of each row hold all three fragments.
+    tasks = max(400 * 2 * 3 // 10, spark.sparkContext.defaultParallelism)
+    plan = re.sub(r"#\d+L?", "", found._jdf.queryExecution().executedPlan().toString())
+    assert f"Exchange hashpartitioning(filename, block, {tasks}), REPARTITION_BY_NUM" in plan
