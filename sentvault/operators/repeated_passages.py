@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentvault.operators.skew import join_per_key, keep_keys
+from sentvault.operators.skew import keep_keys, key_totals
 from sentvault.session import fresh_dir
 
 
@@ -35,9 +35,9 @@ def _kept(df: DataFrame) -> DataFrame:
 
 
 def _in_several_places(passages: DataFrame) -> DataFrame:
-    passages = _kept(passages)
-    several = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return _kept(keep_keys(passages, several, ["passage"], _block()))
+    passages = _kept(passages).withColumn("block", _block())
+    several = key_totals(passages, "passage", "block", F.count(F.lit(1)).alias("n")).where("n > 1")
+    return _kept(passages.join(several, ["passage", "block"], "left_semi").select("filename", "linenum", "passage"))
 
 
 def _repeated_by_length(rows: DataFrame) -> list[DataFrame]:
@@ -71,11 +71,11 @@ def _match_next(open_rows: DataFrame, pieces: DataFrame, length: int) -> DataFra
     # A row without a repeated piece there stays by itself.
     alone = _name("group", "filename", "linenum")
     asked = _kept(asked.withColumn("next", F.when(F.col("passage").isNull(), alone).otherwise(_name("group", "passage"))).drop("at", "passage"))
+    asked = asked.withColumn("block", _block())
     place = F.struct("filename", "linenum")
-    shared = asked.groupBy("next").agg(
-        F.count(F.lit(1)).alias("n"), F.max("is_open").alias("any_open"), F.min(place).alias("first"), F.max(place).alias("last")
-    )
-    met = join_per_key(asked, shared.where("n > 1"), ["next"], _block(), "left")
+    totals = F.count(F.lit(1)).alias("n"), F.max("is_open").alias("any_open"), F.min(place).alias("first"), F.max(place).alias("last")
+    shared = key_totals(asked, "next", "block", *totals)
+    met = asked.join(shared.where("n > 1"), ["next", "block"], "left")
     moves, is_first = F.col("n").isNotNull() & F.col("any_open"), place == F.col("first")
     moved = F.struct(
         F.col("next").alias("group"), (F.col("n_sentences") + length).alias("n_sentences"), "is_open", F.when(is_first, F.col("last")).otherwise(F.col("first")).alias("other")

@@ -12,6 +12,7 @@ a hot key is spread over as many tasks as it has blocks.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def join_per_key(big: DataFrame, small: DataFrame, keys: list[str], block: Column, how: str = "inner") -> DataFrame:
@@ -31,3 +32,14 @@ def keep_keys(big: DataFrame, keys_df: DataFrame, keys: list[str], block: Column
     """Rows of ``big`` whose ``keys`` appear in ``keys_df`` (a semi-join), spread by ``block``."""
     wanted = keys_df.select(*keys).distinct()
     return join_per_key(big, wanted, keys, block)
+
+
+def key_totals(rows: DataFrame, key: str, block: str, *totals: Column) -> DataFrame:
+    """``totals`` of every ``key``, once for each ``block`` in which the key stands.
+
+    Joined back to ``rows`` on both columns, they tell each row about the others of its
+    key, and ``rows`` is read once for the totals and once for the join.  The blocks of a
+    key are gathered in one row, so there should be few hundred of them at most.
+    """
+    per_key = rows.groupBy(key).agg(F.collect_set(block).alias("_blocks"), *totals)
+    return per_key.withColumn(block, F.explode("_blocks")).drop("_blocks")

@@ -2,6 +2,7 @@
 
 import random
 
+from sentvault.operators import repeated_passages as operator
 from sentvault.operators.repeated_passages import _possible_starts, _repeated_by_length, repeated_passages
 from sentvault.plans import ingest_jobs, search_jobs
 from sentvault.sources import tables
@@ -66,3 +67,20 @@ def test_copies_are_measured_from_their_first_row_only(spark):
     lines, pairs = _repeated_by_length(rows)[:2]
     assert pairs.count() == 16
     assert sorted((r.filename, r.linenum) for r in _possible_starts(lines, pairs).collect()) == [("a", 0), ("b", 0)]
+
+
+def test_a_step_reads_its_rows_twice_at_most(spark, monkeypatch):
+    plans, keep = [], operator._kept
+    monkeypatch.setattr(operator, "_kept", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df))
+    rows = [(name, n, f"line {n}") for name in "ab" for n in range(5)] + [(name, 0, "x") for name in "cd"] + [("a", None, "x"), (None, 3, "line 3")]
+    found = repeated_passages(spark.createDataFrame(rows, tables.SENTENCE_SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [("a", 0, 5, "b", 0), ("b", 0, 5, "a", 0)]
+    reads = [plan.count("Relation [") for plan in plans]
+    # Written rows are read back for the totals of their groups and for the join with these.
+    assert reads[1] == 2 and reads[-1] == 2
+
+
+def test_rows_given_twice_count_as_two_places(spark):
+    rows = [(name, n, f"line {n}") for name in "ab" for n in range(4)] + [("a", 1, "line 1"), ("c", 0, "x"), ("c", 0, "x"), (None, 2, "line 2"), ("b", None, "x")]
+    found = repeated_passages(spark.createDataFrame(rows, tables.SENTENCE_SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [("a", 0, 7, "a", 0), ("b", 0, 4, "a", 0)]
